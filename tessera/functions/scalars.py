@@ -39,7 +39,7 @@ def strict_date(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     Spark's plain cast accepts ``'2026'`` as 2026-01-01; this does not.
     """
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, fmt))
 
 
 def month_start(c: ColumnOrName) -> Column:

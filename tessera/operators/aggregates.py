@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.clean import attach_totals
+
 MONEY = "decimal(18,2)"
 TOTAL = "TOTAL"
 
@@ -108,7 +110,7 @@ def overlap_report(combos: DataFrame, top_bucket: int = 3) -> DataFrame:
            .unionByName(by_count.select(F.lit("count").alias("kind"), F.col("label").alias("group_label"),
                                         "customers")))
     total = combos.agg(F.count(F.lit(1)).alias("__all"))
-    return (out.join(F.broadcast(total), how="inner")
+    return (attach_totals(out, total)
             .withColumn("share", F.col("customers") / F.col("__all").cast("double")).drop("__all"))
 
 

@@ -115,3 +115,10 @@ def select_audience(df: DataFrame, predicate: Column, *allowed: DataFrame, key:
     for other in allowed:
         out = out.join(other.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_semi")
     return out
+
+
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give every row the columns of a one-row aggregate (a broadcast equi-join on a constant)."""
+    one = "__one"
+    return (df.withColumn(one, F.lit(1))
+            .join(F.broadcast(totals.withColumn(one, F.lit(1))), one, "inner").drop(one))

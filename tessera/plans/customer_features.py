@@ -255,7 +255,7 @@ def identity_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "retail_lines").select("itc_company_id", "id")
     current = latest_snapshot(read_table(spark, root, "party_identity").select("process_date", "id"),
                               "process_date").filter(F.col("id").isNotNull()).select("id").distinct()
-    ids = lines.groupBy("itc_company_id", "id").agg()
+    ids = lines.select("itc_company_id", "id").distinct()
     matched = ids.join(current.withColumn("__hit", F.lit(1)), "id", "left")
     out = matched.groupBy("itc_company_id").agg(
         F.count("id").alias("ids"), F.count(F.when(F.col("id").isNotNull(), F.col("__hit"))).alias("matched"))

@@ -41,7 +41,7 @@ def file_date(path: Column | str, pattern: str = CONSENT_FOLDER_PATTERN) -> Colu
     """Data date of a row taken from its file path (first group of ``pattern``, ``yyyyMMdd``)."""
     p = F.col(path) if isinstance(path, str) else path
     digits = F.regexp_extract(p, pattern, 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
 def read_landing(spark: SparkSession, root: str, day: dt.date | str,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,26 +43,38 @@ def partition_folder(path: str, cols: Sequence[str], values: Sequence[object]) -
     return "/".join([path.rstrip("/")] + parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned table with a fixed schema; a table never written is empty.
 
     The schema keeps partition values as written (``'015'`` stays text).
     """
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> WriteReport:
-    """Create or replace a table; rows sorted by ``sort_by`` inside each file (clustering)."""
+                sort_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
+                mode: str = "overwrite") -> WriteReport:
+    """Create or replace a table.
+
+    ``sort_by`` sorts rows inside each file. ``cluster_by`` range-partitions the rows
+    first, so each file covers its own key range and Parquet min/max statistics let
+    readers skip files on key lookups.
+    """
     apply_job_conf(df.sparkSession)
     obs = Observation("write_table")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
+    if cluster_by:
+        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    elif partition_by:
         out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
@@ -88,6 +99,15 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str
     spark = batch.sparkSession
     apply_job_conf(spark)
     cols = list(partition_cols)
+    existing = None
+    if scope is not None and path_exists(spark, path):
+        schema = StructType([batch.schema[c] for c in cols])
+        stored = spark.read.schema(StructType(batch.schema.fields)).option("basePath", path).parquet(path)
+        in_scope = stored.select(*cols).distinct()
+        scope_keys = scope.select(*cols).distinct()
+        cond = [in_scope[c].eqNullSafe(scope_keys[c]) for c in cols]
+        # Partition keys only: a handful per run, never the data itself.
+        existing = spark.createDataFrame(in_scope.join(scope_keys, cond, "left_semi").collect(), schema)
     obs = Observation("replace_partitions")
     out = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     # Rebalance rather than repartition by the partition columns: AQE splits a big
@@ -97,13 +117,13 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
     report = WriteReport(rows_written=int(obs.get.get("rows", 0)))
-    if scope is not None:
+    if scope is not None and existing is not None:
+        # Only partitions that exist before the write and get no rows need emptying.
         written = batch.select(*cols).distinct()
-        cond = [scope[c].eqNullSafe(written[c]) for c in cols]
-        emptied = scope.select(*cols).distinct().join(written, cond, "left_anti")
+        cond = [existing[c].eqNullSafe(written[c]) for c in cols]
+        emptied = existing.join(written, cond, "left_anti")
         data_cols = [f for f in batch.schema.fields if f.name not in cols]
         empty = spark.createDataFrame([], StructType(data_cols))
-        # Partition keys only: a handful per run, never the data itself.
         keys = emptied.collect()
         for row in keys:
             empty.write.mode("overwrite").parquet(partition_folder(path, cols, [row[c] for c in cols]))

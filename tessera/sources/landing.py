@@ -44,17 +44,18 @@ def file_date(path: Column | str, pattern: str = CONSENT_FOLDER_PATTERN) -> Colu
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 
-def read_landing(spark: SparkSession, root: str, day: dt.date | str,
+def read_landing(spark: SparkSession, root: str, day: dt.date | str | list,
                  columns: list[str] | None = None, lag_days: int = 0,
                  sep: str = "|") -> DataFrame:
-    """Read the folder of ``day - lag_days`` as all-text rows plus ``file_name``.
+    """Read the folder of ``day - lag_days`` (or of several days) as all-text rows plus ``file_name``.
 
-    Raises ``FileNotFoundError`` when the folder is missing or holds no rows, so a
+    Raises ``FileNotFoundError`` when a folder is missing or they hold no rows, so a
     load fails before it writes anything.
     """
-    if isinstance(day, str):
-        day = dt.date.fromisoformat(day)
-    folder = f"{root.rstrip('/')}/{folder_name(day - dt.timedelta(days=lag_days))}"
+    days = day if isinstance(day, list) else [day]
+    days = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
+    folders = [f"{root.rstrip('/')}/{folder_name(d - dt.timedelta(days=lag_days))}" for d in days]
+    folder = ",".join(folders)
     schema = text_schema(columns or CONSENT_LANDING_COLUMNS)
     try:
         df = (spark.read.schema(schema)
@@ -62,7 +63,7 @@ def read_landing(spark: SparkSession, root: str, day: dt.date | str,
               .option("multiLine", "true").option("quote", '"').option("escape", '"')
               .option("mode", "PERMISSIVE")
               .option("recursiveFileLookup", "true")
-              .csv(folder))
+              .csv(folders))
     except Exception as exc:  # Spark raises AnalysisException [PATH_NOT_FOUND]
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"no landing folder {folder}") from exc

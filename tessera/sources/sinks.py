@@ -60,6 +60,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _observed_rows(obs: Observation, df: DataFrame) -> int:
+    """Rows counted while writing; inside a streaming micro-batch the metric may be
+    unavailable, and the (checkpointed) input is counted instead."""
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return df.count()
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
                 mode: str = "overwrite") -> WriteReport:
@@ -82,7 +91,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return WriteReport(rows_written=int(obs.get.get("rows", 0)))
+    return WriteReport(rows_written=_observed_rows(obs, df))
 
 
 def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
@@ -116,7 +125,7 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
-    report = WriteReport(rows_written=int(obs.get.get("rows", 0)))
+    report = WriteReport(rows_written=_observed_rows(obs, batch))
     if scope is not None and existing is not None:
         # Only partitions that exist before the write and get no rows need emptying.
         written = batch.select(*cols).distinct()

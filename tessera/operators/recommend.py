@@ -8,6 +8,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.clean import attach_totals
+from tessera.operators.windows import top_n_per_group
+
 
 def dense_index(df: DataFrame, col: str, index_col: str) -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1 (ALS needs integer ids).
@@ -22,12 +25,15 @@ def dense_index(df: DataFrame, col: str, index_col: str) -> DataFrame:
 
 
 def train_segment_models(feedback: DataFrame, segments: Sequence[str], model_root: str,
-                         rank: int = 10, max_iter: int = 15, reg: float = 0.05, alpha: float = 20.0,
+                         rank: int = 10, max_iter: int = 15, reg: float = 1.0, alpha: float = 1.0,
                          seed: int = 7) -> dict[str, str]:
     """Fit one implicit ALS model per segment on that segment's feedback and save it.
 
     ``feedback`` holds ``segment``, ``user``, ``item`` (integer ids) and ``rating``
-    (a count). Returns the saved model path per segment.
+    (a count). Next to each model the segment's item popularity (share of its
+    feedback) is saved; scoring blends the two. Strong regularisation and a low
+    confidence weight suit few, coarse items and sparse users per segment.
+    Returns the saved folder per segment.
     """
     paths = {}
     for seg in segments:
@@ -37,21 +43,40 @@ def train_segment_models(feedback: DataFrame, segments: Sequence[str], model_roo
                   nonnegative=True, seed=seed, checkpointInterval=5)
         model = als.fit(data)
         path = f"{model_root}/{_safe(seg)}"
-        model.write().overwrite().save(path)
+        model.write().overwrite().save(f"{path}/als")
+        pop = data.groupBy("item").agg(F.sum("rating").alias("n"))
+        top = pop.agg(F.max("n").alias("top"))
+        (attach_totals(pop, top).select("item", (F.col("n") / F.col("top")).alias("popularity"))
+         .write.mode("overwrite").parquet(f"{path}/popularity"))
         paths[seg] = path
     return paths
 
 
-def score_segments(spark: SparkSession, users: DataFrame, paths: dict[str, str], k: int) -> DataFrame:
-    """Top ``k`` items per user from the saved model of the user's segment."""
+def score_segments(spark: SparkSession, users: DataFrame, paths: dict[str, str], k: int,
+                   weight: float = 0.5) -> DataFrame:
+    """Top ``k`` items per user from the saved model and popularity of the user's segment.
+
+    Candidates per user are the model's own top items and the segment's most popular
+    items (a bounded number each); the score is ``weight * preference + (1 - weight)
+    * popularity``, so sparse users fall back on what their segment buys.
+    """
     parts = []
     for seg, path in paths.items():
-        model = ALSModel.load(path)
+        model = ALSModel.load(f"{path}/als")
+        pop = spark.read.parquet(f"{path}/popularity")
         subset = users.filter(F.col("segment") == seg).select("user")
-        recs = model.recommendForUserSubset(subset, k)
-        parts.append(recs.select("user", F.posexplode("recommendations").alias("pos", "r")).select(
-            "user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.item").alias("item"),
-            F.col("r.rating").cast("double").alias("score")))
+        own = model.recommendForUserSubset(subset, 2 * k).select(
+            "user", F.explode("recommendations.item").alias("item"))
+        # The segment's 2k most popular item ids: a handful of numbers.
+        popular = [r[0] for r in pop.orderBy(F.desc("popularity"), "item").limit(2 * k).select("item").collect()]
+        fallback = subset.select("user", F.explode(F.array(*[F.lit(i) for i in popular])).alias("item"))
+        cand = own.unionByName(fallback).distinct()
+        scored = model.transform(cand).join(pop, "item", "left")
+        score = (weight * F.coalesce(F.col("prediction"), F.lit(0.0))
+                 + (1 - weight) * F.coalesce(F.col("popularity"), F.lit(0.0)))
+        ranked = top_n_per_group(scored.withColumn("score", score.cast("double")), ["user"],
+                                 [F.desc("score"), F.col("item")], k, "rank")
+        parts.append(ranked.select("user", "rank", "item", "score"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

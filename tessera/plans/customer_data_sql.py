@@ -65,3 +65,30 @@ SELECT key,
   CASE WHEN dist <= 2 THEN CAST(dist AS INT) END AS distance, rows
 FROM b JOIN k USING (key)
 """
+
+PSEUDONYMIZED_PROFILES = r"""
+WITH p AS (SELECT *, CASE WHEN doc_type IS NOT NULL AND doc_number IS NOT NULL AND length(trim(doc_number)) BETWEEN 1 AND 15
+             THEN upper(sha256(lpad(trim(doc_type), 2, '0') || lpad(trim(doc_number), 15, '0'))) END AS h FROM person_profile),
+i AS (SELECT * FROM party_identity WHERE process_date = (SELECT max(process_date) FROM party_identity)
+        AND party_id IS NOT NULL AND id IS NOT NULL)
+SELECT i.party_id, i.itc_company_id, CAST(year(p.birth_date) AS INT) AS birth_year, p.gender, p.district, p.updated_at
+FROM p JOIN i ON p.h = i.id
+"""
+
+PROFILE_EMAIL_REFRESH = r"""
+WITH s AS (SELECT id, arg_max(contact_value, (updated_at, contact_value)) AS v FROM contact_points
+           WHERE contact_type = 'EMAIL' AND is_valid AND NOT opt_out AND contact_value IS NOT NULL GROUP BY id)
+SELECT p.id, p.doc_type, p.doc_number, p.first_name, p.last_name, p.birth_date, p.gender,
+  CASE WHEN s.id IS NOT NULL THEN lower(trim(s.v)) ELSE p.email END AS email,
+  p.phone, p.address, p.district, p.updated_at, s.id IS NOT NULL AS email_updated
+FROM person_profile p LEFT JOIN s USING (id)
+"""
+
+LANDING_FILE_INVENTORY = r"""
+WITH l AS (SELECT file_name, CASE WHEN regexp_full_match(consent_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                  THEN TRY_CAST(consent_date AS DATE) END AS d FROM consent_landing),
+f AS (SELECT file_name, CAST(strptime(regexp_extract(file_name, 'landing/consent/([0-9]{8})/', 1), '%Y%m%d') AS DATE) AS file_date,
+        COUNT(*) AS rows, COUNT(*) FILTER (WHERE d IS NULL) AS bad_dates, COUNT(DISTINCT d) AS event_dates,
+        min(d) AS min_event_date, max(d) AS max_event_date FROM l GROUP BY file_name)
+SELECT *, CAST(file_date - min_event_date AS INT) AS max_lag_days FROM f
+"""

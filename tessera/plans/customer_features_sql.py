@@ -131,3 +131,54 @@ SELECT id, month, CAST(internal AS DECIMAL(18,2)) AS internal, CAST(external AS
   CAST(internal AS DOUBLE) / NULLIF(CAST(internal + external AS DOUBLE), 0) AS share
 FROM i JOIN x USING (id, month)
 """
+
+VALUE_TIERS_BY_MONTH = SALES_LINES + r"""
+, s AS (SELECT CAST(DATE '2026-01-01' + INTERVAL (i) MONTH AS DATE) AS process_date FROM range(7) t(i)),
+a AS (SELECT s.process_date, sl.id, SUM(sl.amount) AS amount FROM s JOIN sl
+        ON sl.transaction_date >= s.process_date - INTERVAL 12 MONTH AND sl.transaction_date < s.process_date
+      WHERE sl.id IS NOT NULL GROUP BY ALL HAVING SUM(sl.amount) > 0),
+t1 AS (SELECT process_date, AVG(CAST(amount AS DOUBLE)) FILTER (WHERE amount < 10000) AS t1 FROM a GROUP BY ALL),
+t2 AS (SELECT a.process_date, AVG(CAST(amount AS DOUBLE)) FILTER (WHERE amount > t1.t1 AND amount < 10000) AS t2
+       FROM a JOIN t1 USING (process_date) GROUP BY ALL)
+SELECT process_date, id, CAST(amount AS DECIMAL(18,2)) AS amount, t1, t2,
+  CASE WHEN amount >= t2 THEN 'CLIENTE VIP' WHEN amount >= t1 THEN 'CLIENTE TOP' ELSE 'CLIENTE REGULAR' END AS tier
+FROM a JOIN t1 USING (process_date) JOIN t2 USING (process_date)
+"""
+
+MONTHLY_RETAIL_FEATURES = SALES_LINES + r"""
+, l AS (SELECT * FROM sl WHERE id IS NOT NULL AND transaction_date BETWEEN DATE '2025-07-01' AND DATE '2026-06-30'),
+c AS (SELECT DISTINCT id FROM l),
+g AS (SELECT c.id, co.itc_company_id, w.n FROM c, (VALUES ('031'), ('047'), ('062')) co(itc_company_id),
+      (VALUES (1), (3), (6), (9), (12)) w(n)),
+f AS (SELECT g.id, g.itc_company_id, g.n,
+   COALESCE(SUM(l.amount), 0) AS amount, min(l.amount) AS min_line, max(l.amount) AS max_line,
+   COUNT(DISTINCT l.transaction_ticket) AS tickets, COUNT(DISTINCT l.transaction_date) AS days
+ FROM g LEFT JOIN l ON l.id = g.id AND l.itc_company_id = g.itc_company_id
+   AND l.transaction_date >= DATE '2026-07-01' - INTERVAL (g.n) MONTH
+ GROUP BY ALL)
+SELECT id, itc_company_id, CAST(n AS INT) AS window_months, DATE '2026-07-01' AS snapshot_month,
+  CAST(amount AS DECIMAL(18,2)) AS amount, CAST(min_line AS DECIMAL(18,2)) AS min_line, CAST(max_line AS DECIMAL(18,2)) AS max_line,
+  tickets, days, CASE WHEN tickets > 0 THEN CAST(CAST(amount AS DECIMAL(18,2)) AS DOUBLE) / tickets END AS avg_ticket,
+  CASE WHEN tickets > 0 THEN CAST(CAST(amount AS DECIMAL(18,2)) AS DOUBLE) / n END AS monthly_mean,
+  CAST(CASE WHEN tickets > 0 THEN 1 ELSE 0 END AS INT) AS bought
+FROM f
+"""
+
+ATTRIBUTE_PIVOT = r"""
+WITH a AS (SELECT * FROM customer_attributes WHERE is_active AND run_date = (SELECT max(run_date) FROM customer_attributes)),
+p AS (SELECT id, max(run_date) AS run_date,
+  max(attribute_value) FILTER (WHERE attribute_name = 'propensity_score') AS ps,
+  max(attribute_value) FILTER (WHERE attribute_name = 'churn_score') AS cs,
+  max(attribute_value) FILTER (WHERE attribute_name = 'income_band') AS income_band,
+  max(attribute_value) FILTER (WHERE attribute_name = 'preferred_store') AS preferred_store,
+  max(attribute_value) FILTER (WHERE attribute_name = 'segment_rfm') AS segment_rfm,
+  max(attribute_value) FILTER (WHERE attribute_name = 'next_best_offer') AS next_best_offer,
+  max(attribute_value) FILTER (WHERE attribute_name = 'model_version') AS model_version
+ FROM a GROUP BY id)
+SELECT id, run_date,
+  CASE WHEN regexp_full_match(trim(ps), '-?[0-9]+\.[0-9]+') THEN CAST(trim(ps) AS DOUBLE) END AS propensity_score,
+  CASE WHEN regexp_full_match(trim(cs), '-?[0-9]+\.[0-9]+') THEN CAST(trim(cs) AS DOUBLE) END AS churn_score,
+  NULLIF(income_band, '') AS income_band, NULLIF(preferred_store, '') AS preferred_store, NULLIF(segment_rfm, '') AS segment_rfm,
+  NULLIF(next_best_offer, '') AS next_best_offer, NULLIF(model_version, '') AS model_version
+FROM p
+"""

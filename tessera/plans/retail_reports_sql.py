@@ -168,3 +168,93 @@ FROM retail_lines GROUP BY ALL
 RETAIL_RANGE_EXTRACT = r"""
 SELECT * FROM retail_lines WHERE transaction_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
 """
+
+ADAPTIVE_YOY = SALES_LINES + r"""
+, m AS (SELECT itc_company_id, month, SUM(amount) AS amount FROM sl GROUP BY ALL),
+a AS (SELECT max(month) AS a FROM m),
+h AS (SELECT itc_company_id, CAST(date_diff('month', min(month), max(a.a)) + 1 AS INT) AS months_history FROM m, a GROUP BY ALL),
+n AS (SELECT *, CAST(least(12, months_history - 12) AS INT) AS n_months FROM h),
+s AS (SELECT n.itc_company_id, n.months_history, n.n_months,
+   COALESCE(SUM(m.amount) FILTER (WHERE date_diff('month', m.month, a.a) BETWEEN 0 AND n.n_months - 1), 0) AS recent,
+   COALESCE(SUM(m.amount) FILTER (WHERE date_diff('month', m.month, a.a) BETWEEN 12 AND n.n_months + 11), 0) AS prior
+ FROM n JOIN m USING (itc_company_id), a GROUP BY ALL)
+SELECT itc_company_id, months_history, n_months,
+  CASE WHEN n_months > 0 THEN CAST(recent AS DECIMAL(18,2)) END AS recent,
+  CASE WHEN n_months > 0 THEN CAST(prior AS DECIMAL(18,2)) END AS prior,
+  CASE WHEN n_months > 0 THEN round(100.0 * CAST(recent - prior AS DOUBLE) / NULLIF(CAST(prior AS DOUBLE), 0), 2) END AS pct
+FROM s
+"""
+
+MULTI_COMPANY_CUSTOMERS = SALES_LINES + r"""
+SELECT id, list_sort(list(DISTINCT itc_company_id)) AS companies,
+  array_to_string(list_sort(list(DISTINCT itc_company_id)), '+') AS company_list,
+  CAST(COUNT(DISTINCT itc_company_id) AS INT) AS n_companies
+FROM sl WHERE id IS NOT NULL GROUP BY id
+"""
+
+CATEGORY_HIERARCHY_REPORT = SALES_LINES + r"""
+, p AS (SELECT product_item_id, arg_max_null(jq1_value, snapshot_date) AS jq1_value,
+          arg_max_null(jq2_value, snapshot_date) AS jq2_value, arg_max_null(jq3_value, snapshot_date) AS jq3_value
+        FROM (SELECT DISTINCT product_item_id, snapshot_date, jq1_value, jq2_value, jq3_value FROM product_feed) GROUP BY ALL),
+j AS (SELECT sl.id, sl.amount, p.* FROM sl JOIN p USING (product_item_id)
+      WHERE sl.id IS NOT NULL AND year(transaction_date) = 2026),
+u AS (SELECT 'jq1_value' AS level, jq1_value AS label, id, amount FROM j UNION ALL
+      SELECT 'jq2_value', jq2_value, id, amount FROM j UNION ALL SELECT 'jq3_value', jq3_value, id, amount FROM j)
+SELECT level, label, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount, COUNT(DISTINCT id) AS buyers,
+  CAST(CAST(SUM(amount) AS DECIMAL(18,2)) AS DOUBLE) / COUNT(DISTINCT id) AS spend_per_buyer
+FROM u WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+PURCHASE_HISTORY_SERIES = SALES_LINES + r"""
+, m AS (SELECT * FROM range(13) t(i)),
+b AS (SELECT DISTINCT id, month, upper(trim(channel)) = 'ONLINE' AS online FROM sl
+      WHERE id IS NOT NULL AND month BETWEEN DATE '2025-06-01' AND DATE '2026-06-01')
+SELECT CAST(i + 1 AS INT) AS ord, CAST(DATE '2025-06-01' + INTERVAL (i) MONTH AS DATE) AS month, s.series,
+  CAST(COUNT(DISTINCT b.id) FILTER (WHERE s.series = 'bought' OR b.online) AS BIGINT) AS value
+FROM m CROSS JOIN (VALUES ('bought'), ('online')) s(series)
+LEFT JOIN b ON b.month = CAST(DATE '2025-06-01' + INTERVAL (i) MONTH AS DATE)
+GROUP BY ALL
+"""
+
+NESTED_CATEGORY_SPEND_TOTALS = SALES_LINES + r"""
+SELECT id, COALESCE(product_category, 'SIN CATEGORIA') AS category, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount,
+  COUNT(DISTINCT transaction_ticket) AS tickets
+FROM sl WHERE id IS NOT NULL AND transaction_date BETWEEN DATE '2025-07-01' AND DATE '2026-06-30' GROUP BY ALL
+"""
+
+TOP_CATEGORIES_PER_CUSTOMER = SALES_LINES + r"""
+, c AS (SELECT id, product_category AS category, CAST(COUNT(DISTINCT transaction_ticket) AS DECIMAL(18,2)) AS frequency,
+          CAST(SUM(amount) AS DECIMAL(18,2)) AS amount FROM sl
+        WHERE id IS NOT NULL AND product_category IS NOT NULL
+          AND transaction_date BETWEEN DATE '2025-07-01' AND DATE '2026-06-30' GROUP BY ALL),
+u AS (SELECT id, 'frequency' AS measure, category, frequency AS value FROM c UNION ALL
+      SELECT id, 'amount', category, amount FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY id, measure ORDER BY value DESC NULLS LAST, category) AS INT) AS position FROM u)
+SELECT id, measure, position, category, value FROM r WHERE position <= 3
+"""
+
+PROFILE_CATEGORIES = r"""
+WITH u AS (SELECT 'channel' AS column_name, channel AS value FROM retail_lines UNION ALL
+           SELECT 'transaction_type', transaction_type FROM retail_lines UNION ALL
+           SELECT 'product_category', product_category FROM retail_lines UNION ALL
+           SELECT 'itc_company_id', itc_company_id FROM retail_lines),
+t AS (SELECT COUNT(*) AS n FROM retail_lines)
+SELECT column_name, value, COUNT(*) AS frequency, round(100.0 * COUNT(*) / max(t.n), 2) AS pct, value IS NULL AS is_null,
+  COALESCE(value <> trim(value), false) AS has_edge_space, COALESCE(value <> upper(value), false) AS not_upper
+FROM u, t GROUP BY column_name, value
+"""
+
+DASHBOARD_AGE_DISTRIBUTION = SALES_LINES + r"""
+, p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+          doc_number DESC NULLS LAST, email DESC NULLS LAST) AS r FROM person_profile) WHERE r = 1),
+a AS (SELECT id, date_diff('year', birth_date, DATE '2026-06-30')
+        - CASE WHEN strftime(birth_date, '%m%d') > '0630' THEN 1 ELSE 0 END AS age FROM p),
+b AS (SELECT DISTINCT id FROM sl WHERE id IS NOT NULL AND year(transaction_date) = 2025),
+g AS (SELECT CASE WHEN age BETWEEN 18 AND 25 THEN '18-25' WHEN age BETWEEN 26 AND 35 THEN '26-35'
+        WHEN age BETWEEN 36 AND 45 THEN '36-45' WHEN age BETWEEN 46 AND 55 THEN '46-55' WHEN age BETWEEN 56 AND 65 THEN '56-65'
+        WHEN age BETWEEN 66 AND 80 THEN '66-80' ELSE 'NO DEFINIDO' END AS age_band FROM b LEFT JOIN a USING (id)),
+c AS (SELECT age_band, COUNT(*) AS customers FROM g GROUP BY ALL),
+s AS (SELECT CASE WHEN customers * 1.0 / SUM(customers) OVER () < 0.01 THEN 'OTROS' ELSE age_band END AS age_band, customers FROM c),
+m AS (SELECT age_band, SUM(customers) AS customers FROM s GROUP BY ALL)
+SELECT age_band, CAST(customers AS BIGINT) AS customers, customers * 1.0 / SUM(customers) OVER () AS share FROM m
+"""

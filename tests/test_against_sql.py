@@ -12,6 +12,8 @@ from tessera.plans import customer_features_sql as cfs
 from tessera.plans import retail_reports as rr
 from tessera.plans import retail_reports_sql as rrs
 from tessera.plans import quality_profiles as qp
+from tessera.plans import consent_jobs as cj
+from tessera.operators.aggregates import unnest_detail
 
 from tests.conftest import assert_same_rows, duck
 
@@ -50,6 +52,19 @@ CASES = [
     (cp.merchant_canonical_names, cds.MERCHANT_CANONICAL_NAMES),
     (cp.payroll_employer_match, cds.PAYROLL_EMPLOYER_MATCH),
     (cp.merchant_label_match, cds.MERCHANT_LABEL_MATCH),
+    (rr.adaptive_yoy, rrs.ADAPTIVE_YOY),
+    (rr.multi_company_customers, rrs.MULTI_COMPANY_CUSTOMERS),
+    (rr.category_hierarchy_report, rrs.CATEGORY_HIERARCHY_REPORT),
+    (rr.history_series, rrs.PURCHASE_HISTORY_SERIES),
+    (cf.top_categories_per_customer, rrs.TOP_CATEGORIES_PER_CUSTOMER),
+    (qp.profile_categories, rrs.PROFILE_CATEGORIES),
+    (cf.dashboard_age_distribution, rrs.DASHBOARD_AGE_DISTRIBUTION),
+    (cf.value_tiers_by_month, cfs.VALUE_TIERS_BY_MONTH),
+    (cf.monthly_retail_features, cfs.MONTHLY_RETAIL_FEATURES),
+    (cf.attribute_pivot, cfs.ATTRIBUTE_PIVOT),
+    (cd.pseudonymized_profiles, cds.PSEUDONYMIZED_PROFILES),
+    (cd.profile_email_refresh, cds.PROFILE_EMAIL_REFRESH),
+    (cj.landing_file_inventory, cds.LANDING_FILE_INVENTORY),
 ]
 
 
@@ -61,3 +76,11 @@ def test_small_tables(spark, small_root, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd_root, job, sql):
     assert_same_rows(job(spark, odd_root), duck(odd_root), sql)
+
+
+def test_nested_category_spend_unpacks_to_sql_rows(spark, small_root):
+    nested = rr.nested_category_spend(spark, small_root)
+    flat = unnest_detail(nested, "categories", ["id"])
+    assert_same_rows(flat, duck(small_root), rrs.NESTED_CATEGORY_SPEND_TOTALS)
+    bad = nested.filter("array_sort(transform(categories, c -> c.category)) != transform(categories, c -> c.category)")
+    assert bad.count() == 0

@@ -17,11 +17,14 @@ LINE_KEY = "transaction_id"
 def distinct_lines(lines: DataFrame, key: str = LINE_KEY) -> DataFrame:
     """Drop lines loaded more than once.
 
-    Repeated loads are exact copies that share their line id, so one row per line id
-    is the same as a full-row distinct, but only the line id is hashed and compared
-    and only the columns a job reads are shuffled.
+    Repeated loads are exact copies that share their line id, so a distinct over the
+    columns a job reads (the line id among them) keeps exactly one row per line while
+    shuffling only those columns. It plans as a hash aggregate that combines copies on
+    the map side; a keyed ``dropDuplicates`` would need sort-based ``first()`` buffers.
     """
-    return lines.dropDuplicates([key])
+    if key not in lines.columns:
+        raise ValueError(f"{key} must be among the columns to dedup lines")
+    return lines.distinct()
 
 
 def sales_lines(lines: DataFrame, columns: Sequence[str] | None = None,

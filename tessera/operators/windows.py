@@ -74,8 +74,11 @@ def neighbours(df: DataFrame, key: Sequence[str], split: str, order: str, value:
         "__first": F.row_number().over(w) == 1,
         "__last": F.lead(F.lit(1)).over(w).isNull(),
     })
-    ends = local.groupBy(*piece).agg(
-        F.min_by(value, F.col(order)).alias("__head"), F.max_by(value, F.col(order)).alias("__tail"))
+    # One row per piece with its first and last value, taken from the same windowed
+    # rows (so the input is scanned and shuffled once), then linked across pieces.
+    ends = (local.filter(F.col("__first") | F.col("__last"))
+            .groupBy(*piece).agg(F.max(F.when(F.col("__first"), F.col(value))).alias("__head"),
+                                 F.max(F.when(F.col("__last"), F.col(value))).alias("__tail")))
     wp = Window.partitionBy(*key).orderBy(split)
     ends = ends.select(*piece,
                        F.lag("__tail").over(wp).alias("__piece_prev"),

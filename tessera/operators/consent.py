@@ -24,7 +24,8 @@ from tessera.functions.scalars import strict_date
 from tessera.operators.clean import dedup_latest, drop_null_keys
 from tessera.session import workspace
 from tessera.sources.landing import file_date
-from tessera.sources.sinks import WriteReport, read_partitioned, replace_partitions
+from tessera.sources.sinks import (WriteReport, partition_keys, read_partitioned, read_partitions,
+                                  replace_partitions)
 
 COMPANIES = ("015", "1015")
 RECORD_SOURCE = "LPDP"
@@ -114,7 +115,9 @@ def latest_file_wins(batches: DataFrame, partition_cols: Sequence[str] = PARTITI
     Equal to loading the file dates one by one in ascending order with partition
     replacement. The winners are one small row per partition, joined back.
     """
-    winners = batches.groupBy(*partition_cols).agg(F.max(FILE_DATE).alias("__winner"))
+    # One row per partition (company and day): broadcast, so the rows of a busy day
+    # are never gathered onto one join key.
+    winners = F.broadcast(batches.groupBy(*partition_cols).agg(F.max(FILE_DATE).alias("__winner")))
     cond = _null_safe(batches, winners, partition_cols) & (batches[FILE_DATE] == winners["__winner"])
     return batches.join(winners, cond, "left_semi")
 
@@ -124,19 +127,28 @@ def apply_batches(spark: SparkSession, batches: DataFrame, table_path: str,
     """Write batches into the event table, file dates taking effect in ascending order.
 
     Partitions already written by a newer file than the incoming one are kept, so
-    replaying an old file or a sub-range changes nothing. The rows to write are cut
-    from the table's lineage with a checkpoint before the table is overwritten.
+    replaying an old file or a sub-range changes nothing. Only the partitions the
+    batch touches are read (their newest stored file date, a row per partition), and
+    the incoming rows are checkpointed first, so the write never reads what it
+    overwrites.
     """
-    incoming = latest_file_wins(batches, partition_cols)
-    stored = read_partitioned(spark, table_path, STORED_EVENT_SCHEMA)
-    newest = stored.groupBy(*partition_cols).agg(F.max(FILE_DATE).alias("__stored"))
-    cond = _null_safe(incoming, newest, partition_cols)
-    joined = incoming.join(newest, cond, "left")
-    keep = joined.filter(newest["__stored"].isNull() | (incoming[FILE_DATE] >= newest["__stored"]))
-    rows = keep.select(*[incoming[c] for c in STORED_EVENT_SCHEMA.fieldNames()])
     workspace(spark)
-    rows = rows.checkpoint(eager=True)
-    return replace_partitions(rows, table_path, partition_cols)
+    cols = list(partition_cols)
+    incoming = latest_file_wins(batches, cols).select(*STORED_EVENT_SCHEMA.fieldNames()).checkpoint(eager=True)
+    keys = partition_keys(incoming, cols)
+    stored = read_partitions(spark, table_path, STORED_EVENT_SCHEMA, cols, keys)
+    manifest = [tuple(r) for r in stored.groupBy(*cols).agg(F.max(FILE_DATE)).collect()]
+    rows = incoming
+    if manifest:
+        schema = StructType([STORED_EVENT_SCHEMA[c] for c in cols] + [StructField("__stored", DateType())])
+        newest = spark.createDataFrame(manifest, schema)
+        cond = _null_safe(incoming, newest, cols)
+        joined = incoming.join(F.broadcast(newest), cond, "left")
+        rows = joined.filter(newest["__stored"].isNull() | (incoming[FILE_DATE] >= newest["__stored"])).select(
+            *[incoming[c] for c in STORED_EVENT_SCHEMA.fieldNames()])
+    report = replace_partitions(rows, table_path, cols)
+    report.touched = keys
+    return report
 
 
 def read_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -165,19 +177,16 @@ def granted(events: DataFrame, purpose: str = "CP_2", decision: str = "otorgado"
         F.lit(None).cast("string").alias("dq_config_id"))
 
 
-def refresh_grants(spark: SparkSession, events: DataFrame, grants_path: str, scope: DataFrame,
+def refresh_grants(spark: SparkSession, events_path: str, grants_path: str, scope: Sequence[tuple],
                    **kwargs) -> WriteReport:
-    """Rebuild the grant partitions named in ``scope`` from the events; empty ones are emptied.
+    """Rebuild the grant partitions named in ``scope`` from the event table.
 
-    Only the scope's partitions are read from the events (a semi join that dynamic
-    partition pruning can push into the event table scan) and only they are written.
+    Only the scope's event partitions are read and only the scope's grant partitions
+    are written; a scope partition that no longer has any grant is emptied.
     """
-    scope = scope.select(*PARTITION).distinct()
-    touched = events.join(scope, _null_safe(events, scope, PARTITION), "left_semi")
-    rows = granted(touched, **kwargs)
-    workspace(spark)
-    rows = rows.checkpoint(eager=True)
-    return replace_partitions(rows, grants_path, PARTITION, scope=scope)
+    keys = list(dict.fromkeys(tuple(k) for k in scope))
+    events = read_partitions(spark, events_path, STORED_EVENT_SCHEMA, PARTITION, keys).select(*EVENT_COLUMNS)
+    return replace_partitions(granted(events, **kwargs), grants_path, PARTITION, scope=keys)
 
 
 def read_grants(spark: SparkSession, grants_path: str) -> DataFrame:

@@ -138,12 +138,14 @@ def value_tiers(amounts: DataFrame, cap: float = 10000.0, by: Sequence[str] = ()
     if not by:
         pos = pos.withColumn("__all", F.lit(1))
     a = F.col(amount).cast("double")
+    # Thresholds are one row per group (per period, or a single row): always broadcast,
+    # so the customers are never shuffled onto the few group keys.
     t1 = pos.groupBy(*keys).agg(F.avg(F.when(a < cap, a)).alias("t1"))
-    with_t1 = pos.join(t1, keys, "left")
+    with_t1 = pos.join(F.broadcast(t1), keys, "left")
     t2 = with_t1.groupBy(*keys).agg(
-        F.first("t1").alias("t1"),
+        F.max("t1").alias("t1"),
         F.avg(F.when((a > F.col("t1")) & (a < cap), a)).alias("t2"))
-    out = pos.join(t2, keys, "left")
+    out = pos.join(F.broadcast(t2), keys, "left")
     tier = (F.when(F.col("t2").isNotNull() & (a >= F.col("t2")), "CLIENTE VIP")
             .when(F.col("t1").isNotNull() & (a >= F.col("t1")), "CLIENTE TOP")
             .otherwise("CLIENTE REGULAR"))

@@ -18,6 +18,7 @@ from tessera.operators import consent as cons
 from tessera.operators import quality as dq
 from tessera.session import apply_job_conf, run_folder
 from tessera.sources.landing import landing_rows_of_day
+from tessera.sources.sinks import partition_keys
 from tessera.sources.tables import read_table
 
 D = dt.date
@@ -42,15 +43,14 @@ class LoadReport:
 
 
 def load_day(spark: SparkSession, landing: DataFrame, identity: DataFrame, day: dt.date,
-             events_path: str) -> tuple[DataFrame, LoadReport]:
+             events_path: str) -> tuple[list[tuple], LoadReport]:
     """Load one file date into the event table; fails before writing when the day has no rows."""
     apply_job_conf(spark)
     rows = landing_rows_of_day(landing, day)
     dq.require_rows(rows, f"landing folder {day:%Y%m%d}")
     batch = cons.consent_batches(rows, identity)
     report = cons.apply_batches(spark, batch, events_path)
-    touched = batch.select(*cons.PARTITION).distinct()
-    return touched, LoadReport(report.rows_written, report.rows_written)
+    return report.touched, LoadReport(report.rows_written, report.rows_written)
 
 
 def daily_consent_load(spark: SparkSession, root: str, day: dt.date = D(2026, 3, 15),
@@ -105,9 +105,11 @@ def full_grants(spark: SparkSession, root: str) -> DataFrame:
 
 def granted_consents(spark: SparkSession, root: str, grants_path: str | None = None) -> DataFrame:
     """The granted-consent table derived from the whole event table."""
-    events = consent_backfill(spark, root)
+    events_path = run_folder(spark, "consent_events")
+    backfill(spark, _landing(spark, root), _identity(spark, root), FIRST_FILE, LAST_FILE, events_path)
     path = grants_path or run_folder(spark, "granted_consents")
-    cons.refresh_grants(spark, events, path, events.select(*cons.PARTITION))
+    scope = partition_keys(cons.read_partitioned(spark, events_path, cons.STORED_EVENT_SCHEMA), cons.PARTITION)
+    cons.refresh_grants(spark, events_path, path, scope)
     return cons.read_grants(spark, path)
 
 
@@ -174,10 +176,9 @@ def daily_run(spark: SparkSession, landing: DataFrame, identity: DataFrame, rule
             halted = True
             continue
         touched, load = load_day(spark, landing, identity, day, events_path)
-        touched = touched.checkpoint(eager=True)
         events = cons.read_events(spark, events_path)
         ev_res = dq.dq_score(events, event_rules, day, run_date=day)
-        grant_report = cons.refresh_grants(spark, events, grants_path, touched)
+        grant_report = cons.refresh_grants(spark, events_path, grants_path, touched)
         gr_res = dq.dq_score(cons.read_grants(spark, grants_path), grant_rules, day, run_date=day)
         results = ev_res.unionByName(gr_res).checkpoint(eager=True)
         results.write.mode("append").parquet(results_path)
@@ -196,8 +197,9 @@ def consent_daily_run(spark: SparkSession, root: str, first: dt.date = D(2026, 3
     landing, identity = _landing(spark, root), _identity(spark, root)
     events_path, grants_path = run_folder(spark, "consent_events"), run_folder(spark, "granted_consents")
     results_path = run_folder(spark, "dq_results")
-    start_events = backfill(spark, landing, identity, FIRST_FILE, first - dt.timedelta(days=1), events_path)
-    cons.refresh_grants(spark, start_events, grants_path, start_events.select(*cons.PARTITION))
+    backfill(spark, landing, identity, FIRST_FILE, first - dt.timedelta(days=1), events_path)
+    start = cons.read_partitioned(spark, events_path, cons.STORED_EVENT_SCHEMA)
+    cons.refresh_grants(spark, events_path, grants_path, partition_keys(start, cons.PARTITION))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     return daily_run(spark, landing, identity, read_table(spark, root, "dq_rules"), days,
                      events_path, grants_path, results_path)

@@ -10,7 +10,7 @@ the table with a reliable checkpoint (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
 @dataclass
 class WriteReport:
-    """Rows a write stored, and how many partitions of its scope it emptied."""
+    """Rows a write stored, partitions of its scope it emptied, and the partition keys it touched."""
 
     rows_written: int
     partitions_emptied: int = 0
+    touched: list = field(default_factory=list)
 
 
 def _escape(value: str) -> str:
@@ -94,13 +95,31 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return WriteReport(rows_written=_observed_rows(obs, df))
 
 
+def partition_keys(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
+    """Distinct partition keys of a frame (metadata: one small row per partition)."""
+    return [tuple(r) for r in df.select(*cols).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, cols: Sequence[str],
+                    keys: Sequence[tuple]) -> DataFrame:
+    """Read only the named partitions of a table (those that exist).
+
+    Without a metastore, reading a partitioned folder lists every partition; a job
+    that touches a few partitions of a large table reads just their folders.
+    """
+    folders = [f for f in (partition_folder(path, cols, k) for k in keys) if path_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
-                       scope: DataFrame | None = None,
+                       scope: Sequence[tuple] | None = None,
                        sort_by: Sequence[str] = ()) -> WriteReport:
     """Replace the partitions that ``batch`` holds; leave every other partition as it is.
 
-    ``scope`` (a frame of partition keys) names partitions that must end up holding
-    exactly the batch's rows for them: a key of the scope with no batch rows is
+    ``scope`` (partition keys) names partitions that must end up holding exactly the
+    batch's rows for them: a scope partition that exists and gets no batch rows is
     emptied rather than left stale. NULL partition values are one partition each, so
     a rerun with NULL keys replaces rather than duplicates. Idempotent: writing the
     same batch twice leaves the same table.
@@ -108,35 +127,29 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str
     spark = batch.sparkSession
     apply_job_conf(spark)
     cols = list(partition_cols)
-    existing = None
-    if scope is not None and path_exists(spark, path):
-        schema = StructType([batch.schema[c] for c in cols])
-        stored = spark.read.schema(StructType(batch.schema.fields)).option("basePath", path).parquet(path)
-        in_scope = stored.select(*cols).distinct()
-        scope_keys = scope.select(*cols).distinct()
-        cond = [in_scope[c].eqNullSafe(scope_keys[c]) for c in cols]
-        # Partition keys only: a handful per run, never the data itself.
-        existing = spark.createDataFrame(in_scope.join(scope_keys, cond, "left_semi").collect(), schema)
+    existing = []
+    if scope is not None:
+        existing = [k for k in dict.fromkeys(tuple(k) for k in scope)
+                    if path_exists(spark, partition_folder(path, cols, k))]
     obs = Observation("replace_partitions")
     out = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    # Rebalance rather than repartition by the partition columns: AQE splits a big
-    # partition (one busy day or month) over several tasks and files.
-    out = out.hint("rebalance", *cols)
+    # One task (and file) per partition, all partitions written in parallel. Tables
+    # replaced this way have small partitions (a company's events of one day); big
+    # partitioned tables go through ``write_table``, whose rebalance splits them.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    out = out.repartition(parts, *cols)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
     report = WriteReport(rows_written=_observed_rows(obs, batch))
-    if scope is not None and existing is not None:
-        # Only partitions that exist before the write and get no rows need emptying.
-        written = batch.select(*cols).distinct()
-        cond = [existing[c].eqNullSafe(written[c]) for c in cols]
-        emptied = existing.join(written, cond, "left_anti")
+    if existing:
+        written = set(partition_keys(batch, cols))
+        emptied = [k for k in existing if k not in written]
         data_cols = [f for f in batch.schema.fields if f.name not in cols]
         empty = spark.createDataFrame([], StructType(data_cols))
-        keys = emptied.collect()
-        for row in keys:
-            empty.write.mode("overwrite").parquet(partition_folder(path, cols, [row[c] for c in cols]))
-        report.partitions_emptied = len(keys)
+        for key in emptied:
+            empty.write.mode("overwrite").parquet(partition_folder(path, cols, key))
+        report.partitions_emptied = len(emptied)
     return report
 
 

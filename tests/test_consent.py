@@ -85,20 +85,23 @@ def test_grant_refresh_replaces_scope_and_empties_stale_partitions(spark):
         _event("PARTY-003", "015", "CP_2", "rechazado"),
         _event("PARTY-004", "015", "CP_1", "otorgado"),
         _event("PARTY-005", "015", "CP_2", "otorgado", day="2026-03-29"),
-    ]).select(*cons.EVENT_COLUMNS)
-    path = run_folder(spark, "test_grants")
+        _event("PARTY-006", "015", "CP_1", "otorgado", day="2026-03-28"),
+    ])
     stale = _events_frame(spark, [_event("PARTY-OLD", "015", "CP_2", "otorgado"),
                                   _event("PARTY-OLD", "015", "CP_2", "otorgado", day="2026-03-28")])
-    cons.refresh_grants(spark, stale.select(*cons.EVENT_COLUMNS), path, stale.select(*cons.PARTITION))
-    # The scope repeats each partition once per event: the grants must not repeat.
-    scope = events.select(*cons.PARTITION).unionByName(
-        spark.createDataFrame([("015", dt.date(2026, 3, 28))], "itc_company_id string, consent_date date"))
-    report = cons.refresh_grants(spark, events, path, scope)
+    events_path, path = run_folder(spark, "test_events"), run_folder(spark, "test_grants")
+    cons.apply_batches(spark, stale, events_path)
+    cons.refresh_grants(spark, events_path, path, [("015", dt.date(2026, 3, 30)), ("015", dt.date(2026, 3, 28))])
+    assert cons.read_grants(spark, path).count() == 2
+    report = cons.apply_batches(spark, events, events_path)
+    # The scope lists partitions as often as the day's events do: grants must not repeat.
+    scope = [tuple(r) for r in events.select(*cons.PARTITION).collect()]
+    grant_report = cons.refresh_grants(spark, events_path, path, scope)
     grants = cons.read_grants(spark, path)
     ids = sorted(r["id"] for r in grants.collect())
     assert ids == ["ID-PARTY-001", "ID-PARTY-002", "ID-PARTY-005"]
-    assert report.rows_written == 3
-    assert report.partitions_emptied == 1
+    assert report.rows_written == 6 and grant_report.rows_written == 3
+    assert grant_report.partitions_emptied == 1
     assert grants.filter(F.col("approval_channel_name").isNotNull()).count() == 0
 
 

@@ -203,3 +203,29 @@ def consent_daily_run(spark: SparkSession, root: str, first: dt.date = D(2026, 3
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     return daily_run(spark, landing, identity, read_table(spark, root, "dq_rules"), days,
                      events_path, grants_path, results_path)
+
+
+def consent_load_audit(spark: SparkSession, root: str, start: dt.date = FIRST_FILE,
+                       end: dt.date = LAST_FILE) -> DataFrame:
+    """Per file date of a backfill: landing rows, rows kept after dedup and identity, rows stored.
+
+    ``rows_stored`` counts the rows that survive in the event table once newer files
+    have replaced the partitions they share; ``partitions_won`` counts the (company,
+    event date) partitions whose rows come from that file date. Summed over the range,
+    ``rows_stored`` equals the rows of the backfilled table.
+    """
+    landing = _landing(spark, root).filter(cons.file_dates_between(start, end))
+    fd = cons.file_date("file_name").alias("file_date")
+    read = landing.groupBy(fd).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("party_id").isNull() | F.col("consent_transaction_id").isNull()).alias("null_key_rows"))
+    batches = cons.consent_batches(landing, _identity(spark, root))
+    part = F.struct(*cons.PARTITION)
+    kept = batches.groupBy(F.col(cons.FILE_DATE).alias("file_date")).agg(
+        F.count(F.lit(1)).alias("rows_kept"), F.count_distinct(part).alias("partitions_touched"))
+    stored = cons.latest_file_wins(batches).groupBy(F.col(cons.FILE_DATE).alias("file_date")).agg(
+        F.count(F.lit(1)).alias("rows_stored"), F.count_distinct(part).alias("partitions_won"))
+    out = read.join(kept, "file_date", "left").join(stored, "file_date", "left")
+    return out.select("file_date", "rows_read", "null_key_rows",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                        for c in ("rows_kept", "partitions_touched", "rows_stored", "partitions_won")])

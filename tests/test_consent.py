@@ -127,3 +127,15 @@ def test_null_event_dates_replace_rather_than_duplicate(spark):
     cons.apply_batches(spark, batch, path)
     cons.apply_batches(spark, batch, path)
     assert cons.read_events(spark, path).count() == 1
+
+
+def test_load_audit_adds_up_to_the_backfill(spark, small_root):
+    audit = cj.consent_load_audit(spark, small_root)
+    totals = audit.agg(F.sum("rows_read"), F.sum("rows_stored")).first()
+    assert totals[0] == read_table(spark, small_root, "consent_landing").count()
+    assert totals[1] == cj.consent_backfill(spark, small_root).count()
+    landing = read_table(spark, small_root, "consent_landing")
+    identity = read_table(spark, small_root, "party_identity")
+    day = audit.filter(F.col("rows_kept") > 0).orderBy("file_date").first()["file_date"]
+    _, report = cj.load_day(spark, landing, identity, day, run_folder(spark, "test_events"))
+    assert audit.filter(F.col("file_date") == F.lit(day).cast("date")).first()["rows_kept"] == report.rows_read

@@ -1,10 +1,10 @@
 """The customer mart: one wide row per valid customer, written clustered by id.
 
-Built as one plan over a single stage of sale lines (deduplicated and narrowed
-once, then checkpointed): every block -- tier, channel, current and prior
-features, monthly history, nested category spend -- is a ``groupBy(id)`` of that
-stage, so the blocks come out hash-partitioned by id and join to the person base
-without further shuffles of the lines.
+Built as one plan over a single stage: sale lines deduplicated, narrowed and summed
+to (customer, ticket, day, channel, category), then checkpointed. Every block --
+tier, channel, current and prior features, monthly history, nested category spend
+-- is a ``groupBy(id)`` of that stage, so the blocks come out hash-partitioned by id
+and join to the person base without further shuffles of the lines.
 """
 
 from __future__ import annotations
@@ -38,10 +38,13 @@ def customer_mart(spark: SparkSession, root: str, as_of: dt.date = D(2026, 7, 1)
     lines = sales_lines(read_table(spark, root, "retail_lines"),
                         ["id", "itc_company_id", "channel", "product_category", "transaction_ticket"])
     lines = (lines.filter(F.col("id").isNotNull() & _between("transaction_date", start_prior, end))
-             .select("id", "channel", "product_category", "transaction_ticket", "transaction_date", "month", "amount")
              .withColumn("channel", upper_trim("channel")))
+    # The one stage every block reads: lines summed to (customer, ticket, day, channel,
+    # category) -- several lines per ticket collapse -- cut from the plan by a checkpoint.
+    grain = lines.groupBy("id", "transaction_ticket", "transaction_date", "month", "channel", "product_category").agg(
+        F.sum("amount").alias("amount"))
     workspace(spark)
-    lines = lines.checkpoint(eager=True)
+    lines = grain.checkpoint(eager=True)
     cur_start = add_months(as_of, -12)
     cur = lines.filter(F.col("transaction_date") >= F.lit(cur_start).cast("date"))
 

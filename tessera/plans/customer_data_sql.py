@@ -92,3 +92,29 @@ f AS (SELECT file_name, CAST(strptime(regexp_extract(file_name, 'landing/consent
         min(d) AS min_event_date, max(d) AS max_event_date FROM l GROUP BY file_name)
 SELECT *, CAST(file_date - min_event_date AS INT) AS max_lag_days FROM f
 """
+
+
+def _with_events(body: str) -> str:
+    from tessera.plans.consent_jobs_sql import CONSENT_EVENTS
+    from tessera.plans.retail_reports_sql import SALES_LINES
+    return SALES_LINES + ", e AS (" + CONSENT_EVENTS + ")" + body
+
+
+_STATUS = r"""
+, c AS (SELECT * FROM e WHERE conset_id = 'CP_2' AND id IS NOT NULL AND consent_date IS NOT NULL),
+st AS (SELECT id, itc_company_id, consent_type FROM (SELECT *, row_number() OVER (PARTITION BY id, itc_company_id
+        ORDER BY consent_date DESC, conset_transaction_id DESC NULLS LAST, consent_type DESC NULLS LAST) AS rn FROM c)
+       WHERE rn = 1),
+holders AS (SELECT DISTINCT id FROM st WHERE consent_type = 'otorgado')
+"""
+
+BUYERS_WITHOUT_CONSENT = _with_events(r"""
+, g AS (SELECT DISTINCT id FROM e WHERE conset_id = 'CP_2' AND consent_type = 'otorgado' AND id IS NOT NULL)
+SELECT id, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount FROM sl
+WHERE id IS NOT NULL AND year(transaction_date) = 2026 AND id NOT IN (SELECT id FROM g) GROUP BY id
+""")
+
+CONSENTING_BUYERS = _with_events(_STATUS + r"""
+SELECT id, COUNT(*) AS lines, COUNT(DISTINCT transaction_ticket) AS tickets, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
+FROM sl WHERE id IN (SELECT id FROM holders) AND year(transaction_date) = 2026 GROUP BY id
+""")

@@ -159,12 +159,6 @@ SELECT COUNT(DISTINCT id) AS customers, COUNT(DISTINCT transaction_ticket) AS ti
 FROM sl WHERE id IS NOT NULL AND year(transaction_date) = 2025 AND itc_company_id IN ('031', '047')
 """
 
-PROFILE_VOLUME = r"""
-SELECT itc_company_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, COUNT(*) AS rows,
-  COUNT(DISTINCT id) AS customers, COUNT(*) FILTER (WHERE id IS NULL) AS null_ids
-FROM retail_lines GROUP BY ALL
-"""
-
 RETAIL_RANGE_EXTRACT = r"""
 SELECT * FROM retail_lines WHERE transaction_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
 """

@@ -12,6 +12,8 @@ from tessera.plans import customer_features_sql as cfs
 from tessera.plans import retail_reports as rr
 from tessera.plans import retail_reports_sql as rrs
 from tessera.plans import quality_profiles as qp
+from tessera.plans import quality_profiles_sql as qps
+from tessera.plans import cards_products_sql as cps
 from tessera.plans import consent_jobs as cj
 from tessera.operators.aggregates import unnest_detail
 
@@ -31,7 +33,12 @@ CASES = [
     (rr.company_overlap_report, rrs.COMPANY_OVERLAP_REPORT),
     (rr.category_share_with_tail, rrs.CATEGORY_SHARE_WITH_TAIL),
     (rr.dashboard_kpis, rrs.DASHBOARD_KPIS),
-    (qp.profile_volume, rrs.PROFILE_VOLUME),
+    (qp.profile_volume, qps.PROFILE_VOLUME),
+    (qp.profile_columns, qps.PROFILE_COLUMNS),
+    (cd.buyers_without_consent, cds.BUYERS_WITHOUT_CONSENT),
+    (cd.consenting_buyers, cds.CONSENTING_BUYERS),
+    (cp.product_change_detection, cps.PRODUCT_CHANGE_DETECTION),
+    (cp.product_current_upsert, cps.PRODUCT_CURRENT_UPSERT),
     (rr.retail_range_extract, rrs.RETAIL_RANGE_EXTRACT),
     (cf.customer_recency, cfs.CUSTOMER_RECENCY),
     (cf.channel_segment, cfs.CHANNEL_SEGMENT),
@@ -84,3 +91,9 @@ def test_nested_category_spend_unpacks_to_sql_rows(spark, small_root):
     assert_same_rows(flat, duck(small_root), rrs.NESTED_CATEGORY_SPEND_TOTALS)
     bad = nested.filter("array_sort(transform(categories, c -> c.category)) != transform(categories, c -> c.category)")
     assert bad.count() == 0
+
+
+def test_product_versions_match_sql_apart_from_the_hash(spark, small_root):
+    versions = cp.product_master_versions(spark, small_root)
+    cols = [c for c in versions.columns if c != "change_hash"]
+    assert_same_rows(versions, duck(small_root), cps.PRODUCT_MASTER_VERSIONS, cols)

@@ -118,3 +118,35 @@ CONSENTING_BUYERS = _with_events(_STATUS + r"""
 SELECT id, COUNT(*) AS lines, COUNT(DISTINCT transaction_ticket) AS tickets, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
 FROM sl WHERE id IN (SELECT id FROM holders) AND year(transaction_date) = 2026 GROUP BY id
 """)
+
+SHARED_PERIOD_EXPORT = r"""
+WITH l AS (SELECT DISTINCT * FROM retail_lines WHERE transaction_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'),
+i AS (SELECT id, arg_min(party_id, (TRY_CAST(party_id AS DECIMAL(38,0)), party_id)) AS k FROM party_identity
+      WHERE process_date = (SELECT max(process_date) FROM party_identity) AND party_id IS NOT NULL AND id IS NOT NULL
+      GROUP BY id)
+SELECT l.transaction_id, l.itc_company_id, l.business_unit, l.channel, l.transaction_ticket,
+  CAST(l.transaction_date AS VARCHAR) AS transaction_date, l.transaction_type, l.transaction_hour, l.place_id,
+  l.product_item_id, CAST(l.product_item_seq AS VARCHAR) AS product_item_seq,
+  CAST(l.product_item_quantity AS VARCHAR) AS product_item_quantity, l.product_item_gross_amount,
+  CAST(l.product_item_dsct_amount AS VARCHAR) AS product_item_dsct_amount, l.product_category,
+  CAST(l.process_date AS VARCHAR) AS process_date, CAST(l.flag_outlier AS VARCHAR) AS flag_outlier,
+  COALESCE(i.k, '0') AS customer_key, '202605' AS period
+FROM l LEFT JOIN i USING (id)
+"""
+
+MARKETING_AUDIENCE = _with_events(_STATUS + r"""
+, a AS (SELECT id, SUM(amount) AS amount FROM sl
+        WHERE id IS NOT NULL AND transaction_date BETWEEN DATE '2025-07-01' AND DATE '2026-06-30' GROUP BY id HAVING SUM(amount) > 0),
+t1 AS (SELECT AVG(CAST(amount AS DOUBLE)) FILTER (WHERE amount < 10000) AS t1 FROM a),
+t2 AS (SELECT AVG(CAST(amount AS DOUBLE)) FILTER (WHERE amount > t1.t1 AND amount < 10000) AS t2 FROM a, t1),
+tiers AS (SELECT id, CASE WHEN amount >= t2 THEN 'CLIENTE VIP' WHEN amount >= t1 THEN 'CLIENTE TOP'
+                          ELSE 'CLIENTE REGULAR' END AS tier FROM a, t1, t2),
+cp AS (SELECT *, CASE source WHEN 'BANK_CRM' THEN 1 WHEN 'ECOMMERCE' THEN 2 WHEN 'STORE_FORM' THEN 3
+                             WHEN 'CALL_CENTER' THEN 4 ELSE 99 END AS prio
+       FROM contact_points WHERE contact_type = 'EMAIL' AND contact_value IS NOT NULL AND NOT opt_out
+         AND COALESCE(is_valid, true)),
+em AS (SELECT id, lower(trim(contact_value)) AS email FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY prio,
+         updated_at DESC NULLS LAST, contact_value DESC) AS rn FROM cp) WHERE rn = 1)
+SELECT tiers.id, tier, em.email FROM tiers JOIN em USING (id)
+WHERE tier IN ('CLIENTE VIP', 'CLIENTE TOP') AND tiers.id IN (SELECT id FROM holders)
+""")

@@ -20,3 +20,20 @@ SELECT column_name, max(t.n) AS rows, COUNT(*) FILTER (WHERE v IS NULL) AS null_
   COUNT(DISTINCT v) AS distinct_count
 FROM u, t GROUP BY column_name
 """
+
+# Violations of the active retail rules as the rules table holds them today: customer id
+# present, quantity within [0.001, 1000], product known to the feed, one row per line id.
+DQ_RULE_VIOLATIONS = r"""
+WITH p AS (SELECT DISTINCT product_item_id FROM product_feed WHERE product_item_id IS NOT NULL),
+d AS (SELECT transaction_id FROM retail_lines GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT 'DQ-RTL-001' AS dq_config_id, transaction_id, COUNT(*) AS occurrences FROM retail_lines WHERE id IS NULL GROUP BY ALL
+UNION ALL
+SELECT 'DQ-RTL-002', transaction_id, COUNT(*) FROM retail_lines
+WHERE product_item_quantity IS NULL OR product_item_quantity < 0.001 OR product_item_quantity > 1000 GROUP BY ALL
+UNION ALL
+SELECT 'DQ-RTL-003', transaction_id, COUNT(*) FROM retail_lines r
+WHERE product_item_id IS NOT NULL AND product_item_id NOT IN (SELECT product_item_id FROM p) GROUP BY ALL
+UNION ALL
+SELECT 'DQ-RTL-004', transaction_id, COUNT(*) FROM retail_lines WHERE transaction_id IN (SELECT transaction_id FROM d)
+GROUP BY ALL
+"""

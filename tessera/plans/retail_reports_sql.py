@@ -252,3 +252,18 @@ s AS (SELECT CASE WHEN customers * 1.0 / SUM(customers) OVER () < 0.01 THEN 'OTR
 m AS (SELECT age_band, SUM(customers) AS customers FROM s GROUP BY ALL)
 SELECT age_band, CAST(customers AS BIGINT) AS customers, customers * 1.0 / SUM(customers) OVER () AS share FROM m
 """
+
+DASHBOARD_CATEGORY_SPEND = SALES_LINES + r"""
+, e AS (SELECT id, COALESCE(product_category, 'SIN CATEGORIA') AS category, SUM(amount) AS amount FROM sl
+        WHERE id IS NOT NULL AND transaction_date BETWEEN DATE '2025-07-01' AND DATE '2026-06-30' GROUP BY ALL),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+          doc_number DESC NULLS LAST, email DESC NULLS LAST) AS r FROM person_profile) WHERE r = 1),
+a AS (SELECT id, date_diff('year', birth_date, DATE '2026-06-30')
+        - CASE WHEN strftime(birth_date, '%m%d') > '0630' THEN 1 ELSE 0 END AS age FROM p),
+b AS (SELECT id, CASE WHEN age BETWEEN 18 AND 25 THEN '18-25' WHEN age BETWEEN 26 AND 35 THEN '26-35'
+        WHEN age BETWEEN 36 AND 45 THEN '36-45' WHEN age BETWEEN 46 AND 55 THEN '46-55' WHEN age BETWEEN 56 AND 65 THEN '56-65'
+        WHEN age BETWEEN 66 AND 80 THEN '66-80' ELSE 'NO DEFINIDO' END AS age_band FROM a)
+SELECT category, CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount, COUNT(DISTINCT e.id) AS buyers,
+  CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(DISTINCT e.id) AS spend_per_buyer
+FROM e LEFT JOIN b USING (id) WHERE COALESCE(b.age_band, 'NO DEFINIDO') IN ('26-35', '36-45') GROUP BY category
+"""

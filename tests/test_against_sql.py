@@ -35,6 +35,10 @@ CASES = [
     (rr.dashboard_kpis, rrs.DASHBOARD_KPIS),
     (qp.profile_volume, qps.PROFILE_VOLUME),
     (qp.profile_columns, qps.PROFILE_COLUMNS),
+    (qp.dq_rule_violations, qps.DQ_RULE_VIOLATIONS),
+    (cd.shared_period_export, cds.SHARED_PERIOD_EXPORT),
+    (cd.marketing_audience, cds.MARKETING_AUDIENCE),
+    (cf.dashboard_category_spend, rrs.DASHBOARD_CATEGORY_SPEND),
     (cd.buyers_without_consent, cds.BUYERS_WITHOUT_CONSENT),
     (cd.consenting_buyers, cds.CONSENTING_BUYERS),
     (cp.product_change_detection, cps.PRODUCT_CHANGE_DETECTION),

@@ -216,22 +216,28 @@ class GateResult:
     reasons: str
 
 
-def integrity_gate(landing: DataFrame, identity: DataFrame,
+def key_counts(df: DataFrame, keys: Sequence[str]) -> dict:
+    """Rows, rows with a NULL key and distinct complete keys of a source, in one aggregate."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("nulls"),
+                 F.count_distinct(*[F.col(k) for k in keys]).alias("keys")).first()
+    return row.asDict()
+
+
+def integrity_gate(landing: DataFrame, identity: DataFrame | dict,
                    landing_key: Sequence[str] = ("party_id", "consent_transaction_id"),
                    identity_key: Sequence[str] = ("party_id", "itc_company_id"),
                    landing_name: str = "consent_landing", identity_name: str = "party_identity") -> GateResult:
-    """Freshness (an empty day stops the run), then duplicate and NULL-key checks that exclude rows."""
-    spark = landing.sparkSession
-
-    def counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("nulls"),
-                      F.count_distinct(*[F.col(k) for k in keys]).alias("keys"))
+    """Freshness (an empty day stops the run), then duplicate and NULL-key checks that exclude rows.
 
-    lc = counts(landing, landing_key).first()
-    ic = counts(identity, identity_key).first()
+    ``identity`` may be given as its ``key_counts`` when a run gates several days
+    against the same identity table.
+    """
+    spark = landing.sparkSession
+    lc = key_counts(landing, landing_key)
+    ic = identity if isinstance(identity, dict) else key_counts(identity, identity_key)
     empty = lc["rows"] == 0
     reason = f"no rows in {landing_name} for the day" if empty else ""
     data = [
@@ -250,6 +256,13 @@ def integrity_gate(landing: DataFrame, identity: DataFrame,
     return GateResult(rows, empty, reason)
 
 
+def raise_if_failed(summary: DataFrame) -> DataFrame:
+    """End the run in error when the failure summary says a critical rule failed."""
+    if summary.filter(F.col("run_failed")).limit(1).count() > 0:
+        raise RuntimeError("a critical quality rule failed; the run is blocked")
+    return summary
+
+
 def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
     """Fail before any write when ``df`` is empty."""
     if df.isEmpty():

@@ -43,11 +43,15 @@ class LoadReport:
 
 
 def load_day(spark: SparkSession, landing: DataFrame, identity: DataFrame, day: dt.date,
-             events_path: str) -> tuple[list[tuple], LoadReport]:
-    """Load one file date into the event table; fails before writing when the day has no rows."""
+             events_path: str, checked: bool = False) -> tuple[list[tuple], LoadReport]:
+    """Load one file date into the event table; fails before writing when the day has no rows.
+
+    ``checked`` skips the emptiness check when a gate has just counted the day's rows.
+    """
     apply_job_conf(spark)
     rows = landing_rows_of_day(landing, day)
-    dq.require_rows(rows, f"landing folder {day:%Y%m%d}")
+    if not checked:
+        dq.require_rows(rows, f"landing folder {day:%Y%m%d}")
     batch = cons.consent_batches(rows, identity)
     report = cons.apply_batches(spark, batch, events_path)
     return report.touched, LoadReport(report.rows_written, report.rows_written)
@@ -153,42 +157,57 @@ def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return cons.file_inventory(_landing(spark, root))
 
 
+class RunFailed(RuntimeError):
+    """A day of the daily job stopped or failed; the status rows are attached."""
+
+    def __init__(self, status: DataFrame):
+        super().__init__("the daily consent run did not succeed")
+        self.status = status
+
+
 def daily_run(spark: SparkSession, landing: DataFrame, identity: DataFrame, rules: DataFrame,
-              days: list[dt.date], events_path: str, grants_path: str, results_path: str) -> DataFrame:
+              days: list[dt.date], events_path: str, grants_path: str, results_path: str,
+              raise_on_failure: bool = False) -> DataFrame:
     """Gate, load, score, refresh grants and score again for each day in order.
 
     A stopped or failed day ends the run: later days are SKIPPED. Every quality
-    result row is appended to the results table.
+    result row is appended to the results table. With ``raise_on_failure`` the run
+    ends in error (``RunFailed``) instead of returning a status table with a failure.
     """
-    spark_rows = []
+    status_rows = []
     event_rules = dq.load_rules(rules, "consent_events")
     grant_rules = dq.load_rules(rules, "granted_consents")
     criticality = {r.rule_id: r.criticality for r in event_rules + grant_rules}
+    # The identity table does not change during a run: count its keys once.
+    identity_counts = dq.key_counts(identity, ["party_id", "itc_company_id"])
     halted = False
     for day in days:
         if halted:
-            spark_rows.append((day, "SKIPPED", 0, 0, 0, 0))
+            status_rows.append((day, "SKIPPED", 0, 0, 0, 0))
             continue
-        day_rows = landing_rows_of_day(landing, day)
-        gate = dq.integrity_gate(day_rows, identity)
+        gate = dq.integrity_gate(landing_rows_of_day(landing, day), identity_counts)
         if gate.stop:
-            spark_rows.append((day, "STOPPED", 0, 0, 0, 0))
+            status_rows.append((day, "STOPPED", 0, 0, 0, 0))
             halted = True
             continue
-        touched, load = load_day(spark, landing, identity, day, events_path)
+        touched, load = load_day(spark, landing, identity, day, events_path, checked=True)
         events = cons.read_events(spark, events_path)
         ev_res = dq.dq_score(events, event_rules, day, run_date=day)
         grant_report = cons.refresh_grants(spark, events_path, grants_path, touched)
         gr_res = dq.dq_score(cons.read_grants(spark, grants_path), grant_rules, day, run_date=day)
-        results = ev_res.unionByName(gr_res).checkpoint(eager=True)
-        results.write.mode("append").parquet(results_path)
-        fails = [r["dq_config_id"] for r in results.filter(F.col("dq_status") == "fail").select("dq_config_id").collect()]
-        critical = sum(1 for f in fails if criticality.get(f) == "critical")
+        # One result row per rule: collected once, then appended and counted from memory.
+        results = ev_res.unionByName(gr_res)
+        kept = results.collect()
+        spark.createDataFrame(kept, results.schema).write.mode("append").parquet(results_path)
+        critical = sum(1 for r in kept if r["dq_status"] == "fail" and criticality.get(r["dq_config_id"]) == "critical")
         status = "FAILED" if critical > 0 else "SUCCESS"
-        spark_rows.append((day, status, load.rows_read, load.rows_written, grant_report.rows_written, critical))
+        status_rows.append((day, status, load.rows_read, load.rows_written, grant_report.rows_written, critical))
         halted = status == "FAILED"
-    return spark.createDataFrame(spark_rows, "file_date date, status string, rows_read bigint, rows_written bigint, "
-                                             "grants_written bigint, critical_fails bigint")
+    status_df = spark.createDataFrame(status_rows, "file_date date, status string, rows_read bigint, "
+                                                   "rows_written bigint, grants_written bigint, critical_fails bigint")
+    if raise_on_failure and any(r[1] in ("STOPPED", "FAILED") for r in status_rows):
+        raise RunFailed(status_df)
+    return status_df
 
 
 def consent_daily_run(spark: SparkSession, root: str, first: dt.date = D(2026, 3, 10),

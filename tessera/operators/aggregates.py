@@ -145,3 +145,27 @@ def nest_detail(df: DataFrame, key: str, element: Sequence[Column], sort_field:
 def unnest_detail(df: DataFrame, col: str, keep: Sequence[str]) -> DataFrame:
     """Back to one row per array element; rows with a NULL or empty array are dropped."""
     return df.select(*keep, F.inline(col))
+
+
+def conditional_rates(df: DataFrame, dims: Sequence[str], conditions: Mapping[str, Column],
+                      distinct: str | None = None, weight: str | None = None) -> DataFrame:
+    """Per group: a base measure and, per named condition, its count (or weight) and rate.
+
+    The base is distinct ``distinct`` values when given (e.g. customers), else the sum
+    of ``weight``, else rows. ``<name>`` is the measure among rows meeting the
+    condition and ``<name>_pct`` = 100 * part / base rounded to 2 places, NULL when the
+    base is 0: penetration, coverage, redemption.
+    """
+    def measure(cond: Column | None) -> Column:
+        if distinct:
+            return F.count_distinct(F.col(distinct) if cond is None else F.when(cond, F.col(distinct)))
+        if weight:
+            return F.sum(F.col(weight) if cond is None else F.when(cond, F.col(weight)))
+        return F.count(F.lit(1)) if cond is None else F.count_if(cond)
+
+    out = df.groupBy(*dims).agg(measure(None).alias("base"),
+                                *[measure(c).alias(n) for n, c in conditions.items()])
+    base = F.col("base").cast("double")
+    return out.withColumns({f"{n}_pct": F.round(F.try_divide(F.col(n).cast("double") * 100.0,
+                                                              F.when(base != 0, base)), 2)
+                            for n in conditions})

@@ -27,7 +27,7 @@ ACTIONS = {"critical": "block", "high": "alert", "medium": "daily_report", "low"
 
 @dataclass
 class Rule:
-    """One quality rule: ``kind`` is not_null, allowed_values, range, reference or unique_key."""
+    """One quality rule: ``kind`` is not_null, allowed_values, range, reference, unique_key or sql."""
 
     rule_id: str
     name: str
@@ -54,6 +54,14 @@ def invalid_condition(rule: Rule, run_date: dt.date | None = None) -> Column | N
         return c.isNull()
     if rule.kind == "allowed_values":
         return c.isNull() | ~c.isin(*rule.params["values"])
+    if rule.kind == "sql":
+        # Free SQL: a condition that is true for invalid rows; ``:run_date`` is the run date.
+        text = rule.params["condition"]
+        if ":run_date" in text:
+            if run_date is None:
+                raise ValueError(f"rule {rule.rule_id} needs a run date")
+            text = text.replace(":run_date", f"DATE'{run_date.isoformat()}'")
+        return F.coalesce(F.expr(text), F.lit(False))
     if rule.kind == "range":
         p = rule.params
         if "min_days_before_run" in p:

@@ -16,11 +16,11 @@ from tessera.operators import aggregates as agg
 from tessera.operators import features as feat
 from tessera.operators import windows as win
 from tessera.operators.clean import facet_filter
+from tessera.operators.joins import enrich, join_snapshots
 from tessera.operators.features import MONEY, add_months
 from tessera.operators.persons import UNDEFINED, demographics
 from tessera.operators.retail import sales_lines
-from tessera.plans.retail_reports import (RETAIL_COMPANIES, _between, dashboard_lines, latest_products,
-                                          nested_category_spend)
+from tessera.plans.retail_reports import RETAIL_COMPANIES, _between, dashboard_lines, nested_category_spend
 from tessera.session import run_folder
 from tessera.sources.sinks import latest_snapshot, read_partitioned, replace_partitions
 from tessera.sources.tables import read_table
@@ -67,8 +67,8 @@ def customer_recency(spark: SparkSession, root: str, as_of: dt.date = RUN) -> Da
 def customer_spend_mix(spark: SparkSession, root: str, as_of: dt.date = RUN) -> DataFrame:
     """Twelve-month spend per customer split by channel and by essential products."""
     lines = _lines(spark, root, ["channel", "product_item_id"], as_of)
-    products = latest_products(read_table(spark, root, "product_feed"), ["essential_flag"])
-    lines = lines.join(products, "product_item_id", "left").withColumn("channel", upper_trim("channel"))
+    lines = enrich(lines, read_table(spark, root, "product_feed"), ["product_item_id"], ["essential_flag"],
+                   latest_by="snapshot_date").withColumn("channel", upper_trim("channel"))
     out = feat.spend_split(lines, ["id"], {
         "online_amount": F.col("channel") == "ONLINE",
         "store_amount": F.col("channel") == "PRESENCIAL",
@@ -210,12 +210,12 @@ def customer_feature_snapshots(spark: SparkSession, root: str, current: dt.date
     base = read_table(spark, root, "person_profile").select("id").filter(F.col("id").isNotNull()).distinct()
     lines = _lines(spark, root, ["transaction_ticket"])
 
-    def snapshot(as_of: dt.date, suffix: str) -> DataFrame:
+    def snapshot(as_of: dt.date) -> DataFrame:
         w = lines.filter(_between("transaction_date", *_window(as_of, 12)))
-        return w.groupBy("id").agg(F.sum("amount").cast(MONEY).alias(f"amount_{suffix}"),
-                                   F.count_distinct("transaction_ticket").alias(f"tickets_{suffix}"))
+        return w.groupBy("id").agg(F.sum("amount").cast(MONEY).alias("amount"),
+                                   F.count_distinct("transaction_ticket").alias("tickets"))
 
-    out = base.join(snapshot(current, "current"), "id", "left").join(snapshot(prior, "prior"), "id", "left")
+    out = join_snapshots(base, "id", snapshot, {"current": current, "prior": prior})
     return out.select("id", "amount_current", "tickets_current", "amount_prior", "tickets_prior",
                       (F.col("amount_current") - F.col("amount_prior")).cast(MONEY).alias("amount_change"))
 

@@ -17,6 +17,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators import features as feat
 from tessera.operators import windows as win
 from tessera.operators.clean import facet_filter
+from tessera.operators.joins import enrich
 from tessera.operators.features import MONEY, add_months
 from tessera.operators.retail import net_tickets as net_tickets_op
 from tessera.operators.retail import sales_lines
@@ -192,18 +193,13 @@ def sales_rollup_report(spark: SparkSession, root: str, year: int = 2025) -> Dat
                              distinct={"tickets": "transaction_ticket", "customers": "id"})
 
 
-def latest_products(feed: DataFrame, columns: list[str]) -> DataFrame:
-    """Each product's row in its newest feed snapshot (any of equal rows on ties)."""
-    return win.argmax(feed, ["product_item_id"], [F.col("snapshot_date")], columns)
-
-
 def category_hierarchy_report(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
     """Spend per distinct buyer for every label of hierarchy levels 1 to 3 on its own."""
     lines = _sales(spark, root, ["id", "product_item_id"])
     lines = lines.filter(F.col("id").isNotNull() & _between("transaction_date", D(year, 1, 1), D(year, 12, 31)))
     levels = ["jq1_value", "jq2_value", "jq3_value"]
-    products = latest_products(read_table(spark, root, "product_feed"), levels)
-    joined = lines.join(products, "product_item_id", "inner")
+    joined = enrich(lines, read_table(spark, root, "product_feed"), ["product_item_id"], levels,
+                    latest_by="snapshot_date", how="inner")
     return agg.hierarchy_report(joined, levels)
 
 

@@ -104,3 +104,50 @@ def test_key_coverage(spark):
     other = spark.createDataFrame([("a",), (None,)], "id string")
     out = {r["c"]: (r["ids"], r["matched"], r["coverage_pct"]) for r in quality.key_coverage(df, other, "id", ["c"]).collect()}
     assert out == {"031": (2, 1, 50.0), "047": (1, 1, 100.0)}
+
+
+def test_enrich_uses_the_newest_snapshot_and_joins_do_not_multiply(spark):
+    from tessera.operators.joins import anti_join, enrich, semi_join
+
+    fact = spark.createDataFrame([("p1", 1), ("p2", 2), ("p3", 3)], "k string, x int")
+    dim = spark.createDataFrame([("p1", dt.date(2026, 1, 31), "old"), ("p1", dt.date(2026, 3, 31), "new"),
+                                 ("p2", dt.date(2026, 1, 31), "only")], "k string, s date, label string")
+    out = {r["k"]: r["label"] for r in enrich(fact, dim, ["k"], ["label"], latest_by="s").collect()}
+    assert out == {"p1": "new", "p2": "only", "p3": None}
+    other = spark.createDataFrame([("p1",), ("p1",), (None,)], "k string")
+    assert sorted(r["k"] for r in semi_join(fact, other, ["k"]).collect()) == ["p1"]
+    assert sorted(r["k"] for r in anti_join(fact, other, ["k"]).collect()) == ["p2", "p3"]
+
+
+def test_join_snapshots_keeps_every_base_row(spark):
+    from tessera.operators.joins import join_snapshots
+
+    base = spark.createDataFrame([("a",), ("b",)], "id string")
+    facts = spark.createDataFrame([("a", dt.date(2026, 1, 1), 5)], "id string, d date, v int")
+
+    def snap(day):
+        return facts.filter(F.col("d") == F.lit(day)).groupBy("id").agg(F.sum("v").alias("v"))
+
+    out = {r["id"]: (r["v_now"], r["v_before"]) for r in
+           join_snapshots(base, "id", snap, {"now": dt.date(2026, 1, 1), "before": dt.date(2025, 1, 1)}).collect()}
+    assert out == {"a": (5, None), "b": (None, None)}
+
+
+def test_conditional_rates(spark):
+    from tessera.operators.aggregates import conditional_rates
+
+    df = spark.createDataFrame([("g", "c1", True, 2.0), ("g", "c1", False, 1.0), ("g", "c2", False, 3.0),
+                                ("h", "c3", None, 0.0)], "g string, cust string, online boolean, w double")
+    out = {r["g"]: (r["base"], r["online"], r["online_pct"]) for r in
+           conditional_rates(df, ["g"], {"online": F.col("online")}, distinct="cust").collect()}
+    assert out == {"g": (2, 1, 50.0), "h": (1, 0, 0.0)}
+    weighted = {r["g"]: r["online_pct"] for r in
+                conditional_rates(df, ["g"], {"online": F.col("online")}, weight="w").collect()}
+    assert weighted["g"] == 33.33 and weighted["h"] is None
+
+
+def test_free_sql_rule_with_run_date(spark):
+    df = spark.createDataFrame([(dt.date(2026, 6, 1),), (dt.date(2026, 7, 5),), (None,)], "d date")
+    rule = quality.Rule("R9", "not in the future", "sql", "d", {"condition": "d > :run_date"}, 90.0)
+    res = quality.dq_score(df, [rule], dt.date(2026, 6, 30)).first()
+    assert res["invalid_records"] == 1 and res["pct_compliance"] == 66.67 and res["dq_status"] == "fail"

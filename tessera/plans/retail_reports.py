@@ -20,7 +20,7 @@ from tessera.operators.clean import facet_filter
 from tessera.operators.joins import enrich
 from tessera.operators.features import MONEY, add_months
 from tessera.operators.retail import net_tickets as net_tickets_op
-from tessera.operators.retail import sales_lines
+from tessera.operators.retail import sales_lines, with_channel
 from tessera.sources.tables import read_table
 
 D = dt.date
@@ -49,7 +49,7 @@ def _month_end(month: dt.date) -> dt.date:
 
 def monthly_company_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales per company with tickets, customers, ratio-of-sums averages and channel split."""
-    lines = feat_channel(_sales(spark, root, ["id", "itc_company_id", "transaction_ticket", "channel"]))
+    lines = with_channel(_sales(spark, root, ["id", "itc_company_id", "transaction_ticket", "channel"]))
     out = agg.sales_summary(lines, ["itc_company_id", "month"],
                             online=F.col("channel") == "ONLINE", store=F.col("channel") == "PRESENCIAL")
     return out.select(
@@ -57,14 +57,11 @@ def monthly_company_sales(spark: SparkSession, root: str) -> DataFrame:
         "avg_ticket", "spend_per_customer",
         F.coalesce("online_amount", F.lit(0)).cast(MONEY).alias("online_amount"),
         F.coalesce("store_amount", F.lit(0)).cast(MONEY).alias("store_amount"),
-        feat_pct("online_amount", "amount").alias("online_pct"))
+        share_pct("online_amount", "amount").alias("online_pct"))
 
 
-def feat_channel(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("channel", upper_trim("channel"))
-
-
-def feat_pct(part: str, whole: str):
+def share_pct(part: str, whole: str):
+    """``100 * part / whole`` rounded to 2 places (a missing part counts 0); NULL when ``whole`` is 0."""
     w = F.col(whole).cast("double")
     return F.round(F.try_divide(F.coalesce(F.col(part), F.lit(0)).cast("double") * 100.0, F.when(w != 0, w)), 2)
 
@@ -294,8 +291,8 @@ def dashboard_kpis(spark: SparkSession, root: str, company=("031", "047"), chann
         F.count_distinct(F.when(online, F.col("id"))).alias("online_customers"),
         F.count_distinct(F.when(disc, F.col("id"))).alias("discount_customers"))
     return out.select("customers", "tickets", "amount", "online_customers",
-                      feat_pct("online_customers", "customers").alias("online_pct"),
-                      "discount_customers", feat_pct("discount_customers", "customers").alias("discount_pct"))
+                      share_pct("online_customers", "customers").alias("online_pct"),
+                      "discount_customers", share_pct("discount_customers", "customers").alias("discount_pct"))
 
 
 def history_months(first: dt.date = D(2025, 6, 1), count: int = 13) -> list[dt.date]:
@@ -306,7 +303,7 @@ def purchase_history_pivot(spark: SparkSession, root: str, first: dt.date = D(20
                            count: int = 13) -> DataFrame:
     """Thirteen months of 0/1 flags per customer: bought (b_) and bought online (o_)."""
     months = history_months(first, count)
-    lines = feat_channel(_sales(spark, root, ["id", "channel"]))
+    lines = with_channel(_sales(spark, root, ["id", "channel"]))
     lines = lines.filter(F.col("id").isNotNull()
                          & _between("transaction_date", months[0], _month_end(months[-1])))
     flags = {}

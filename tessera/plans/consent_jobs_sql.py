@@ -49,3 +49,45 @@ SELECT id, itc_company_id, consent_type AS last_decision, consent_date AS last_c
   conset_transaction_id AS last_transaction_id, COALESCE(consent_type = 'otorgado', false) AS is_granted, n AS events
 FROM r WHERE rn = 1
 """
+
+# Quality of the event table under the active consent-event rules as the rules table
+# holds them today (run-specific columns left out).
+CONSENT_EVENT_QUALITY = r"""
+WITH e AS (""" + CONSENT_EVENTS + r"""),
+t AS (SELECT COUNT(*) AS n FROM e),
+inv AS (
+  SELECT 'DQ-EVT-001' AS dq_config_id, COUNT(*) FILTER (WHERE id IS NULL) AS k FROM e
+  UNION ALL SELECT 'DQ-EVT-002', COUNT(*) FILTER (WHERE consent_date IS NULL) FROM e
+  UNION ALL SELECT 'DQ-EVT-003', (SELECT COUNT(*) FROM (SELECT 1 FROM e
+      GROUP BY itc_company_id, consent_date, conset_transaction_id HAVING COUNT(*) > 1))
+  UNION ALL SELECT 'DQ-EVT-004', COUNT(*) FILTER (WHERE consent_type IS NULL OR consent_type NOT IN ('otorgado', 'rechazado')) FROM e
+  UNION ALL SELECT 'DQ-EVT-005', COUNT(*) FILTER (WHERE conset_id IS NULL
+      OR conset_id NOT IN ('CP_1', 'CP_2', 'CP_3', 'CP_4')) FROM e),
+thr(dq_config_id, th) AS (VALUES ('DQ-EVT-001', 100.0), ('DQ-EVT-002', 100.0), ('DQ-EVT-003', 100.0),
+                                 ('DQ-EVT-004', 99.0), ('DQ-EVT-005', 98.0)),
+s AS (SELECT inv.dq_config_id, t.n, inv.k,
+        CASE WHEN t.n = 0 THEN 100.0 ELSE round(100.0 * (t.n - inv.k) / t.n, 2) END AS pct, thr.th
+      FROM inv, t, thr WHERE inv.dq_config_id = thr.dq_config_id)
+SELECT dq_config_id, DATE '2026-06-30' AS process_date, n AS total_records, n - k AS valid_records,
+  k AS invalid_records, pct AS pct_compliance,
+  CASE WHEN pct >= th THEN 'pass' WHEN pct >= th - 5 THEN 'warn' ELSE 'fail' END AS dq_status
+FROM s
+"""
+
+FLAG_EVENT_ROWS = r"""
+WITH e AS (""" + CONSENT_EVENTS + r"""),
+f AS (SELECT e.*, list_filter([
+    CASE WHEN id IS NULL THEN {'i': 'DQ-EVT-001', 'n': 'id not null'} END,
+    CASE WHEN consent_date IS NULL THEN {'i': 'DQ-EVT-002', 'n': 'consent_date not null'} END,
+    CASE WHEN COUNT(*) OVER (PARTITION BY itc_company_id, consent_date, conset_transaction_id) > 1
+         THEN {'i': 'DQ-EVT-003', 'n': 'no repeated transaction per company and date'} END,
+    CASE WHEN consent_type IS NULL OR consent_type NOT IN ('otorgado', 'rechazado')
+         THEN {'i': 'DQ-EVT-004', 'n': 'decision in allowed values'} END,
+    CASE WHEN conset_id IS NULL OR conset_id NOT IN ('CP_1', 'CP_2', 'CP_3', 'CP_4')
+         THEN {'i': 'DQ-EVT-005', 'n': 'purpose code in catalog'} END], lambda x: x IS NOT NULL) AS failed FROM e)
+SELECT f.* EXCLUDE (failed, dq_flag_ind, dq_control_msg, dq_config_id),
+  CAST(CASE WHEN len(failed) > 0 THEN 1 ELSE 0 END AS BIGINT) AS dq_flag_ind,
+  CASE WHEN len(failed) > 0 THEN array_to_string(list_transform(failed, lambda x: x.n), '; ') END AS dq_control_msg,
+  CASE WHEN len(failed) > 0 THEN array_to_string(list_transform(failed, lambda x: x.i), ',') END AS dq_config_id
+FROM f
+"""

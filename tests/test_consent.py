@@ -139,3 +139,18 @@ def test_load_audit_adds_up_to_the_backfill(spark, small_root):
     day = audit.filter(F.col("rows_kept") > 0).orderBy("file_date").first()["file_date"]
     _, report = cj.load_day(spark, landing, identity, day, run_folder(spark, "test_events"))
     assert audit.filter(F.col("file_date") == F.lit(day).cast("date")).first()["rows_kept"] == report.rows_read
+
+
+def test_event_quality_matches_sql(spark, small_root):
+    from tessera.plans.consent_jobs_sql import CONSENT_EVENT_QUALITY
+
+    res = cj.consent_event_quality(spark, small_root)
+    cols = [c for c in res.columns if c not in ("dq_control_id", "execution_date")]
+    assert_same_rows(res, duck(small_root), CONSENT_EVENT_QUALITY, cols)
+
+
+def test_flag_event_rows_match_sql(spark, odd_root):
+    from tessera.plans.consent_jobs_sql import FLAG_EVENT_ROWS
+
+    flagged = cj.flag_event_rows(spark, odd_root)
+    assert_same_rows(flagged, duck(odd_root), FLAG_EVENT_ROWS, _stable(flagged))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.clean import attach_totals
+from tessera.session import workspace
 from tessera.operators.windows import top_n_per_group
 
 
@@ -21,7 +22,10 @@ def dense_index(df: DataFrame, col: str, index_col: str) -> DataFrame:
     spark = df.sparkSession
     values = df.select(col).filter(F.col(col).isNotNull()).distinct()
     indexed = values.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return spark.createDataFrame(indexed, f"{col} string, {index_col} int")
+    # Row order after a shuffle can change if a partition is recomputed, which would
+    # renumber values; a reliable checkpoint fixes the numbering for every later use.
+    workspace(spark)
+    return spark.createDataFrame(indexed, f"{col} string, {index_col} int").checkpoint(eager=True)
 
 
 def train_segment_models(feedback: DataFrame, segments: Sequence[str], model_root: str,

@@ -53,7 +53,7 @@ def monthly_retail_features(spark: SparkSession, root: str, as_of: dt.date = RUN
                         ["id", "itc_company_id", "transaction_ticket"])
     snap = feat.window_features(lines, as_of, [1, 3, 6, 9, 12], RETAIL_COMPANIES)
     target = path or run_folder(spark, "retail_features")
-    replace_partitions(snap, target, ["snapshot_month"])
+    replace_partitions(snap, target, ["snapshot_month"], big_partitions=True)
     return read_partitioned(spark, target, snap.schema).filter(
         F.col("snapshot_month") == F.lit(as_of).cast("date")).select(*snap.columns)
 
@@ -173,7 +173,7 @@ def value_tiers_by_month(spark: SparkSession, root: str, first: dt.date = D(2026
     tiers = feat.value_tiers(amounts, cap, by=["process_date"]).select(
         "process_date", "id", F.col("amount").cast(MONEY).alias("amount"), "t1", "t2", "tier")
     target = path or run_folder(spark, "value_tiers")
-    replace_partitions(tiers, target, ["process_date"])
+    replace_partitions(tiers, target, ["process_date"], big_partitions=True)
     return read_partitioned(spark, target, tiers.schema).select(*tiers.columns)
 
 

@@ -115,14 +115,15 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, cols: Se
 
 def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
                        scope: Sequence[tuple] | None = None,
-                       sort_by: Sequence[str] = ()) -> WriteReport:
+                       sort_by: Sequence[str] = (), big_partitions: bool = False) -> WriteReport:
     """Replace the partitions that ``batch`` holds; leave every other partition as it is.
 
     ``scope`` (partition keys) names partitions that must end up holding exactly the
     batch's rows for them: a scope partition that exists and gets no batch rows is
     emptied rather than left stale. NULL partition values are one partition each, so
     a rerun with NULL keys replaces rather than duplicates. Idempotent: writing the
-    same batch twice leaves the same table.
+    same batch twice leaves the same table. ``big_partitions`` is for tables whose
+    partitions are large (monthly snapshots of every customer).
     """
     spark = batch.sparkSession
     apply_job_conf(spark)
@@ -133,11 +134,15 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str
                     if path_exists(spark, partition_folder(path, cols, k))]
     obs = Observation("replace_partitions")
     out = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    # One task (and file) per partition, all partitions written in parallel. Tables
-    # replaced this way have small partitions (a company's events of one day); big
-    # partitioned tables go through ``write_table``, whose rebalance splits them.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    out = out.repartition(parts, *cols)
+    if big_partitions:
+        # A partition may hold millions of rows (a monthly snapshot): rebalance, so AQE
+        # splits it over as many tasks and files as its size needs.
+        out = out.hint("rebalance", *cols)
+    else:
+        # Small partitions (a company's events of one day): one task and file each, all
+        # partitions written in parallel.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        out = out.repartition(parts, *cols)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)

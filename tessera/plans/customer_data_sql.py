@@ -150,3 +150,19 @@ em AS (SELECT id, lower(trim(contact_value)) AS email FROM (SELECT *, row_number
 SELECT tiers.id, tier, em.email FROM tiers JOIN em USING (id)
 WHERE tier IN ('CLIENTE VIP', 'CLIENTE TOP') AND tiers.id IN (SELECT id FROM holders)
 """)
+
+# Shortest distance from each start; recursion is bounded by the number of assets, so
+# cycles stop, and the minimum depth per asset is kept.
+LINEAGE_REACH = r"""
+WITH RECURSIVE e AS (SELECT DISTINCT source_asset AS s, target_asset AS t FROM lineage_edges
+                     WHERE edge_type = 'table' AND source_asset <> target_asset),
+n AS (SELECT COUNT(*) AS k FROM (SELECT s FROM e UNION SELECT t FROM e)),
+down(asset, depth) AS (SELECT 'raw_retail_feed', 0
+  UNION SELECT e.t, down.depth + 1 FROM down JOIN e ON e.s = down.asset WHERE down.depth < 3),
+up(asset, depth) AS (SELECT 'd_customer_mart', 0
+  UNION SELECT e.s, up.depth + 1 FROM up JOIN e ON e.t = up.asset, n WHERE up.depth < n.k)
+SELECT 'raw_retail_feed' AS start_asset, 'downstream' AS direction, asset, CAST(min(depth) AS INT) AS depth
+FROM down WHERE asset <> 'raw_retail_feed' GROUP BY asset
+UNION ALL
+SELECT 'd_customer_mart', 'upstream', asset, CAST(min(depth) AS INT) FROM up WHERE asset <> 'd_customer_mart' GROUP BY asset
+"""

@@ -1,0 +1 @@
+"""Reading tables and landed files; writing partitioned tables."""

@@ -60,6 +60,7 @@ CASES = [
     (cd.person_hash_ids, cds.PERSON_HASH_IDS),
     (cd.best_contact_per_customer, cds.BEST_CONTACT_PER_CUSTOMER),
     (cd.link_profile, cds.LINK_PROFILE),
+    (cd.lineage_reach, cds.LINEAGE_REACH),
     (cp.merchant_canonical_names, cds.MERCHANT_CANONICAL_NAMES),
     (cp.payroll_employer_match, cds.PAYROLL_EMPLOYER_MATCH),
     (cp.merchant_label_match, cds.MERCHANT_LABEL_MATCH),

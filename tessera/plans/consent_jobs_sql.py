@@ -91,3 +91,35 @@ SELECT f.* EXCLUDE (failed, dq_flag_ind, dq_control_msg, dq_config_id),
   CASE WHEN len(failed) > 0 THEN array_to_string(list_transform(failed, lambda x: x.i), ',') END AS dq_config_id
 FROM f
 """
+
+CONSENT_INTEGRITY_GATE = r"""
+WITH l AS (SELECT * FROM consent_landing WHERE contains(file_name, 'landing/consent/20260315/')),
+lc AS (SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE party_id IS NULL OR consent_transaction_id IS NULL) AS nulls,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT party_id, consent_transaction_id FROM l
+          WHERE party_id IS NOT NULL AND consent_transaction_id IS NOT NULL)) AS keys FROM l),
+ic AS (SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE party_id IS NULL OR itc_company_id IS NULL) AS nulls,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT party_id, itc_company_id FROM party_identity
+          WHERE party_id IS NOT NULL AND itc_company_id IS NOT NULL)) AS keys FROM party_identity)
+SELECT 'RI-001' AS rule_code, 'consent_landing' AS source_id, 'freshness' AS check_type, 'stop' AS check_action,
+  CASE WHEN rows = 0 THEN 'FAILED' ELSE 'PASSED' END AS integrity_status, CAST(CASE WHEN rows = 0 THEN 1 ELSE 0 END AS INT) AS stop_flag,
+  rows AS rows_evaluated, CAST(0 AS BIGINT) AS rows_affected,
+  CASE WHEN rows = 0 THEN 'no rows in consent_landing for the day' ELSE '' END AS stop_reason FROM lc
+UNION ALL SELECT 'RI-002', 'consent_landing', 'duplicates', 'exclude', CASE WHEN rows - nulls - keys = 0 THEN 'PASSED' ELSE 'FAILED' END,
+  0, rows, rows - nulls - keys, '' FROM lc
+UNION ALL SELECT 'RI-003', 'consent_landing', 'null_key', 'exclude', CASE WHEN nulls = 0 THEN 'PASSED' ELSE 'FAILED' END,
+  0, rows, nulls, '' FROM lc
+UNION ALL SELECT 'RI-004', 'party_identity', 'duplicates', 'exclude', CASE WHEN rows - nulls - keys = 0 THEN 'PASSED' ELSE 'FAILED' END,
+  0, rows, rows - nulls - keys, '' FROM ic
+UNION ALL SELECT 'RI-005', 'party_identity', 'null_key', 'exclude', CASE WHEN nulls = 0 THEN 'PASSED' ELSE 'FAILED' END,
+  0, rows, nulls, '' FROM ic
+"""
+
+# Grant rows of the whole event table (run-time columns left out).
+GRANTED_CONSENTS = r"""
+WITH e AS (""" + CONSENT_EVENTS + r""")
+SELECT process_date, itc_company_id, itc_company_name, business_unit_id, business_unit, id, documento_legal_id,
+  approval_channel_id, CAST(NULL AS VARCHAR) AS approval_channel_name, employee_id, place_id, consent_date,
+  signed_document, 'LPDP' AS record_source, CAST(NULL AS BIGINT) AS dq_flag_ind,
+  CAST(NULL AS VARCHAR) AS dq_control_msg, CAST(NULL AS VARCHAR) AS dq_config_id
+FROM e WHERE conset_id = 'CP_2' AND consent_type = 'otorgado' AND itc_company_id IN ('015', '1015')
+"""

@@ -182,3 +182,13 @@ SELECT id, run_date,
   NULLIF(next_best_offer, '') AS next_best_offer, NULLIF(model_version, '') AS model_version
 FROM p
 """
+
+# Typed retail lines (the load time is left out).
+RETAIL_LINES_TYPED = r"""
+SELECT * REPLACE (CASE WHEN regexp_full_match(trim(product_item_gross_amount), '-?[0-9]+(\.[0-9]{0,2})?')
+    THEN TRY_CAST(trim(product_item_gross_amount) AS DECIMAL(18,2)) END AS product_item_gross_amount),
+  CAST(strftime(transaction_date, '%Y%m%d') AS INT) AS transaction_date_number,
+  CAST(NULL AS DECIMAL(18,2)) AS product_item_itc_dsct_amount, CAST(NULL AS DECIMAL(18,2)) AS product_item_foh_dsct_amount,
+  'RETAIL_FEED' AS record_source
+FROM retail_lines
+"""

@@ -102,3 +102,13 @@ def test_product_versions_match_sql_apart_from_the_hash(spark, small_root):
     versions = cp.product_master_versions(spark, small_root)
     cols = [c for c in versions.columns if c != "change_hash"]
     assert_same_rows(versions, duck(small_root), cps.PRODUCT_MASTER_VERSIONS, cols)
+
+
+def test_typed_lines_and_quality_scores_match_sql(spark, small_root):
+    from tessera.plans.customer_features_sql import RETAIL_LINES_TYPED
+
+    typed = cf.retail_lines_typed(spark, small_root)
+    assert_same_rows(typed, duck(small_root), RETAIL_LINES_TYPED, [c for c in typed.columns if c != "load_date"])
+    scores = qp.retail_quality_scores(spark, small_root)
+    cols = [c for c in scores.columns if c not in ("dq_control_id", "execution_date")]
+    assert_same_rows(scores, duck(small_root), qps.RETAIL_QUALITY_SCORES, cols)

@@ -154,3 +154,13 @@ def test_flag_event_rows_match_sql(spark, odd_root):
 
     flagged = cj.flag_event_rows(spark, odd_root)
     assert_same_rows(flagged, duck(odd_root), FLAG_EVENT_ROWS, _stable(flagged))
+
+
+@pytest.mark.parametrize("root_fixture", ["small_root", "odd_root"])
+def test_gate_and_grants_match_sql(spark, request, root_fixture):
+    from tessera.plans.consent_jobs_sql import CONSENT_INTEGRITY_GATE, GRANTED_CONSENTS
+
+    root = request.getfixturevalue(root_fixture)
+    assert_same_rows(cj.consent_integrity_gate(spark, root), duck(root), CONSENT_INTEGRITY_GATE)
+    grants = cj.granted_consents(spark, root)
+    assert_same_rows(grants, duck(root), GRANTED_CONSENTS, _stable(grants))

@@ -3,10 +3,9 @@
 Run-time columns (``load_date``, ``creation_user``) are left out: they differ per run.
 """
 
-# Event rows after loading every file date in order: per file date, newest event per
-# (party, transaction) among rows with both keys, identity of the newest snapshot,
-# two companies, then the newest file date wins each (company, event date).
-CONSENT_EVENTS = r"""
+# Batches of every file date: per file date, newest event per (party, transaction)
+# among rows with both keys, identity of the newest snapshot, two companies.
+CONSENT_BATCHES = r"""
 WITH l AS (
   SELECT *, CAST(strptime(regexp_extract(file_name, 'landing/consent/([0-9]{8})/', 1), '%Y%m%d') AS DATE) AS fd
   FROM consent_landing WHERE party_id IS NOT NULL AND consent_transaction_id IS NOT NULL),
@@ -33,12 +32,22 @@ b AS (
     d.signed_document, 'LPDP' AS record_source,
     CAST(NULL AS BIGINT) AS dq_flag_ind, CAST(NULL AS VARCHAR) AS dq_control_msg, CAST(NULL AS VARCHAR) AS dq_config_id
   FROM d JOIN i ON d.party_id = i.party_id AND d.itc_company_id = i.itc_company_id
-  WHERE d.itc_company_id IN ('015', '1015')),
-w AS (SELECT itc_company_id, consent_date, max(fd) AS fd FROM b GROUP BY ALL)
+  WHERE d.itc_company_id IN ('015', '1015'))
+"""
+
+# Event rows after loading every file date in order: the newest file date wins each
+# (company, event date).
+CONSENT_EVENTS = CONSENT_BATCHES + r"""
+, w AS (SELECT itc_company_id, consent_date, max(fd) AS fd FROM b GROUP BY ALL)
 SELECT b.* EXCLUDE (fd) FROM b JOIN w ON b.itc_company_id = w.itc_company_id
   AND b.consent_date IS NOT DISTINCT FROM w.consent_date AND b.fd = w.fd
 """
 
+# One day's load into an empty table: that file date's batch.
+DAILY_CONSENT_LOAD = CONSENT_BATCHES + r"""
+SELECT b.* EXCLUDE (fd) FROM b WHERE fd = DATE '2026-03-15'
+"""
+
 CURRENT_CONSENT_STATUS = r"""
 WITH e AS (""" + CONSENT_EVENTS + r"""),
 c AS (SELECT * FROM e WHERE conset_id = 'CP_2' AND id IS NOT NULL AND consent_date IS NOT NULL),

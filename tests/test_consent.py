@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -14,7 +15,7 @@ from tessera.plans.consent_jobs_sql import CONSENT_EVENTS, CURRENT_CONSENT_STATU
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
-from tests.conftest import assert_same_rows, duck, rows_of_spark
+from tests.conftest import assert_same_rows, data_root, duck, rows_of_spark
 
 RUN_COLUMNS = ("load_date", "creation_user")
 
@@ -164,3 +165,11 @@ def test_gate_and_grants_match_sql(spark, request, root_fixture):
     assert_same_rows(cj.consent_integrity_gate(spark, root), duck(root), CONSENT_INTEGRITY_GATE)
     grants = cj.granted_consents(spark, root)
     assert_same_rows(grants, duck(root), GRANTED_CONSENTS, _stable(grants))
+
+
+def test_daily_load_matches_sql(spark):
+    from tessera.plans.consent_jobs_sql import DAILY_CONSENT_LOAD
+
+    root = os.path.join(data_root(), "sf0.01")
+    day = cj.daily_consent_load(spark, root)
+    assert_same_rows(day, duck(root), DAILY_CONSENT_LOAD, _stable(day))

@@ -97,15 +97,6 @@ SELECT id, doc_type, age,
 FROM b
 """
 
-IDENTITY_KEY_COVERAGE = r"""
-WITH cur AS (SELECT DISTINCT id FROM party_identity WHERE id IS NOT NULL
-             AND process_date = (SELECT max(process_date) FROM party_identity)),
-r AS (SELECT DISTINCT itc_company_id, id FROM retail_lines)
-SELECT itc_company_id, COUNT(r.id) AS ids, COUNT(cur.id) AS matched,
-  round(100.0 * COUNT(cur.id) / NULLIF(COUNT(r.id), 0), 2) AS coverage_pct
-FROM r LEFT JOIN cur USING (id) GROUP BY itc_company_id
-"""
-
 BROWSE_INTENT_FLAGS = r"""
 WITH e AS (SELECT DISTINCT id, category, lower(trim(action)) AS a, event_ts FROM browse_events
            WHERE id IS NOT NULL AND category IS NOT NULL
@@ -182,13 +173,3 @@ SELECT id, run_date,
   NULLIF(next_best_offer, '') AS next_best_offer, NULLIF(model_version, '') AS model_version
 FROM p
 """
-
-# Typed retail lines (the load time is left out).
-RETAIL_LINES_TYPED = r"""
-SELECT * REPLACE (CASE WHEN regexp_full_match(trim(product_item_gross_amount), '-?[0-9]+(\.[0-9]{0,2})?')
-    THEN TRY_CAST(trim(product_item_gross_amount) AS DECIMAL(18,2)) END AS product_item_gross_amount),
-  CAST(strftime(transaction_date, '%Y%m%d') AS INT) AS transaction_date_number,
-  CAST(NULL AS DECIMAL(18,2)) AS product_item_itc_dsct_amount, CAST(NULL AS DECIMAL(18,2)) AS product_item_foh_dsct_amount,
-  'RETAIL_FEED' AS record_source
-FROM retail_lines
-"""

@@ -349,11 +349,3 @@ def sample_partitions(spark: SparkSession, root: str, n: int = 3, seed: int = 7)
                                  [F.xxhash64(F.col("transaction_date"), F.lit(seed)), F.col("transaction_date")],
                                  n, "__pos")
     return picked.select("month", F.col("transaction_date").alias("sample_date"))
-
-
-def retail_range_extract(spark: SparkSession, root: str, start: dt.date = D(2026, 1, 1),
-                         end: dt.date = D(2026, 3, 31)) -> DataFrame:
-    """Every item line of an inclusive date range, as stored (the range filter reaches the scan)."""
-    from tessera.sources.sinks import scan_range
-
-    return scan_range(read_table(spark, root, "retail_lines"), "transaction_date", start, end)

@@ -159,10 +159,6 @@ SELECT COUNT(DISTINCT id) AS customers, COUNT(DISTINCT transaction_ticket) AS ti
 FROM sl WHERE id IS NOT NULL AND year(transaction_date) = 2025 AND itc_company_id IN ('031', '047')
 """
 
-RETAIL_RANGE_EXTRACT = r"""
-SELECT * FROM retail_lines WHERE transaction_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
-"""
-
 ADAPTIVE_YOY = SALES_LINES + r"""
 , m AS (SELECT itc_company_id, month, SUM(amount) AS amount FROM sl GROUP BY ALL),
 a AS (SELECT max(month) AS a FROM m),

@@ -9,6 +9,8 @@ from tessera.plans import customer_data_sql as cds
 from tessera.plans import cards_products as cp
 from tessera.plans import customer_features as cf
 from tessera.plans import customer_features_sql as cfs
+from tessera.plans import retail_loads as rl
+from tessera.plans import retail_loads_sql as rls
 from tessera.plans import retail_reports as rr
 from tessera.plans import retail_reports_sql as rrs
 from tessera.plans import quality_profiles as qp
@@ -36,14 +38,14 @@ CASES = [
     (qp.profile_volume, qps.PROFILE_VOLUME),
     (qp.profile_columns, qps.PROFILE_COLUMNS),
     (qp.dq_rule_violations, qps.DQ_RULE_VIOLATIONS),
-    (cd.shared_period_export, cds.SHARED_PERIOD_EXPORT),
+    (rl.shared_period_export, rls.SHARED_PERIOD_EXPORT),
     (cd.marketing_audience, cds.MARKETING_AUDIENCE),
     (cf.dashboard_category_spend, rrs.DASHBOARD_CATEGORY_SPEND),
     (cd.buyers_without_consent, cds.BUYERS_WITHOUT_CONSENT),
     (cd.consenting_buyers, cds.CONSENTING_BUYERS),
     (cp.product_change_detection, cps.PRODUCT_CHANGE_DETECTION),
     (cp.product_current_upsert, cps.PRODUCT_CURRENT_UPSERT),
-    (rr.retail_range_extract, rrs.RETAIL_RANGE_EXTRACT),
+    (rl.retail_range_extract, rls.RETAIL_RANGE_EXTRACT),
     (cf.customer_recency, cfs.CUSTOMER_RECENCY),
     (cf.channel_segment, cfs.CHANNEL_SEGMENT),
     (cf.consecutive_month_buyers, cfs.CONSECUTIVE_MONTH_BUYERS),
@@ -53,7 +55,7 @@ CASES = [
     (cf.favorite_store_and_day, cfs.FAVORITE_STORE_AND_DAY),
     (cf.customer_feature_snapshots, cfs.CUSTOMER_FEATURE_SNAPSHOTS),
     (cf.person_demographics, cfs.PERSON_DEMOGRAPHICS),
-    (cf.identity_key_coverage, cfs.IDENTITY_KEY_COVERAGE),
+    (cd.identity_key_coverage, cds.IDENTITY_KEY_COVERAGE),
     (cf.browse_intent_flags, cfs.BROWSE_INTENT_FLAGS),
     (cf.share_of_wallet, cfs.SHARE_OF_WALLET),
     (cd.latest_identity_snapshot, cds.LATEST_IDENTITY_SNAPSHOT),
@@ -105,9 +107,9 @@ def test_product_versions_match_sql_apart_from_the_hash(spark, small_root):
 
 
 def test_typed_lines_and_quality_scores_match_sql(spark, small_root):
-    from tessera.plans.customer_features_sql import RETAIL_LINES_TYPED
+    from tessera.plans.retail_loads_sql import RETAIL_LINES_TYPED
 
-    typed = cf.retail_lines_typed(spark, small_root)
+    typed = rl.retail_lines_typed(spark, small_root)
     assert_same_rows(typed, duck(small_root), RETAIL_LINES_TYPED, [c for c in typed.columns if c != "load_date"])
     scores = qp.retail_quality_scores(spark, small_root)
     cols = [c for c in scores.columns if c not in ("dq_control_id", "execution_date")]

@@ -44,7 +44,7 @@ def train_segment_models(feedback: DataFrame, segments: Sequence[str], model_roo
         data = feedback.filter(F.col("segment") == seg)
         als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
                   userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
-                  nonnegative=True, seed=seed, checkpointInterval=5)
+                  nonnegative=True, seed=seed, checkpointInterval=10)
         model = als.fit(data)
         path = f"{model_root}/{_safe(seg)}"
         model.write().overwrite().save(f"{path}/als")

@@ -11,14 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import upper_trim
+from tessera.functions.scalars import band, upper_trim
 from tessera.operators import aggregates as agg
 from tessera.operators import features as feat
 from tessera.operators import windows as win
 from tessera.operators.clean import facet_filter
 from tessera.operators.joins import enrich, join_snapshots
 from tessera.operators.features import MONEY, add_months
-from tessera.operators.persons import UNDEFINED, demographics
+from tessera.operators.persons import AGE_BANDS, UNDEFINED, demographics, latest_profiles, whole_years
 from tessera.operators.retail import sales_lines
 from tessera.plans.retail_reports import RETAIL_COMPANIES, _between, dashboard_lines, nested_category_spend
 from tessera.session import run_folder
@@ -274,3 +274,24 @@ def attribute_pivot(spark: SparkSession, root: str) -> DataFrame:
 
     return wide.select("id", "run_date", *[score(c).alias(c) for c in SCORE_ATTRIBUTES],
                        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in TEXT_ATTRIBUTES])
+
+
+# Birth cohorts by year of birth (inclusive ranges), the usual generation bands.
+BIRTH_COHORTS = [(1946, 1964, "BABY BOOMERS"), (1965, 1980, "GENERACION X"), (1981, 1996, "MILLENNIALS"),
+                 (1997, 2012, "GENERACION Z")]
+
+
+def birth_cohort_bands(spark: SparkSession, root: str, on: dt.date = PROFILE_DATE,
+                       cohorts=BIRTH_COHORTS) -> DataFrame:
+    """People per birth cohort and age band from the newest profiles, with each cell's share.
+
+    Cohort edges are a parameter; unknown birth dates (NULL or the 1900-01-01
+    placeholder) and years outside every cohort are 'NO DEFINIDO'.
+    """
+    people = latest_profiles(read_table(spark, root, "person_profile"))
+    birth = F.when(F.col("birth_date") > F.lit("1900-01-01").cast("date"), F.col("birth_date"))
+    age = whole_years(birth, on)
+    cells = people.select(band(F.year(birth), cohorts, UNDEFINED).alias("cohort"),
+                          band(age, AGE_BANDS, UNDEFINED).alias("age_band"))
+    per = cells.groupBy("cohort", "age_band").agg(F.count(F.lit(1)).alias("people"))
+    return win.share_of_total(per, "people", [], "share")

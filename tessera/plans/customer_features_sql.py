@@ -173,3 +173,19 @@ SELECT id, run_date,
   NULLIF(next_best_offer, '') AS next_best_offer, NULLIF(model_version, '') AS model_version
 FROM p
 """
+
+BIRTH_COHORT_BANDS = r"""
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+          doc_number DESC NULLS LAST, email DESC NULLS LAST) AS r FROM person_profile) WHERE r = 1),
+b AS (SELECT CASE WHEN birth_date > DATE '1900-01-01' THEN birth_date END AS bd FROM p),
+a AS (SELECT year(bd) AS y, date_diff('year', bd, DATE '2026-06-30')
+        - CASE WHEN strftime(bd, '%m%d') > '0630' THEN 1 ELSE 0 END AS age FROM b),
+c AS (SELECT CASE WHEN y BETWEEN 1946 AND 1964 THEN 'BABY BOOMERS' WHEN y BETWEEN 1965 AND 1980 THEN 'GENERACION X'
+        WHEN y BETWEEN 1981 AND 1996 THEN 'MILLENNIALS' WHEN y BETWEEN 1997 AND 2012 THEN 'GENERACION Z'
+        ELSE 'NO DEFINIDO' END AS cohort,
+      CASE WHEN age BETWEEN 18 AND 25 THEN '18-25' WHEN age BETWEEN 26 AND 35 THEN '26-35' WHEN age BETWEEN 36 AND 45 THEN '36-45'
+        WHEN age BETWEEN 46 AND 55 THEN '46-55' WHEN age BETWEEN 56 AND 65 THEN '56-65' WHEN age BETWEEN 66 AND 80 THEN '66-80'
+        ELSE 'NO DEFINIDO' END AS age_band FROM a),
+g AS (SELECT cohort, age_band, COUNT(*) AS people FROM c GROUP BY ALL)
+SELECT cohort, age_band, people, people * 1.0 / SUM(people) OVER () AS share FROM g
+"""

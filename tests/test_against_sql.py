@@ -55,6 +55,7 @@ CASES = [
     (cf.favorite_store_and_day, cfs.FAVORITE_STORE_AND_DAY),
     (cf.customer_feature_snapshots, cfs.CUSTOMER_FEATURE_SNAPSHOTS),
     (cf.person_demographics, cfs.PERSON_DEMOGRAPHICS),
+    (cf.birth_cohort_bands, cfs.BIRTH_COHORT_BANDS),
     (cd.identity_key_coverage, cds.IDENTITY_KEY_COVERAGE),
     (cf.browse_intent_flags, cfs.BROWSE_INTENT_FLAGS),
     (cf.share_of_wallet, cfs.SHARE_OF_WALLET),

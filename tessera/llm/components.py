@@ -1,0 +1,31 @@
+"""Connected components of a graph stored as links between ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.llm.stages import settle
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Smallest id reachable from each id that has a link: ``id``, ``component``.
+
+    Each round every id takes the smallest label among its neighbours and then the label
+    of that label, so the distance covered doubles; rounds end when no label changes. All
+    labels stay in tables. No links give an empty result.
+    """
+    both = settle(links.select(F.col(a).alias("id"), F.col(b).alias("other")).union(
+        links.select(F.col(b), F.col(a))), "component_links")
+    labels = settle(both.groupBy("id").agg(F.least(F.col("id"), F.min("other")).alias("component")), "components")
+    while True:
+        near = (both.join(labels.select(F.col("id").alias("other"), "component"), "other")
+                .groupBy("id").agg(F.min("component").alias("near")))
+        hooked = settle(labels.join(near, "id").select("id", F.least("component", "near").alias("component"),
+                                                       F.col("component").alias("old")), "components")
+        jumped = settle(hooked.join(hooked.select(F.col("id").alias("component"), F.col("component").alias("next")),
+                                    "component")
+                        .select("id", F.least("component", "next").alias("component"), "old"), "components")
+        if jumped.filter("component < old").isEmpty():
+            return jumped.select("id", "component")
+        labels = jumped.select("id", "component")

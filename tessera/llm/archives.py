@@ -122,8 +122,11 @@ def read_archive(file) -> Iterator[Record]:
 
 def train_dictionary(pages: DataFrame, payload: str, max_pages: int = 500, max_bytes: int = 1 << 16) -> bytes:
     """A compression dictionary from the beginnings of at most ``max_pages`` pages; empty if there are too few."""
-    drawn = pages.select(F.substring(F.col(payload), 1, 16_384).alias("part")).filter("part != ''").orderBy(
-        F.xxhash64("part")).limit(max_pages)
+    parts = pages.filter(F.col(payload) != "").select(
+        F.xxhash64("key", "digest").alias("draw"), F.substring(F.col(payload), 1, 16_384).alias("part"))
+    # Only the draws of all tasks meet; the texts are read for the pages that won.
+    last = parts.select("draw").orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
+    drawn = parts.filter(F.col("draw") <= F.lit(last)).limit(max_pages)
     samples = [row.part.encode("utf-8", "replace") for row in drawn.collect()]
     try:
         return zstandard.train_dictionary(max_bytes, samples).as_bytes() if len(samples) >= 20 else b""

@@ -8,8 +8,8 @@ Promising pairs are then confirmed on the full sets.
 
 Only connections matter, so a bucket is never expanded into all its pairs. Its members
 are first compared with the member that has the fewest shingles of its own; only members
-that are then still in different components are compared with each other, on counts and
-signatures, before any text is read again.
+that are then still in different components are compared with each other, by the rare shingles
+they share or by counts and signatures.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -31,6 +31,8 @@ BANDS, ROWS = 31, 6
 LANES = 192
 BITS = 4
 _BATCH_SHINGLES = 1 << 20
+# A shingle in at most so many sets may be expanded into the pairs that share it.
+_RARE = 16
 
 _RANDOM = np.random.default_rng(20240607)
 _MULTIPLIERS = _RANDOM.integers(0, 1 << 63, LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,6 +134,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .drop("set_a", "set_b"))
 
 
+def _across_components(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket's members in different components that may still be linked.
+
+    Two similar sets have a shingle in common among the rarest of each, as many as they can
+    miss. If that shingle is in few sets, the pair is found by it. If not, the two share
+    only frequent shingles, and their numbers of those rule out almost every pair.
+    """
+    facts = settle(apart.groupBy("id").agg(*[F.first(c).alias(c) for c in ("size", "common", "component")]),
+                   "near_apart_facts")
+    rare = settle(sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+                  .filter(F.col("n").between(2, _RARE)), "near_rare")
+    seldom = settle(sets.join(facts, "id").select("id", "size", "common", "component", F.explode("shingles").alias(
+        "shingle")).join(rare, "shingle"), "near_seldom")
+    # Shingles that no other set has come first and use up their part of the rarest.
+    rarest = F.col("common") - F.ceil(F.col("size") * percent / 100) + 1
+    order = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
+    leading = settle(seldom.withColumn("order", order).filter(F.col("order") <= rarest), "near_leading")
+
+    apart_ids = [F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.col("l.component").alias("from"),
+                 F.col("r.component").alias("to")]
+    differ = F.col("l.component") < F.col("r.component")
+    alike = F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
+    by_rare = leading.alias("l").join(leading.alias("r"), "shingle").filter(differ & alike).select(apart_ids)
+    frequent = settle(apart.join(seldom.groupBy("id").agg(F.count("*").alias("seldom")), "id", "left").withColumn(
+        "common", F.col("common") - F.coalesce("seldom", F.lit(0))), "near_frequent")
+    by_frequent = frequent.alias("l").join(frequent.alias("r"), "bucket").filter(
+        differ & _may_link("l", "r", percent)).select(apart_ids)
+    return by_rare.union(by_frequent).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 85,
                     shingle_words: int = 5) -> DataFrame:
     """Groups documents linked by similar texts: key, n_shingles, component_id, kept.
@@ -180,10 +212,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     split = settle(apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .filter("low < high").select("bucket"), "near_split")
     apart = settle(apart.join(split, "bucket"), "near_apart")
-    across = (apart.alias("l").join(apart.alias("r"), "bucket")
-              .filter((F.col("l.component") < F.col("r.component")) & _may_link("l", "r", percent))
-              .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.col("l.component").alias("from"),
-                      F.col("r.component").alias("to")).distinct())
+    across = _across_components(apart, sets, percent)
     joined = connected_components(_confirmed(settle(across, "near_across"), sets, percent), "from", "to")
 
     merged = first.join(joined.select(F.col("id").alias("component"), F.col("component").alias("wider")),

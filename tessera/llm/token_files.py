@@ -28,7 +28,7 @@ from tessera.llm.stages import new_file, settle, stored_file
 MAGIC = b"TOKRANS1"
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 22
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -56,8 +56,12 @@ class WordEncoder:
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         lines = [[line.replace(" ", "\0 ").split("\0") for line in text.split("\n")] for text in texts]
-        new = list(set().union(*itertools.chain.from_iterable(lines)) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        new = set().union(*itertools.chain.from_iterable(lines)) - self.known.keys()
+        # A comma or full stop after a letter is always a token of its own.
+        ended = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        asked = list(({word[:-1] for word in ended} | {".", ","} | (new - ended)) - self.known.keys())
+        self.known.update(zip(asked, self._ids(asked)))
+        self.known.update({word: self.known[word[:-1]] + self.known[word[-1]] for word in ended})
         out = []
         for text in lines:
             parts: list[bytes] = []

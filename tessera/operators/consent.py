@@ -81,7 +81,9 @@ def consent_batches(landing: DataFrame, identity: DataFrame, companies: Sequence
     ``consent_date_time`` text, then (``consent_type``, ``consent_id``,
     ``consent_date``), NULL lowest; it is picked before the company filter.
     """
-    rows = landing.withColumn(FILE_DATE, file_date("file_name"))
+    dated = file_date("file_name")
+    unknown = F.raise_error(F.concat(F.lit("no file date in the path "), F.coalesce("file_name", F.lit("NULL"))))
+    rows = landing.withColumn(FILE_DATE, F.coalesce(dated, unknown.cast("date")))
     rows = drop_null_keys(rows, LANDING_KEY).drop("file_name")
     newest = dedup_latest(rows, [FILE_DATE, *LANDING_KEY],
                           ["consent_date_time", "consent_type", "consent_id", "consent_date"])
@@ -113,29 +115,32 @@ def latest_file_wins(batches: DataFrame, partition_cols: Sequence[str] = PARTITI
     """Keep, for each partition, only the rows of the newest file date that holds it.
 
     Equal to loading the file dates one by one in ascending order with partition
-    replacement. The winners are one small row per partition, joined back.
+    replacement. The batch is checkpointed, as it is read for the winners and again for
+    the rows; Spark broadcasts the winners, a row per partition, while they are few.
     """
-    # One row per partition (company and day): broadcast, so the rows of a busy day
-    # are never gathered onto one join key.
-    winners = F.broadcast(batches.groupBy(*partition_cols).agg(F.max(FILE_DATE).alias("__winner")))
+    workspace(batches.sparkSession)
+    batches = batches.checkpoint(eager=True)
+    winners = batches.groupBy(*partition_cols).agg(F.max(FILE_DATE).alias("__winner"))
     cond = _null_safe(batches, winners, partition_cols) & (batches[FILE_DATE] == winners["__winner"])
     return batches.join(winners, cond, "left_semi")
 
 
 def apply_batches(spark: SparkSession, batches: DataFrame, table_path: str,
-                  partition_cols: Sequence[str] = PARTITION) -> WriteReport:
+                  partition_cols: Sequence[str] = PARTITION, reloaded: Sequence[dt.date] = (),
+                  scope: Sequence[tuple] = ()) -> WriteReport:
     """Write batches into the event table, file dates taking effect in ascending order.
 
     Partitions already written by a newer file than the incoming one are kept, so
     replaying an old file or a sub-range changes nothing. Only the partitions the
     batch touches are read (their newest stored file date, a row per partition), and
     the incoming rows are checkpointed first, so the write never reads what it
-    overwrites.
+    overwrites. Partitions stored by a ``reloaded`` file date may go back to an older
+    file; those of them in ``scope`` that no incoming row falls into are emptied.
     """
     workspace(spark)
     cols = list(partition_cols)
     incoming = latest_file_wins(batches, cols).select(*STORED_EVENT_SCHEMA.fieldNames()).checkpoint(eager=True)
-    keys = partition_keys(incoming, cols)
+    keys = list(dict.fromkeys(partition_keys(incoming, cols) + [tuple(k) for k in scope]))
     stored = read_partitions(spark, table_path, STORED_EVENT_SCHEMA, cols, keys)
     manifest = [tuple(r) for r in stored.groupBy(*cols).agg(F.max(FILE_DATE)).collect()]
     rows = incoming
@@ -144,9 +149,15 @@ def apply_batches(spark: SparkSession, batches: DataFrame, table_path: str,
         newest = spark.createDataFrame(manifest, schema)
         cond = _null_safe(incoming, newest, cols)
         joined = incoming.join(F.broadcast(newest), cond, "left")
-        rows = joined.filter(newest["__stored"].isNull() | (incoming[FILE_DATE] >= newest["__stored"])).select(
+        open_ = newest["__stored"].isNull() | (incoming[FILE_DATE] >= newest["__stored"])
+        if reloaded:
+            open_ = open_ | newest["__stored"].isin(list(reloaded))
+        rows = joined.filter(open_).select(
             *[incoming[c] for c in STORED_EVENT_SCHEMA.fieldNames()])
-    report = replace_partitions(rows, table_path, cols)
+    filled = set(partition_keys(incoming, cols)) if scope else set()
+    emptied = [k[:-1] for k in manifest if k[:-1] not in filled and k[-1] in reloaded]
+    report = replace_partitions(rows, table_path, cols, scope=emptied or None)
+    report.rows_read = incoming.count()
     report.touched = keys
     return report
 

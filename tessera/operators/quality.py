@@ -264,6 +264,16 @@ def integrity_gate(landing: DataFrame, identity: DataFrame | dict,
     return GateResult(rows, empty, reason)
 
 
+def append_results(results: DataFrame, path: str) -> DataFrame:
+    """Append one run's result rows to the results table and return just those rows.
+
+    There is one row per rule, so the rows are computed once and kept in memory.
+    """
+    kept = results.sparkSession.createDataFrame(results.collect(), results.schema)
+    kept.write.mode("append").parquet(path)
+    return kept
+
+
 def raise_if_failed(summary: DataFrame) -> DataFrame:
     """End the run in error when the failure summary says a critical rule failed."""
     if summary.filter(F.col("run_failed")).limit(1).count() > 0:

@@ -5,27 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.clean import attach_totals
 from tessera.session import workspace
-from tessera.operators.windows import top_n_per_group
 
 
 def dense_index(df: DataFrame, col: str, index_col: str) -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1 (ALS needs integer ids).
 
-    Uses ``zipWithIndex``: one pass counts each partition, a second numbers rows, so
-    no single task or the driver ever holds the whole key set.
+    Rows are numbered inside each partition first; the counts of the partitions before
+    are then added, so no single task or the driver ever holds the whole key set.
     """
-    spark = df.sparkSession
+    workspace(df.sparkSession)
     values = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    indexed = values.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
     # Row order after a shuffle can change if a partition is recomputed, which would
     # renumber values; a reliable checkpoint fixes the numbering for every later use.
-    workspace(spark)
-    return spark.createDataFrame(indexed, f"{col} string, {index_col} int").checkpoint(eager=True)
+    # Spark's own ids hold the partition in the upper bits and the row in the lower 33.
+    numbered = values.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftrightunsigned("__id", 33)
+    counts = numbered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (numbered.withColumn("__part", part).join(counts.select("__part", before.alias("__before")), "__part")
+            .select(col, (F.col("__before") + F.col("__id") % (1 << 33)).cast("int").alias(index_col)))
 
 
 def train_segment_models(feedback: DataFrame, segments: Sequence[str], model_root: str,
@@ -60,27 +63,29 @@ def score_segments(spark: SparkSession, users: DataFrame, paths: dict[str, str],
                    weight: float = 0.5) -> DataFrame:
     """Top ``k`` items per user from the saved model and popularity of the user's segment.
 
-    Candidates per user are the model's own top items and the segment's most popular
-    items (a bounded number each); the score is ``weight * preference + (1 - weight)
-    * popularity``, so sparse users fall back on what their segment buys.
+    Every item of the segment is scored for every user, inside the user's row: the
+    score is ``weight * preference + (1 - weight) * popularity``, so sparse users fall
+    back on what their segment buys. Equal scores go to the smaller item.
     """
     parts = []
     for seg, path in paths.items():
         model = ALSModel.load(f"{path}/als")
         pop = spark.read.parquet(f"{path}/popularity")
         subset = users.filter(F.col("segment") == seg).select("user")
-        own = model.recommendForUserSubset(subset, 2 * k).select(
-            "user", F.explode("recommendations.item").alias("item"))
-        # The segment's 2k most popular item ids: a handful of numbers.
-        popular = [r[0] for r in pop.orderBy(F.desc("popularity"), "item").limit(2 * k).select("item").collect()]
-        fallback = subset.select("user", F.explode(F.array(*[F.lit(i) for i in popular])).alias("item"))
-        cand = own.unionByName(fallback).distinct()
-        scored = model.transform(cand).join(pop, "item", "left")
-        score = (weight * F.coalesce(F.col("prediction"), F.lit(0.0))
-                 + (1 - weight) * F.coalesce(F.col("popularity"), F.lit(0.0)))
-        ranked = top_n_per_group(scored.withColumn("score", score.cast("double")), ["user"],
-                                 [F.desc("score"), F.col("item")], k, "rank")
-        parts.append(ranked.select("user", "rank", "item", "score"))
+        items = (model.itemFactors.withColumnRenamed("id", "item").join(pop, "item", "full")
+                 .agg(F.collect_list(F.struct("item", "features", "popularity")).alias("items")))
+        known = subset.join(model.userFactors.select(F.col("id").alias("user"), "features"), "user", "left")
+
+        def scored(item: Column) -> Column:
+            products = F.zip_with("features", item["features"], lambda x, y: x.cast("double") * y)
+            liking = F.coalesce(F.aggregate(products, F.lit(0.0), lambda a, x: a + x), F.lit(0.0))
+            score = weight * liking + (1 - weight) * F.coalesce(item["popularity"], F.lit(0.0))
+            return F.struct((-score).alias("loss"), item["item"].alias("item"))
+
+        best = F.slice(F.sort_array(F.transform("items", scored)), 1, k)
+        ranked = attach_totals(known, items).select("user", F.posexplode(best).alias("place", "best"))
+        parts.append(ranked.select("user", (F.col("place") + 1).alias("rank"), "best.item",
+                                   (-F.col("best.loss")).alias("score")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

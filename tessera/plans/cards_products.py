@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions.scalars import merchant_key
 from tessera.operators import masters
 from tessera.operators.matching import canonicalize, contains_join, match_labels
-from tessera.session import run_folder
+from tessera.session import run_folder, workspace
+from tessera.sources.sinks import path_exists
 from tessera.sources.tables import read_table
 
 # Merchant spellings (normalised keys) and their canonical names.
@@ -61,10 +62,16 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 def product_master_versions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Versioned product master from all feed snapshots, with validity dates and current flag.
 
-    Versions are appended to the history table; validity is derived on read.
+    Versions that the history table lacks are appended, so a rerun adds nothing; validity
+    is derived on read.
     """
     versions = masters.build_versions(_feed(spark, root), PRODUCT_KEY, TRACKED)
     target = path or run_folder(spark, "product_master")
+    if path_exists(spark, target):
+        stored = spark.read.parquet(target).select(PRODUCT_KEY, "valid_from")
+        versions = versions.join(stored, [PRODUCT_KEY, "valid_from"], "left_anti").select(versions.columns)
+        workspace(spark)
+        versions = versions.checkpoint(eager=True)
     versions.write.mode("append").parquet(target)
     stored = masters.with_validity(spark.read.parquet(target), PRODUCT_KEY)
     return stored.select(PRODUCT_KEY, "valid_from", "valid_to", "is_current", "change_type", "change_hash", *TRACKED)

@@ -54,7 +54,7 @@ def load_day(spark: SparkSession, landing: DataFrame, identity: DataFrame, day:
         dq.require_rows(rows, f"landing folder {day:%Y%m%d}")
     batch = cons.consent_batches(rows, identity)
     report = cons.apply_batches(spark, batch, events_path)
-    return report.touched, LoadReport(report.rows_written, report.rows_written)
+    return report.touched, LoadReport(report.rows_read, report.rows_written)
 
 
 def daily_consent_load(spark: SparkSession, root: str, day: dt.date = D(2026, 3, 15),
@@ -128,22 +128,30 @@ def consent_integrity_gate(spark: SparkSession, root: str, day: dt.date = D(2026
     return dq.integrity_gate(landing, _identity(spark, root)).rows
 
 
-def consent_event_quality(spark: SparkSession, root: str, process_date: dt.date = RUN_DATE) -> DataFrame:
-    """Quality scores of the event table against its active rules."""
+def consent_event_quality(spark: SparkSession, root: str, process_date: dt.date = RUN_DATE,
+                          results_path: str | None = None) -> DataFrame:
+    """Quality scores of the event table against its active rules, appended to the results table."""
     rules = dq.load_rules(read_table(spark, root, "dq_rules"), "consent_events")
-    return dq.dq_score(_full_events(spark, root), rules, process_date)
+    return dq.append_results(dq.dq_score(_full_events(spark, root), rules, process_date),
+                             results_path or run_folder(spark, "dq_results"))
 
 
-def granted_consent_quality(spark: SparkSession, root: str, process_date: dt.date = RUN_DATE) -> DataFrame:
-    """Quality scores of the grant table against its active rules."""
+def granted_consent_quality(spark: SparkSession, root: str, process_date: dt.date = RUN_DATE,
+                            results_path: str | None = None) -> DataFrame:
+    """Quality scores of the grant table against its active rules, appended to the results table."""
     rules = dq.load_rules(read_table(spark, root, "dq_rules"), "granted_consents")
-    return dq.dq_score(full_grants(spark, root), rules, process_date, run_date=process_date)
+    return dq.append_results(dq.dq_score(full_grants(spark, root), rules, process_date, run_date=process_date),
+                             results_path or run_folder(spark, "dq_results"))
 
 
-def quality_failure_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Failures per criticality across the event and grant quality results of one run."""
+def quality_failure_summary(spark: SparkSession, root: str, raise_on_failure: bool = False) -> DataFrame:
+    """Failures per criticality across the event and grant quality results of one run.
+
+    With ``raise_on_failure`` a critical failure ends the job in error, after the results are stored.
+    """
     results = consent_event_quality(spark, root).unionByName(granted_consent_quality(spark, root))
-    return dq.failure_summary(results, read_table(spark, root, "dq_rules"))
+    summary = dq.failure_summary(results, read_table(spark, root, "dq_rules"))
+    return dq.raise_if_failed(summary) if raise_on_failure else summary
 
 
 def flag_event_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -211,8 +219,11 @@ def daily_run(spark: SparkSession, landing: DataFrame, identity: DataFrame, rule
 
 
 def consent_daily_run(spark: SparkSession, root: str, first: dt.date = D(2026, 3, 10),
-                      last: dt.date = D(2026, 3, 16)) -> DataFrame:
-    """The daily job over a range, starting from the tables as loaded before ``first``."""
+                      last: dt.date = D(2026, 3, 16), raise_on_failure: bool = False) -> DataFrame:
+    """The daily job over a range, starting from the tables as loaded before ``first``.
+
+    With ``raise_on_failure`` the job ends in error when a day stops or fails.
+    """
     landing, identity = _landing(spark, root), _identity(spark, root)
     events_path, grants_path = run_folder(spark, "consent_events"), run_folder(spark, "granted_consents")
     results_path = run_folder(spark, "dq_results")
@@ -221,7 +232,7 @@ def consent_daily_run(spark: SparkSession, root: str, first: dt.date = D(2026, 3
     cons.refresh_grants(spark, events_path, grants_path, partition_keys(start, cons.PARTITION))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     return daily_run(spark, landing, identity, read_table(spark, root, "dq_rules"), days,
-                     events_path, grants_path, results_path)
+                     events_path, grants_path, results_path, raise_on_failure)
 
 
 def consent_load_audit(spark: SparkSession, root: str, start: dt.date = FIRST_FILE,

@@ -35,8 +35,7 @@ def retail_quality_scores(spark: SparkSession, root: str, process_date: dt.date
     lines = read_table(spark, root, "retail_lines")
     res = dq.dq_score(lines, rules, process_date, tables=_reference_tables(spark, root, rules))
     target = results_path or run_folder(spark, "dq_results")
-    res.write.mode("append").parquet(target)
-    return spark.read.parquet(target).filter(F.col("process_date") == F.lit(process_date).cast("date"))
+    return dq.append_results(res, target)
 
 
 def dq_rule_violations(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
     The table is turned into (column, value-as-text) pairs once; the first grouping
     dedups values on the map side, so low-cardinality columns shrink before the
-    shuffle, and one pass serves every column.
+    shuffle, and one pass serves every column. An empty table gives a row of zeros per column.
     """
     lines = read_table(spark, root, "retail_lines")
     cols = lines.columns
@@ -80,6 +79,8 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     per_col = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count("v").alias("distinct_count"))
+    named = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    per_col = named.join(per_col, "column_name", "left").fillna(0, ["rows", "null_count", "distinct_count"])
     return per_col.select(
         "column_name", F.col("rows").cast("bigint").alias("rows"), F.col("null_count").cast("bigint").alias("null_count"),
         F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(F.round(F.col("null_count") * 100.0 / F.col("rows"), 2))

@@ -24,9 +24,10 @@ _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
 @dataclass
 class WriteReport:
-    """Rows a write stored, partitions of its scope it emptied, and the partition keys it touched."""
+    """Rows a write stored, rows it was given, partitions of its scope it emptied, and the partition keys it touched."""
 
     rows_written: int
+    rows_read: int = 0
     partitions_emptied: int = 0
     touched: list = field(default_factory=list)
 
@@ -87,7 +88,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     elif partition_by:
         out = out.hint("rebalance", *partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        # Spark sorts a partitioned write by its partition columns; leading with them keeps this order.
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -144,7 +146,7 @@ def replace_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str
         parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         out = out.repartition(parts, *cols)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(*cols, *sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
     report = WriteReport(rows_written=_observed_rows(obs, batch))
     if existing:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import hashlib
 import os
 import random
 
@@ -22,11 +23,12 @@ from tessera.session import run_folder
 from tessera.sources.landing import read_landing
 
 
-def test_person_hash_matches_documented_example(spark):
-    df = spark.createDataFrame([("1", " 47648778 "), ("1", "1234567890123456"), (None, "1"), ("6", "")],
+def test_person_hash_pads_type_and_number(spark):
+    """The document number is made up for the test."""
+    df = spark.createDataFrame([("1", " 00012345 "), ("1", "1234567890123456"), (None, "1"), ("6", "")],
                                "t string, n string")
     out = [r[0] for r in df.select(person_hash("t", "n")).collect()]
-    assert out[0].startswith("9DBD6FC896") and len(out[0]) == 64
+    assert out[0] == hashlib.sha256(b"01000000000012345").hexdigest().upper()
     assert out[1:] == [None, None, None]
 
 

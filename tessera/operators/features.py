@@ -9,7 +9,7 @@ date; a window of N months ends the day before the run month starts.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -192,25 +192,24 @@ def trend_summary(monthly: DataFrame, by: Sequence[str], period: str = "month",
         F.when(change > 0, "up").when(change < 0, "down").otherwise("flat").alias("direction"))
 
 
-def intent_flags(events: DataFrame, as_of: dt.datetime, actions: dict[str, str],
-                 windows_days: Sequence[int], key: Sequence[str] = ("id", "category")) -> DataFrame:
-    """0/1 per action and trailing window of days before ``as_of``, plus ``any_intent``.
+def intent_flags(events: DataFrame, as_of: dt.datetime, actions: Mapping[str, str],
+                 windows: Mapping[str, dt.datetime], key: Sequence[str] = ("id", "category")) -> DataFrame:
+    """0/1 per action and named window, plus ``any_intent``.
 
-    ``actions`` maps an output prefix to the action value (compared case-insensitively
-    after trimming). Redelivered copies change nothing because flags are maxima.
+    ``windows`` maps an output suffix to the instant at which the window starts; all end
+    just before ``as_of``. ``actions`` maps an output prefix to the action value (compared
+    case-insensitively after trimming). Redelivered copies change nothing because flags
+    are maxima.
     """
-    longest = max(windows_days)
-    t = F.lit(as_of).cast("timestamp")
+    def instant(value: dt.datetime) -> Column:
+        return F.lit(str(value)).cast("timestamp")
+
     base = events.filter(
         F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull()
-        & (F.col("event_ts") >= t - F.expr(f"INTERVAL {longest} DAYS")) & (F.col("event_ts") < t))
+        & (F.col("event_ts") >= instant(min(windows.values()))) & (F.col("event_ts") < instant(as_of)))
     act = F.lower(F.trim(F.col("action")))
-    aggs, names = [], []
-    for n in sorted(windows_days):
-        for prefix, value in actions.items():
-            name = f"{prefix}_{n}d"
-            names.append(name)
-            cond = (act == value) & (F.col("event_ts") >= t - F.expr(f"INTERVAL {n} DAYS"))
-            aggs.append(F.max(F.when(cond, 1).otherwise(0)).cast("int").alias(name))
-    out = base.groupBy(*key).agg(*aggs)
-    return out.withColumn("any_intent", F.greatest(*[F.col(n) for n in names]).cast("int"))
+    flags = {f"{prefix}_{window}": (act == value) & (F.col("event_ts") >= instant(start))
+             for window, start in windows.items() for prefix, value in actions.items()}
+    out = base.groupBy(*key).agg(*[F.max(F.when(cond, 1).otherwise(0)).cast("int").alias(name)
+                                   for name, cond in flags.items()])
+    return out.withColumn("any_intent", F.greatest(*flags).cast("int"))

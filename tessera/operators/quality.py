@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,8 @@ from tessera.operators.clean import attach_totals
 
 RESULT_COLUMNS = ["dq_control_id", "dq_config_id", "execution_date", "process_date", "total_records",
                   "valid_records", "invalid_records", "pct_compliance", "dq_status"]
+GATE_SCHEMA = ("rule_code string, source_id string, check_type string, check_action string, integrity_status string, "
+               "stop_flag int, rows_evaluated bigint, rows_affected bigint, stop_reason string")
 WARN_MARGIN = 5.0
 ACTIONS = {"critical": "block", "high": "alert", "medium": "daily_report", "low": "dashboard"}
 
@@ -258,10 +260,55 @@ def integrity_gate(landing: DataFrame, identity: DataFrame | dict,
                      c["rows"], dups, ""))
         data.append((code_null, name, "null_key", "exclude", "PASSED" if c["nulls"] == 0 else "FAILED", 0,
                      c["rows"], c["nulls"], ""))
-    rows = spark.createDataFrame(data, "rule_code string, source_id string, check_type string, check_action string, "
-                                       "integrity_status string, stop_flag int, rows_evaluated bigint, "
-                                       "rows_affected bigint, stop_reason string")
-    return GateResult(rows, empty, reason)
+    return GateResult(spark.createDataFrame(data, GATE_SCHEMA), empty, reason)
+
+
+@dataclass
+class SourceCheck:
+    """A check of one source before a run; a failed one stops the run when ``action`` is ``stop``.
+
+    ``kind`` is ``freshness`` (rows dated within ``tolerance_days`` of the process date, by
+    the one column given), ``duplicates`` or ``null_key`` (of the key columns).
+    """
+
+    code: str
+    source: str
+    kind: str
+    columns: Sequence[str]
+    action: str = "exclude"
+    tolerance_days: int = 0
+
+
+def source_readiness(tables: Mapping[str, DataFrame], checks: Sequence[SourceCheck],
+                     process_date: dt.date) -> GateResult:
+    """One row per check, the overall stop flag and the reasons joined by ``' | '``."""
+    data, counted = [], {}
+    for check in checks:
+        source = tables[check.source]
+        if check.kind == "freshness":
+            since = process_date - dt.timedelta(days=check.tolerance_days)
+            rows, affected = source.filter(F.col(check.columns[0]) >= F.lit(since)).count(), 0
+            failed, reason = rows == 0, f"no rows in {check.source} since {since}"
+        else:
+            key = (check.source, *check.columns)
+            counts = counted[key] = counted.get(key) or key_counts(source, check.columns)
+            rows = counts["rows"]
+            affected = counts["nulls"] if check.kind == "null_key" else rows - counts["nulls"] - counts["keys"]
+            failed, reason = affected > 0, f"{affected} rows of {check.source} fail the check for {check.kind}"
+        stop = failed and check.action == "stop"
+        data.append((check.code, check.source, check.kind, check.action, "FAILED" if failed else "PASSED", int(stop),
+                     rows, affected, reason if stop else ""))
+    results = next(iter(tables.values())).sparkSession.createDataFrame(data, GATE_SCHEMA)
+    reasons = [row[-1] for row in data if row[-1]]
+    return GateResult(results, bool(reasons), " | ".join(reasons))
+
+
+class RunFailed(RuntimeError):
+    """A step of a run stopped or failed; its status or check rows are attached."""
+
+    def __init__(self, status: DataFrame, reason: str = "the run did not succeed"):
+        super().__init__(reason)
+        self.status = status
 
 
 def append_results(results: DataFrame, path: str) -> DataFrame:

@@ -165,14 +165,6 @@ def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return cons.file_inventory(_landing(spark, root))
 
 
-class RunFailed(RuntimeError):
-    """A day of the daily job stopped or failed; the status rows are attached."""
-
-    def __init__(self, status: DataFrame):
-        super().__init__("the daily consent run did not succeed")
-        self.status = status
-
-
 def daily_run(spark: SparkSession, landing: DataFrame, identity: DataFrame, rules: DataFrame,
               days: list[dt.date], events_path: str, grants_path: str, results_path: str,
               raise_on_failure: bool = False) -> DataFrame:
@@ -214,7 +206,7 @@ def daily_run(spark: SparkSession, landing: DataFrame, identity: DataFrame, rule
     status_df = spark.createDataFrame(status_rows, "file_date date, status string, rows_read bigint, "
                                                    "rows_written bigint, grants_written bigint, critical_fails bigint")
     if raise_on_failure and any(r[1] in ("STOPPED", "FAILED") for r in status_rows):
-        raise RunFailed(status_df)
+        raise dq.RunFailed(status_df, "the daily consent run did not succeed")
     return status_df
 
 

@@ -16,7 +16,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators import features as feat
 from tessera.operators import windows as win
 from tessera.operators.clean import facet_filter
-from tessera.operators.joins import enrich, join_snapshots
+from tessera.operators.joins import enrich
 from tessera.operators.features import MONEY, add_months
 from tessera.operators.persons import AGE_BANDS, UNDEFINED, demographics, latest_profiles, whole_years
 from tessera.operators.retail import sales_lines
@@ -109,27 +109,26 @@ def consecutive_month_buyers(spark: SparkSession, root: str, as_of: dt.date = RU
 
 
 def favorite_store_and_day(spark: SparkSession, root: str, as_of: dt.date = RUN) -> DataFrame:
-    """Favourite store (most tickets, then amount, then smallest id) and ISO weekday per customer."""
+    """Favourite store (most tickets, then amount, then smallest id) and ISO weekday per customer.
+
+    Lines are summed once to (customer, kind of place or day, value, ticket), so both
+    favourites come from one pass over the lines.
+    """
     lines = _lines(spark, root, ["place_id", "transaction_ticket"], as_of)
-    stores = (lines.filter(F.col("place_id").isNotNull())
-              .groupBy("id", "place_id").agg(F.count_distinct("transaction_ticket").alias("tickets"),
-                                             F.sum("amount").alias("amount")))
-    amount_key = F.coalesce(F.col("amount").cast("double"), F.lit(float("-inf")))
-    fav_store = _pick_store(stores, amount_key)
-    days = (lines.withColumn("weekday", (F.weekday("transaction_date") + 1).cast("int"))
-            .groupBy("id", "weekday").agg(F.count_distinct("transaction_ticket").alias("tickets")))
-    fav_day = win.argmax(days, ["id"], [F.col("tickets"), -F.col("weekday")], ["weekday"])
-    ids = lines.select("id").distinct()
-    out = ids.join(fav_store, "id", "left").join(fav_day, "id", "left")
-    return out.select("id", F.col("place_id").alias("favorite_store"), F.col("tickets").alias("store_tickets"),
-                      F.col("weekday").alias("favorite_weekday"))
-
-
-def _pick_store(stores: DataFrame, amount_key) -> DataFrame:
-    # min over (-tickets, -amount, place_id): most tickets, then larger amount, then smallest id.
-    best = F.min(F.struct((-F.col("tickets")).alias("t"), (-amount_key).alias("a"),
-                          F.col("place_id").alias("place_id"), F.col("tickets").alias("tickets")))
-    return stores.groupBy("id").agg(best.alias("b")).select("id", "b.place_id", "b.tickets")
+    choices = lines.select("id", "transaction_ticket", "amount", F.explode(F.array(
+        F.struct(F.lit("store").alias("kind"), F.col("place_id").alias("value")),
+        F.struct(F.lit("weekday").alias("kind"), (F.weekday("transaction_date") + 1).cast("string").alias("value")),
+    )).alias("c")).select("id", "transaction_ticket", "amount", "c.*")
+    tickets = choices.groupBy("id", "kind", "value", "transaction_ticket").agg(F.sum("amount").alias("amount"))
+    per = tickets.groupBy("id", "kind", "value").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("amount").alias("amount"))
+    # min over (-tickets, -amount, value): most tickets, then larger amount (stores only), then smallest value.
+    store, amount = F.col("kind") == "store", F.coalesce(F.col("amount").cast("double"), F.lit(float("-inf")))
+    order = F.struct((-F.col("tickets")).alias("t"), F.when(store, -amount).otherwise(F.lit(0.0)).alias("a"), "value")
+    best = per.groupBy("id").agg(F.min(F.when(store & F.col("value").isNotNull(), order)).alias("s"),
+                                 F.min(F.when(~store, order)).alias("d"))
+    return best.select("id", F.col("s.value").alias("favorite_store"), (-F.col("s.t")).alias("store_tickets"),
+                       F.col("d.value").cast("int").alias("favorite_weekday"))
 
 
 def channel_segment(spark: SparkSession, root: str, as_of: dt.date = RUN) -> DataFrame:
@@ -208,14 +207,16 @@ def customer_feature_snapshots(spark: SparkSession, root: str, current: dt.date
                                prior: dt.date = D(2025, 7, 1)) -> DataFrame:
     """The same twelve-month features at two snapshot dates for every known person."""
     base = read_table(spark, root, "person_profile").select("id").filter(F.col("id").isNotNull()).distinct()
-    lines = _lines(spark, root, ["transaction_ticket"])
-
-    def snapshot(as_of: dt.date) -> DataFrame:
-        w = lines.filter(_between("transaction_date", *_window(as_of, 12)))
-        return w.groupBy("id").agg(F.sum("amount").cast(MONEY).alias("amount"),
-                                   F.count_distinct("transaction_ticket").alias("tickets"))
-
-    out = join_snapshots(base, "id", snapshot, {"current": current, "prior": prior})
+    windows = {"current": _window(current, 12), "prior": _window(prior, 12)}
+    inside = {name: _between("transaction_date", *window) for name, window in windows.items()}
+    lines = _lines(spark, root, ["transaction_ticket"]).filter(inside["current"] | inside["prior"])
+    tickets = lines.groupBy("id", "transaction_ticket").agg(*[
+        F.struct(F.count_if(cond).alias("lines"), F.sum(F.when(cond, F.col("amount"))).alias("amount")).alias(name)
+        for name, cond in inside.items()])
+    snapshots = tickets.groupBy("id").agg(*[measure for name in windows for measure in (
+        F.sum(f"{name}.amount").cast(MONEY).alias(f"amount_{name}"),
+        F.nullif(F.count_if(F.col(f"{name}.lines") > 0), F.lit(0)).alias(f"tickets_{name}"))])
+    out = base.join(snapshots, "id", "left")
     return out.select("id", "amount_current", "tickets_current", "amount_prior", "tickets_prior",
                       (F.col("amount_current") - F.col("amount_prior")).cast(MONEY).alias("amount_change"))
 
@@ -250,10 +251,22 @@ def dashboard_category_spend(spark: SparkSession, root: str, age_band=("26-35",
                       .alias("spend_per_buyer"))
 
 
+# Output prefix of each web action that shows an intent to buy.
+INTENT_ACTIONS = {"view": "view", "cart": "add_to_cart", "purchase": "purchase"}
+
+
 def browse_intent_flags(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
     """View, cart and purchase flags per customer and category over the last 7 and 30 days."""
-    events = read_table(spark, root, "browse_events")
-    return feat.intent_flags(events, as_of, {"view": "view", "cart": "add_to_cart", "purchase": "purchase"}, [7, 30])
+    windows = {f"{days}d": as_of - dt.timedelta(days=days) for days in (7, 30)}
+    return feat.intent_flags(read_table(spark, root, "browse_events"), as_of, INTENT_ACTIONS, windows)
+
+
+def intent_flags_by_week(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """The same flags over the last one, two and three weeks and one and two calendar months."""
+    windows = {f"{weeks}w": as_of - dt.timedelta(weeks=weeks) for weeks in (1, 2, 3)}
+    windows |= {f"{months}m": dt.datetime.combine(add_months(as_of.date(), -months), dt.time()) for months in (1, 2)}
+    flags = feat.intent_flags(read_table(spark, root, "browse_events"), as_of, INTENT_ACTIONS, windows)
+    return flags.select("id", "category", *[f"{action}_{w}" for action in INTENT_ACTIONS for w in windows], "any_intent")
 
 
 SCORE_ATTRIBUTES = ("propensity_score", "churn_score")

@@ -38,6 +38,31 @@ def retail_quality_scores(spark: SparkSession, root: str, process_date: dt.date
     return dq.append_results(res, target)
 
 
+# Checks before the retail jobs run.
+SOURCE_CHECKS = [
+    dq.SourceCheck("SR-001", "retail_lines", "freshness", ["process_date"], "stop", 1),
+    dq.SourceCheck("SR-002", "product_feed", "freshness", ["snapshot_date"], "stop", 31),
+    dq.SourceCheck("SR-003", "party_identity", "duplicates", ["process_date", "itc_company_id", "party_id"], "stop"),
+    dq.SourceCheck("SR-004", "party_identity", "null_key", ["process_date", "itc_company_id", "party_id"]),
+    dq.SourceCheck("SR-005", "retail_lines", "null_key", ["id"]),
+]
+
+
+def source_readiness_gate(spark: SparkSession, root: str, process_date: dt.date = RUN_DATE,
+                          checks: list[dq.SourceCheck] = SOURCE_CHECKS, results_path: str | None = None,
+                          raise_on_stop: bool = False) -> DataFrame:
+    """Freshness, duplicate and NULL-key checks of a job's sources; each run's results are stored.
+
+    With ``raise_on_stop`` a failed check that is set to stop ends the job in error, before
+    the steps after it write anything.
+    """
+    gate = dq.source_readiness({c.source: read_table(spark, root, c.source) for c in checks}, checks, process_date)
+    stored = dq.append_results(gate.rows, results_path or run_folder(spark, "source_checks"))
+    if raise_on_stop and gate.stop:
+        raise dq.RunFailed(stored, gate.reasons)
+    return stored
+
+
 def dq_rule_violations(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Lines breaking each active rule, per (rule, line id), written to a per-run quarantine table."""
     rules = _rules(spark, root)

@@ -18,8 +18,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.stages import new_file, settle, stored_file
+from tessera.llm.stages import new_file, stored_file
 from tessera.session import run_folder
+from tessera.sources.sinks import settle
 
 DICTIONARY_MAGIC = 0x184D2A5D
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

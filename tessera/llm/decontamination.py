@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tessera.llm.fm_index import FMIndex
-from tessera.llm.stages import new_file, settle, stored_file
+from tessera.llm.stages import new_file, stored_file
 from tessera.llm.words import plain_words
 from tessera.session import run_folder
+from tessera.sources.sinks import settle
 
 _SHARD_WORDS = 500_000
 _BLOCK_BYTES = 16 << 20

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
-from tessera.llm.stages import settle
+from tessera.operators.graph import connected_components
 from tessera.llm.words import mix, shingles, spaced_words
+from tessera.sources.sinks import settle
 
 # With similarity s, all bands miss with probability (1 - s**ROWS)**BANDS: 4e-7 at 0.85.
 BANDS, ROWS = 31, 6

@@ -1,8 +1,6 @@
-"""Intermediate tables and binary files in the cluster's shared work folder.
+"""Binary files in the cluster's shared work folder.
 
-Everything that a later step reads again is written under the folder that
-``spark.checkpoint.dir`` names, so it outlives the executor that made it and its
-lineage is not replayed. Binary files are written under a name that no other task
+They outlive the executor that made them. Files are written under a name that no other task
 attempt uses; a list of the finished files, returned through Spark, says which count.
 """
 
@@ -13,20 +11,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
-
-from tessera.session import run_folder
-
-
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet into a fresh shared folder and read it back.
-
-    Cuts the lineage, and gives the planner the true size, so that it broadcasts the
-    table only when it is below the session's threshold.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.rans import Frequencies
-from tessera.llm.stages import new_file, settle, stored_file
+from tessera.llm.stages import new_file, stored_file
+from tessera.sources.sinks import settle
 
 MAGIC = b"TOKRANS1"
 BLOCK_TOKENS = 1 << 19

@@ -40,25 +40,21 @@ def encrypt_columns(df: DataFrame, value: str, kind: str, keys: Mapping[str, byt
     a ciphertext to its owner, so it cannot be moved to another person's row and
     still decrypt.
     """
-    key = _key_for(F.col(kind), keys)
-    enc = F.aes_encrypt(F.col(value).cast("binary"), key, F.lit("GCM"), F.lit("DEFAULT"),
-                        F.lit("").cast("binary"), F.col(aad).cast("binary"))
-    return df.withColumn(out, F.when(key.isNotNull() & F.col(value).isNotNull(), enc))
+    cipher = F.aes_encrypt(F.col(value).cast("binary"), F.col("__key"), F.lit("GCM"), F.lit("DEFAULT"),
+                           F.lit("").cast("binary"), F.col(aad).cast("binary"))
+    return _with_key(df, kind, keys).withColumn(out, cipher).drop("__key")
 
 
 def decrypt_columns(df: DataFrame, cipher: str, kind: str, keys: Mapping[str, bytes], aad: str,
                     out: str = "plaintext") -> DataFrame:
     """Inverse of ``encrypt_columns``; a wrong key or associated data gives NULL, not an error."""
-    key = _key_for(F.col(kind), keys)
-    dec = F.try_aes_decrypt(F.col(cipher), key, F.lit("GCM"), F.lit("DEFAULT"), F.col(aad).cast("binary"))
-    return df.withColumn(out, dec.cast("string"))
-
-
-def _key_for(kind: Column, keys: Mapping[str, bytes]) -> Column:
-    expr = None
-    for k, v in keys.items():
-        if len(v) != 32:
-            raise ValueError("AES-256 keys are 32 bytes")
-        cond = kind == k
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return expr if expr is not None else F.lit(None).cast("binary")
+    plain = F.try_aes_decrypt(F.col(cipher), F.col("__key"), F.lit("GCM"), F.lit("DEFAULT"), F.col(aad).cast("binary"))
+    return _with_key(df, kind, keys).withColumn(out, plain.cast("string")).drop("__key")
+
+
+def _with_key(df: DataFrame, kind: str, keys: Mapping[str, bytes]) -> DataFrame:
+    """Each row's key as ``__key``, joined as data: literals would show in plans and event logs."""
+    if any(len(key) != 32 for key in keys.values()):
+        raise ValueError("AES-256 keys are 32 bytes")
+    table = df.sparkSession.createDataFrame([(k, bytearray(v)) for k, v in keys.items()], "__kind string, __key binary")
+    return df.join(F.broadcast(table), F.col(kind) == F.col("__kind"), "left").drop("__kind")

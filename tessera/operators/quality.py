@@ -139,35 +139,25 @@ def dq_score(df: DataFrame, rules: Sequence[Rule], process_date: dt.date, run_da
         inv.cast("bigint").alias("invalid_records"), "pct_compliance", status.alias("dq_status"))
 
 
-def rule_violations(df: DataFrame, rules: Sequence[Rule], key: str, run_date: dt.date | None = None,
-                    tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Per (rule, key): how many rows the rule finds invalid; valid rows never appear.
+def failing_rows(df: DataFrame, rules: Sequence[Rule], run_date: dt.date | None = None,
+                 tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every row that a rule finds invalid, once per rule, with the rule's id as ``dq_config_id``.
 
     For a uniqueness rule every row of a repeated key combination is invalid.
     """
     ref_rules = [r for r in rules if r.kind == "reference"]
     scored = _reference_flags(df, ref_rules, tables or {}) if ref_rules else df
-    flags = []
-    for r in rules:
-        cond = invalid_condition(r, run_date)
-        if cond is not None:
-            flags.append(F.when(cond, F.lit(r.rule_id)))
-    for i, r in enumerate(ref_rules):
-        flags.append(F.when(F.col(f"__ref_{i}"), F.lit(r.rule_id)))
-    out = []
-    if flags:
-        failed = scored.select(key, F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("dq_config_id"))
-        out.append(failed.groupBy("dq_config_id", key).agg(F.count(F.lit(1)).alias("occurrences")))
+    failed = [F.when(cond, F.lit(r.rule_id)) for r in rules
+              if (cond := invalid_condition(r, run_date)) is not None]
+    failed += [F.when(F.col(f"__ref_{i}"), F.lit(r.rule_id)) for i, r in enumerate(ref_rules)]
+    ids = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
+    out = scored.select(*df.columns, F.explode(ids).alias("dq_config_id"))
     for r in [r for r in rules if r.kind == "unique_key"]:
         keys = r.params.get("keys") or [r.column]
-        dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-        rows = df.join(dup.select(*keys), keys, "left_semi")
-        out.append(rows.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                   .select(F.lit(r.rule_id).alias("dq_config_id"), key, "occurrences"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+        repeated = df.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
+        rows = df.join(repeated, keys, "left_semi")
+        out = out.unionByName(rows.withColumn("dq_config_id", F.lit(r.rule_id)))
+    return out
 
 
 def flag_rows(df: DataFrame, rules: Sequence[Rule], run_date: dt.date | None = None) -> DataFrame:

@@ -15,21 +15,19 @@ from pyspark.sql import functions as F
 ORDER = {"PASS": 0, "WARN": 1, "FAIL": 2}
 
 
-def _months_between(a: dt.date, b: dt.date) -> int:
-    return (b.year - a.year) * 12 + (b.month - a.month)
-
-
 def validate_result(df: DataFrame, period: str, dims: Sequence[str], measure: str, keys: Sequence[str],
-                    as_of: dt.date, parts: Sequence[str] = ("online_amount", "store_amount"),
-                    expected_rows: int | None = None) -> DataFrame:
+                    as_of: dt.date, periods: Sequence[dt.date], groups: Sequence[tuple],
+                    parts: Sequence[str] = ("online_amount", "store_amount")) -> DataFrame:
     """Emptiness, period coverage, dimension coverage, NULL keys, outliers, subtotals,
     change on the prior period, freshness and row count, then an overall verdict.
 
+    ``periods`` and ``groups`` (values of ``dims``) are what was requested of the result, so
+    a month or a group that is absent from all of it is noticed too.
+
     Thresholds: NULL keys WARN up to 5%, FAIL above; outliers WARN above 10 x mean;
     subtotals WARN 0.1%-1% off, FAIL above 1%; change WARN for -90%..-50% or
     +300%..+1000%, FAIL outside -90%..+1000%; freshness WARN 7-30 days, FAIL above
-    30; row count WARN above 3x or below half of the expected count (by default a
-    full grid of dimension values by periods).
+    30; row count WARN above 3x or below half of a full grid of groups by periods.
     """
     spark = df.sparkSession
     any_null = F.lit(False)
@@ -38,8 +36,7 @@ def validate_result(df: DataFrame, period: str, dims: Sequence[str], measure: st
     part_sum = sum((F.coalesce(F.col(p), F.lit(0)) for p in parts), F.lit(0))
     s = df.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys"),
-        F.min(period).alias("first"), F.max(period).alias("last"),
-        F.count_distinct(period).alias("periods"), F.count_distinct(*[F.col(d) for d in dims]).alias("dims"),
+        F.max(period).alias("last"), F.collect_set(period).alias("periods"),
         F.avg(F.col(measure).cast("double")).alias("mean"), F.max(F.col(measure).cast("double")).alias("max"),
         F.sum(F.col(measure).cast("double")).alias("total"), F.sum(part_sum.cast("double")).alias("parts"),
     ).first()
@@ -51,13 +48,13 @@ def validate_result(df: DataFrame, period: str, dims: Sequence[str], measure: st
                      "change_prior_period", "freshness", "row_count"):
             checks.append((name, "FAIL", None, "empty result"))
     else:
-        span = _months_between(s["first"], s["last"]) + 1
-        missing = (span - s["periods"]) / span
+        missing = len(set(periods) - set(s["periods"])) / len(periods)
         checks.append(("periods_present", "FAIL" if missing > 0.5 else "WARN" if missing > 0 else "PASS",
-                       missing * 100, "percent of months missing between first and last"))
-        last_dims = df.filter(F.col(period) == F.lit(s["last"])).select(*dims).distinct().count()
-        checks.append(("dimensions_present", "WARN" if last_dims < s["dims"] else "PASS",
-                       float(s["dims"] - last_dims), "dimension values absent from the newest period"))
+                       missing * 100, "percent of the requested periods missing"))
+        newest = {tuple(r) for r in df.filter(F.col(period) == F.lit(s["last"])).select(*dims).distinct().collect()}
+        absent = sorted(set(groups) - newest)
+        checks.append(("dimensions_present", "WARN" if absent else "PASS", float(len(absent)),
+                       "requested groups absent from the newest period"))
         null_pct = s["null_keys"] * 100.0 / rows
         checks.append(("null_keys", "FAIL" if null_pct > 5 else "WARN" if null_pct > 0 else "PASS",
                        null_pct, "percent of rows with a NULL key"))
@@ -82,7 +79,7 @@ def validate_result(df: DataFrame, period: str, dims: Sequence[str], measure: st
         age = (as_of - (nxt - dt.timedelta(days=1))).days
         checks.append(("freshness", "FAIL" if age > 30 else "WARN" if age >= 7 else "PASS", float(age),
                        "days from the end of the newest period"))
-        expected = expected_rows or s["dims"] * span
+        expected = len(groups) * len(periods)
         rc = rows / expected if expected else 0.0
         checks.append(("row_count", "WARN" if rc > 3 or rc < 0.5 else "PASS", float(rows),
                        f"rows against {expected} expected"))

@@ -75,9 +75,14 @@ def favorite_day_part(spark: SparkSession, root: str, as_of: dt.date = RUN,
 def channel_segment_history(spark: SparkSession, root: str, last: dt.date = D(2026, 6, 1),
                             months: int = 13) -> DataFrame:
     """Active, omnichannel, digital-only and store-only flags over the trailing year, at each of the last months."""
+    lines = sales_lines(read_table(spark, root, "retail_lines"), ["id", "channel"]).filter(F.col("id").isNotNull())
+    return segment_history(lines, last, months)
+
+
+def segment_history(lines: DataFrame, last: dt.date, months: int = 13) -> DataFrame:
+    """One row per customer with a 0/1 column per flag and month, from sale lines with a month, channel and amount."""
     snapshots = [add_months(last, i - months + 1) for i in range(months)]
-    lines = sales_lines(read_table(spark, root, "retail_lines"), ["id", "channel"]).filter(
-        F.col("id").isNotNull() & F.col("month").between(_day(add_months(snapshots[0], -11)), _day(last)))
+    lines = lines.filter(F.col("month").between(_day(add_months(snapshots[0], -11)), _day(last)))
     channel = upper_trim("channel")
     monthly = lines.groupBy("id", "month").agg(
         F.sum("amount").alias("amount"), F.max(channel == "ONLINE").alias("digital"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,14 +51,12 @@ def pseudonymized_profiles(spark: SparkSession, root: str) -> DataFrame:
                         [F.year("birth_date").cast("int").alias("birth_year"), "gender", "district", "updated_at"])
 
 
-def encrypted_contacts(spark: SparkSession, root: str, keys: dict[str, bytes] | None = None) -> DataFrame:
+def encrypted_contacts(spark: SparkSession, root: str, keys: dict[str, bytes]) -> DataFrame:
     """Contact values encrypted with one AES-256-GCM key per contact type, bound to the person id.
 
-    Without ``keys`` a fresh key per type is drawn for the run (a key service would
-    supply them in production). The output carries the ciphertext and whether an
-    authorised decryption gives the value back; the plain value is not returned.
+    ``keys`` come from the caller's key service. The output carries the ciphertext and whether
+    an authorised decryption gives the value back; the plain value is not returned.
     """
-    keys = keys or {"EMAIL": os.urandom(32), "PHONE": os.urandom(32)}
     contacts = read_table(spark, root, "contact_points").filter(F.col("id").isNotNull())
     enc = encrypt_columns(contacts, "contact_value", "contact_type", keys, "id", "contact_cipher")
     back = decrypt_columns(enc, "contact_cipher", "contact_type", keys, "id", "__plain")
@@ -118,10 +115,10 @@ def buyers_without_consent(spark: SparkSession, root: str) -> DataFrame:
 
 def consenting_buyers(spark: SparkSession, root: str) -> DataFrame:
     """2026 sales of customers whose current decision is a grant."""
-    lines = _sales_2026(spark, root, ["transaction_ticket"]).join(grant_holders(spark, root), "id", "left_semi")
-    return lines.groupBy("id").agg(F.count(F.lit(1)).alias("lines"),
-                                   F.count_distinct("transaction_ticket").alias("tickets"),
-                                   F.sum("amount").cast(MONEY).alias("amount"))
+    buyers = _sales_2026(spark, root, ["transaction_ticket"]).groupBy("id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("transaction_ticket").alias("tickets"),
+        F.sum("amount").cast(MONEY).alias("amount"))
+    return buyers.join(grant_holders(spark, root), "id", "left_semi")
 
 
 def marketing_audience(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tessera.operators.features import MONEY, add_months
 from tessera.operators.persons import demographics
 from tessera.operators.retail import sales_lines
 from tessera.plans.consent_jobs import backfilled_events
+from tessera.plans.customer_attributes import segment_history
 from tessera.plans.customer_data import best_contacts, current_identity
 from tessera.operators.consent import current_status
 from tessera.plans.retail_reports import _between
@@ -72,6 +73,7 @@ def customer_mart(spark: SparkSession, root: str, as_of: dt.date = D(2026, 7, 1)
     flags.update({f"o_{m:%Y%m}": (F.col("month") == F.lit(m).cast("date")) & (F.col("channel") == "ONLINE")
                   for m in months})
     history = agg.pivot_flags(hist_lines, "id", flags)
+    segments = segment_history(lines, add_months(as_of, -1))
 
     per_cat = (cur.withColumn("category", F.coalesce("product_category", F.lit("SIN CATEGORIA")))
                .groupBy("id", "category").agg(F.sum("amount").cast(MONEY).alias("amount"),
@@ -86,10 +88,10 @@ def customer_mart(spark: SparkSession, root: str, as_of: dt.date = D(2026, 7, 1)
              .select("id", F.lit(1).alias("has_best_email")))
 
     mart = (base.join(tiers, "id", "left").join(blocks, "id", "left").join(prior, "id", "left")
-            .join(history, "id", "left").join(nested, "id", "left").join(consent, "id", "left")
+            .join(history, "id", "left").join(segments, "id", "left").join(nested, "id", "left").join(consent, "id", "left")
             .join(email, "id", "left"))
     zero_cols = ["tickets_12m", "digital_tickets", "store_tickets", "is_omnichannel", "has_consent", "has_best_email",
-                 *flags.keys()]
+                 *flags.keys(), *[c for c in segments.columns if c != "id"]]
     mart = mart.fillna(0, zero_cols).withColumns({
         "amount_12m": F.coalesce("amount_12m", F.lit(0).cast(MONEY)),
         "amount_change": (F.col("amount_12m") - F.col("amount_prior_12m")).cast(MONEY),

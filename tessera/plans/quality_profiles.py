@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from tessera.functions.scalars import plain_decimal
 from tessera.operators import quality as dq
 from tessera.operators.clean import attach_totals
+from tessera.operators.features import add_months
 from tessera.operators.validation import validate_result
-from tessera.plans.retail_reports import monthly_company_sales
+from tessera.plans.retail_reports import RETAIL_COMPANIES, monthly_company_sales
 from tessera.session import run_folder
+from tessera.sources.sinks import settle
 from tessera.sources.tables import read_table
 
 RUN_DATE = dt.date(2026, 6, 30)
@@ -64,20 +67,30 @@ def source_readiness_gate(spark: SparkSession, root: str, process_date: dt.date
 
 
 def dq_rule_violations(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Lines breaking each active rule, per (rule, line id), written to a per-run quarantine table."""
+    """How often each line id breaks each active rule.
+
+    The failing lines themselves, each with the id of the rule, go to a quarantine table per run.
+    """
     rules = _rules(spark, root)
     lines = read_table(spark, root, "retail_lines")
-    out = dq.rule_violations(lines, rules, "transaction_id", tables=_reference_tables(spark, root, rules))
     target = quarantine_path or run_folder(spark, "quarantine")
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    dq.failing_rows(lines, rules, tables=_reference_tables(spark, root, rules)).write.mode(
+        "overwrite").parquet(target)
+    return spark.read.parquet(target).groupBy("dq_config_id", "transaction_id").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+
+
+# What the monthly sales report is asked for: every month of the history, every retail company.
+SALES_MONTHS = [add_months(dt.date(2024, 7, 1), i) for i in range(24)]
 
 
-def validate_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Checks of the monthly company sales result and an overall verdict."""
-    sales = monthly_company_sales(spark, root)
+def validate_monthly_sales(spark: SparkSession, root: str, months: list[dt.date] = SALES_MONTHS,
+                           companies: Sequence[str] = RETAIL_COMPANIES) -> DataFrame:
+    """Checks of the monthly company sales against what was requested, and an overall verdict."""
+    sales = settle(monthly_company_sales(spark, root), "monthly_sales")
     return validate_result(sales, period="month", dims=["itc_company_id"], measure="amount",
-                           keys=["itc_company_id", "month"], as_of=RUN_DATE)
+                           keys=["itc_company_id", "month"], as_of=RUN_DATE, periods=months,
+                           groups=[(company,) for company in companies])
 
 
 def profile_volume(spark: SparkSession, root: str) -> DataFrame:

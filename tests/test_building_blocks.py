@@ -91,11 +91,12 @@ def test_validation_verdicts(spark):
     rows = [("A", dt.date(2026, m, 1), 100.0, 60.0, 40.0) for m in range(1, 7)]
     rows += [("B", dt.date(2026, m, 1), 100.0, 50.0, 50.0) for m in range(1, 6)]
     df = spark.createDataFrame(rows, "c string, month date, amount double, online_amount double, store_amount double")
-    out = {r["check"]: r["status"] for r in validate_result(df, "month", ["c"], "amount", ["c", "month"],
-                                                             dt.date(2026, 7, 2)).collect()}
+    asked = ("month", ["c"], "amount", ["c", "month"], dt.date(2026, 7, 2),
+             [dt.date(2026, m, 1) for m in range(1, 7)], [("A",), ("B",)])
+    out = {r["check"]: r["status"] for r in validate_result(df, *asked).collect()}
     assert out["not_empty"] == "PASS" and out["dimensions_present"] == "WARN"
     assert out["subtotals"] == "PASS" and out["freshness"] == "PASS" and out["overall"] == "WARN"
-    empty = validate_result(df.limit(0), "month", ["c"], "amount", ["c", "month"], dt.date(2026, 7, 2))
+    empty = validate_result(df.limit(0), *asked)
     assert {r["check"]: r["status"] for r in empty.collect()}["overall"] == "FAIL"
 
 

@@ -155,6 +155,8 @@ def test_encryption_round_trip_and_bound_to_owner(spark):
     enc = encrypt_columns(df, "v", "t", keys, "id", "c")
     back = decrypt_columns(enc, "c", "t", keys, "id", "p")
     assert [r["p"] for r in back.orderBy("id").collect()] == ["a@b.example", "999"]
+    plan = enc._jdf.queryExecution().toString()
+    assert not any(text in plan.lower() for key in keys.values() for text in (key.hex(), str(list(key))[1:-1]))
     moved = enc.withColumn("id", F.lit("someone-else"))
     assert decrypt_columns(moved, "c", "t", keys, "id", "p").filter(F.col("p").isNotNull()).count() == 0
 

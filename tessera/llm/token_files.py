@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import functools
 import itertools
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,35 +32,59 @@ MAGIC = b"TOKRANS1"
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 22
 _CACHED_WORDS = 1_000_000
+# Latin letters, then any ASCII punctuation: byte-level tokenizers cut such a word between the two.
+_LATIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write a byte without a visible Latin-1 character as one from U+0100 on.
+_UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173)]
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_UNSEEN)}
+_SPACE = chr(_BYTE_CHARACTERS[32])
 
 
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, asking it only once for each new word.
 
     The tokenizer never merges across a single space or line break between two words, so a
-    text's ids are those of its space-led words in a row. Texts with other white space or
-    with special tokens go to the tokenizer whole.
+    text's ids are those of its space-led words in a row. New words of Latin letters go to the
+    tokenizer's model at once, as there is nothing left to split. Texts with other white space
+    or with special tokens go to the tokenizer whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {"": b""}
         self.line_break = self._ids(["\n"])[0]
         # The shortcut holds for tokenizers that split a probe text the same way.
-        probe = "Ab cd, ef.\nGh 12 i's\nj"
+        probe = "Ab cd, ef.\nGh 12 i's\nj été?!"
         self.by_word = b"".join(self._by_word([probe])[0]) == self._ids([probe])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Adds new words to the known ones."""
+        split, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            latin = _LATIN_WORD.fullmatch(word)
+            if not latin:
+                others.append(word)
+                continue
+            letters, ending = latin.groups()
+            if ending not in self.endings:
+                self.endings[ending] = self._ids([ending])[0]
+            written = (letters.replace(" ", _SPACE) if letters.isascii()
+                       else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+            self.known[word] = array("I", [t.id for t in split(written)]).tobytes() + self.endings[ending]
+        self.known.update(zip(others, self._ids(others)))
+
     def _by_word(self, texts: list[str]) -> list[list[bytes]]:
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
+            self.endings = {"": b""}
         lines = [[line.replace(" ", "\0 ").split("\0") for line in text.split("\n")] for text in texts]
-        new = list(set().union(*itertools.chain.from_iterable(lines)) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(set().union(*itertools.chain.from_iterable(lines)) - self.known.keys())
         out = []
         for text in lines:
             parts: list[bytes] = []

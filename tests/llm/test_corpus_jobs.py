@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import jobs
+from tessera.llm.token_files import WordEncoder
 from tests.conftest import data_root
 
 
@@ -161,6 +162,17 @@ def test_tokenized_documents(spark, root):
     assert sorted(tuple(r) for r in jobs.tokenized_documents(spark, root).collect()) == want
 
 
+def test_word_encoder():
+    texts = ["Ab été, Straße... it's x'll 'tis don't", "a\nb c\n d", "two  spaces", "½ ²x ×y µm ÀÉ!?' Ωmega Жук 中文 ab1 _c d_",
+             "", " ", "end<|endoftext|> of", "no\u00a0break", "tab\there", "ǅ ǀ ɏx,", "😀, ok"]
+    tokenizer = Tokenizer.from_str(jobs.tokenizer_text())
+    encoder = WordEncoder(jobs.tokenizer_text())
+    assert encoder.by_word
+    for _ in range(2):  # the second time from memory
+        assert [e.tolist() for e in encoder.encode(texts)] == [
+            tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_page_texts(spark, root):
     got = {r.page_id: r for r in jobs.page_texts(spark, root).collect()}
     for page in rows(spark, root, "pages"):

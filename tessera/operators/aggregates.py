@@ -41,8 +41,10 @@ def rollup_report(lines: DataFrame, dims: Sequence[str], amount: str = "amount",
 
     ``grouping_id`` tells a subtotal apart from a real NULL value, which stays NULL.
     ``level`` counts the grouped dimensions (2 = detail for two dims, 0 = grand total).
+    Lines are summed per dimensions and distinct values first, as the levels multiply rows.
     """
     distinct = dict(distinct or {})
+    lines = lines.groupBy(*dict.fromkeys([*dims, *distinct.values()])).agg(F.sum(amount).alias(amount))
     aggs = [F.sum(amount).alias(amount)] + [F.count_distinct(c).alias(n) for n, c in distinct.items()]
     out = lines.rollup(*dims).agg(*aggs, *[F.grouping(d).alias(f"__g_{d}") for d in dims])
     level = sum((1 - F.col(f"__g_{d}") for d in dims), F.lit(0))

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -220,6 +220,31 @@ def current_status(events: DataFrame, purpose: str = "CP_2", decision: str = "ot
                       "events")
 
 
+def grant_periods(batches: DataFrame, as_of: dt.date, purpose: str = "CP_2", grants: str = "otorgado",
+                  withdrawals: Sequence[str] = ("rechazado", "revocado")) -> DataFrame:
+    """The periods in which each person's consent for one purpose was held, per company.
+
+    ``batches`` holds the event rows of all file dates; an event in several files counts
+    once, as in the newest. A period goes from the first grant while none is open to the
+    next withdrawal; one still open has no ``withdrawn_on`` and counts its days to ``as_of``.
+    """
+    columns = ["consent_date", "consent_type", "conset_id", "id", "itc_company_id"]
+    events = dedup_latest(batches.select("customer_id", "conset_transaction_id", FILE_DATE, *columns),
+                          ["customer_id", "conset_transaction_id"], [FILE_DATE])
+    grant = F.col("consent_type") == grants
+    events = events.filter((F.col("conset_id") == purpose) & F.col("id").isNotNull() & F.col("consent_date").isNotNull()
+                           & F.col("consent_type").isin(grants, *withdrawals))
+    order = Window.partitionBy("id", "itc_company_id").orderBy("consent_date", "conset_transaction_id", "consent_type")
+    opens = grant & ~F.lag(grant, 1, False).over(order)
+    numbered = events.withColumn("opens", opens).withColumn(
+        "period", F.count_if("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    periods = numbered.filter("period > 0").groupBy("id", "itc_company_id", "period").agg(
+        F.min(F.when(grant, F.col("consent_date"))).alias("granted_on"),
+        F.min(F.when(~grant, F.col("consent_date"))).alias("withdrawn_on"), F.count_if(grant).alias("grants"))
+    until = F.coalesce("withdrawn_on", F.lit(as_of))
+    return periods.withColumn("days_held", F.greatest(F.datediff(until, "granted_on"), F.lit(0)))
+
+
 def file_inventory(landing: DataFrame) -> DataFrame:
     """Per landed file: its date, rows, unparseable event dates and the valid event-date span."""
     d = strict_date("consent_date")

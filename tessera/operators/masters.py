@@ -104,7 +104,8 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: str, buc
 
     Target rows of a touched bucket are replaced by the batch row with the same key
     or kept; new keys are inserted. The merged buckets are checkpointed before they
-    overwrite the buckets they were read from.
+    overwrite the buckets they were read from. ``buckets`` sets how much of the table a
+    batch rewrites, not how many tasks write: a large bucket is split over several.
     """
     b = batch.withColumn("__bucket", key_bucket(key, buckets))
     if path_exists(spark, path):
@@ -117,4 +118,4 @@ def upsert_table(spark: SparkSession, batch: DataFrame, path: str, key: str, buc
         merged = b
     workspace(spark)
     merged = merged.checkpoint(eager=True)
-    return replace_partitions(merged, path, ["__bucket"])
+    return replace_partitions(merged, path, ["__bucket"], big_partitions=True)

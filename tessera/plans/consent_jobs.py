@@ -122,6 +122,14 @@ def current_consent_status(spark: SparkSession, root: str) -> DataFrame:
     return cons.current_status(_full_events(spark, root))
 
 
+def consent_grant_history(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Periods in which each person's CP_2 consent was held, to audit how long it was.
+
+    Read from the files of all dates, so events that later files push out of the event table count.
+    """
+    return cons.grant_periods(cons.consent_batches(_landing(spark, root), _identity(spark, root)), as_of)
+
+
 def consent_integrity_gate(spark: SparkSession, root: str, day: dt.date = D(2026, 3, 15)) -> DataFrame:
     """The five gate checks of one day's consent sources."""
     landing = landing_rows_of_day(_landing(spark, root), day)

@@ -59,6 +59,25 @@ SELECT id, itc_company_id, consent_type AS last_decision, consent_date AS last_c
 FROM r WHERE rn = 1
 """
 
+# Periods of held consent: every withdrawal closes the grants since the withdrawal before it.
+CONSENT_GRANT_HISTORY = CONSENT_BATCHES + r"""
+, e AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY customer_id, conset_transaction_id ORDER BY fd DESC) = 1),
+o AS (SELECT id, itc_company_id, consent_date, consent_type = 'otorgado' AS is_grant, row_number() OVER (
+        PARTITION BY id, itc_company_id ORDER BY consent_date, conset_transaction_id, consent_type) AS n
+      FROM e WHERE conset_id = 'CP_2' AND id IS NOT NULL AND consent_date IS NOT NULL
+        AND consent_type IN ('otorgado', 'rechazado', 'revocado')),
+g AS (SELECT g.id, g.itc_company_id, g.consent_date,
+        (SELECT min(w.n) FROM o w WHERE w.id = g.id AND w.itc_company_id = g.itc_company_id
+           AND NOT w.is_grant AND w.n > g.n) AS ends
+      FROM o g WHERE is_grant),
+p AS (SELECT id, itc_company_id, ends, min(consent_date) AS granted_on, count(*) AS grants FROM g GROUP BY ALL)
+SELECT p.id, p.itc_company_id,
+  CAST(row_number() OVER (PARTITION BY p.id, p.itc_company_id ORDER BY p.ends NULLS LAST) AS INTEGER) AS period,
+  p.granted_on, o.consent_date AS withdrawn_on, p.grants,
+  CAST(greatest(0, date_diff('day', p.granted_on, coalesce(o.consent_date, DATE '2026-06-30'))) AS INTEGER) AS days_held
+FROM p LEFT JOIN o ON o.id = p.id AND o.itc_company_id = p.itc_company_id AND o.n = p.ends
+"""
+
 # Quality of the event table under the active consent-event rules as the rules table
 # holds them today (run-specific columns left out).
 CONSENT_EVENT_QUALITY = r"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,23 +105,21 @@ def profile_volume(spark: SparkSession, root: str) -> DataFrame:
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """NULL count and share and distinct count of every column of the raw lines.
 
-    The table is turned into (column, value-as-text) pairs once; the first grouping
-    dedups values on the map side, so low-cardinality columns shrink before the
-    shuffle, and one pass serves every column. An empty table gives a row of zeros per column.
+    Every column is grouped on its own, so a scan reads one column and its values keep their
+    type. An empty table gives a row of zeros per column.
     """
     lines = read_table(spark, root, "retail_lines")
-    cols = lines.columns
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
-                                for c in cols])).alias("p")
-    long = lines.select(pairs).select("p.*")
-    per_value = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_col = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count("v").alias("distinct_count"))
-    named = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    per_col = named.join(per_col, "column_name", "left").fillna(0, ["rows", "null_count", "distinct_count"])
-    return per_col.select(
-        "column_name", F.col("rows").cast("bigint").alias("rows"), F.col("null_count").cast("bigint").alias("null_count"),
+
+    def profile(name: str) -> DataFrame:
+        value = F.col(f"`{name}`")
+        per_value = lines.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return per_value.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                             F.count("value").alias("distinct_count")).withColumn("column_name", F.lit(name))
+
+    per_column = functools.reduce(DataFrame.unionAll, map(profile, lines.columns))
+    return per_column.select(
+        "column_name", "rows", "null_count",
         F.when(F.col("rows") == 0, F.lit(0.0)).otherwise(F.round(F.col("null_count") * 100.0 / F.col("rows"), 2))
         .alias("null_pct"), "distinct_count")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import consent as cons
 from tessera.plans import consent_jobs as cj
-from tessera.plans.consent_jobs_sql import CONSENT_EVENTS, CURRENT_CONSENT_STATUS
+from tessera.plans.consent_jobs_sql import CONSENT_EVENTS, CONSENT_GRANT_HISTORY, CURRENT_CONSENT_STATUS
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -173,3 +173,22 @@ def test_daily_load_matches_sql(spark):
     root = os.path.join(data_root(), "sf0.01")
     day = cj.daily_consent_load(spark, root)
     assert_same_rows(day, duck(root), DAILY_CONSENT_LOAD, _stable(day))
+
+
+def test_grant_history_matches_sql(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        assert_same_rows(cj.consent_grant_history(spark, root), duck(root), CONSENT_GRANT_HISTORY)
+
+
+def test_grant_periods_of_one_person(spark):
+    """Made-up events: two grants and a withdrawal, a second withdrawal, then an open grant."""
+    day = dt.date
+    events = [("t1", "rechazado", day(2026, 1, 1), day(2026, 1, 2)), ("t2", "otorgado", day(2026, 1, 5), day(2026, 1, 6)),
+              ("t3", "otorgado", day(2026, 1, 7), day(2026, 1, 8)), ("t4", "otorgado", day(2026, 1, 15), day(2026, 1, 16)),
+              ("t4", "revocado", day(2026, 1, 15), day(2026, 1, 17)), ("t5", "rechazado", day(2026, 1, 20), day(2026, 1, 21)),
+              ("t6", "other", day(2026, 1, 21), day(2026, 1, 22)), ("t7", "otorgado", day(2026, 6, 20), day(2026, 6, 21))]
+    batches = spark.createDataFrame([("c", "p", "015", "CP_2", *e) for e in events], (
+        "customer_id string, id string, itc_company_id string, conset_id string, conset_transaction_id string, "
+        f"consent_type string, consent_date date, {cons.FILE_DATE} date"))
+    got = cons.grant_periods(batches, day(2026, 6, 30)).orderBy("period").collect()
+    assert [tuple(r)[2:] for r in got] == [(1, day(2026, 1, 5), day(2026, 1, 15), 2, 10), (2, day(2026, 6, 20), None, 1, 10)]

@@ -19,6 +19,9 @@ from tessera.llm.toxicity import score_texts
 from tessera.sources.sinks import settle
 from tessera.sources.tables import read_table
 
+# Documents that share so much of their five-word runs are copies of each other.
+SIMILAR_PERCENT = 80
+
 
 def _with_rows(docs: DataFrame) -> DataFrame:
     """Each document's text beside its whole row, so that an operator can hand the row on."""
@@ -33,9 +36,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    extra = settle(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "duplicates")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, and one row of each document that is repeated."""
+    groups = near_duplicates(docs, percent=SIMILAR_PERCENT)
+    extra = settle(groups.filter("not kept").select("doc_id").distinct(), "duplicates")
+    left = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    # Rows without an id are different documents.
+    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(left.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

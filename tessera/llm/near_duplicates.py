@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A text is the set of its word shingles. Each set gets ``BANDS * ROWS`` minima, one per
+A text is the set of its word shingles. Each set gets ``LANES`` minima, one per
 hash function; a band of minima is a bucket key, and of all minima only the low bits are
 kept, packed in bit planes. Sets that share a bucket are candidates, and the number of
 equal lanes of their packed signatures, corrected for chance, estimates their similarity.
@@ -26,9 +26,9 @@ from tessera.operators.graph import connected_components
 from tessera.llm.words import mix, shingles, spaced_words
 from tessera.sources.sinks import settle
 
-# With similarity s, all bands miss with probability (1 - s**ROWS)**BANDS: 4e-7 at 0.85.
-BANDS, ROWS = 31, 6
 LANES = 192
+# So many of the minima are dealt out to bands.
+_BANDED = 190
 BITS = 4
 _BATCH_SHINGLES = 1 << 20
 # A shingle in at most so many sets may be expanded into the pairs that share it.
@@ -39,16 +39,26 @@ _MULTIPLIERS = _RANDOM.integers(0, 1 << 63, LANES, dtype=np.uint64) * np.uint64(
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def band_rows(percent: int) -> int:
+    """Minima per band: at most six, and so few that a pair at the threshold is found.
+
+    With similarity s, all bands miss with probability ``(1 - s**rows)**bands``: 4e-7 for
+    six rows at 0.85, 3e-7 for five at 0.8.
+    """
+    return next((rows for rows in range(6, 1, -1) if (1 - (percent / 100) ** rows) ** (_BANDED // rows) < 1e-6), 1)
+
+
+def signatures(sets: list[np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket keys (one column per band) and packed low bits (one row of words) of non-empty sets."""
+    bands = _BANDED // rows
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     values = np.concatenate(sets)
     minima = np.stack([np.minimum.reduceat(values * m, starts) for m in _MULTIPLIERS], axis=1)
-    keys = np.empty((len(sets), BANDS), np.uint64)
-    for band in range(BANDS):
+    keys = np.empty((len(sets), bands), np.uint64)
+    for band in range(bands):
         key = np.full(len(sets), band, np.uint64)
-        for row in range(ROWS):
-            key = mix(key * _FACTOR + minima[:, band * ROWS + row])
+        for row in range(rows):
+            key = mix(key * _FACTOR + minima[:, band * rows + row])
         keys[:, band] = key
     planes = [np.packbits((minima >> np.uint64(bit)) & np.uint64(1) != 0, axis=1) for bit in range(BITS)]
     return keys, np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.uint64)
@@ -59,7 +69,7 @@ def _long_lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), flat)
 
 
-def _sign_batches(size: int):
+def _sign_batches(size: int, rows: int):
     """Turns (id, text) into (id, n_shingles, set_key, buckets, signature)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "n_shingles", "set_key", "buckets", "signature"]
@@ -77,7 +87,7 @@ def _sign_batches(size: int):
                 take = pa.array(where, mask=where < 0)
                 columns = [pa.nulls(len(sets), pa.list_(pa.int64()))] * 2
                 if full:
-                    columns = [_long_lists(x).take(take) for x in signatures([sets[i] for i in full])]
+                    columns = [_long_lists(x).take(take) for x in signatures([sets[i] for i in full], rows)]
                 keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
@@ -177,8 +187,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     result.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = settle(texts.mapInArrow(_sign_batches(shingle_words), "id long, n_shingles long, set_key binary, "
-                                     "buckets array<long>, signature array<long>"), "near_signed")
+    signed = settle(texts.mapInArrow(_sign_batches(shingle_words, band_rows(percent)), "id long, n_shingles long, "
+                                     "set_key binary, buckets array<long>, signature array<long>"), "near_signed")
     # Equal sets need no comparison: one of them stands for all.
     distinct = settle(signed.filter("set_key is not null and id is not null").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets"),

@@ -15,11 +15,20 @@ def test_stages_keep_clean_documents_and_columns(spark, small_root):
         assert left.columns == columns
         assert left.select("doc_id").distinct().join(before, "doc_id", "left_anti").count() == 0
         if name == "near_duplicates":
-            assert jobs.near_duplicates.near_duplicates(left).filter("not kept").count() == 0
+            assert jobs.near_duplicates.near_duplicates(left, percent=80).filter("not kept").count() == 0
     tokens = corpus_pipeline.write_tokens(spark, left, small_root)
     assert sorted(r.doc_id for r in tokens.collect()) == sorted(r.doc_id for r in left.collect())
     assert left.count() > 100
 
 
+def test_near_copies_and_repeated_rows_are_dropped(spark, small_root):
+    words = [f"w{i}" for i in range(104)]
+    near = ["other" if w in ("w50", "w93") else w for w in words]  # 90 of 110 runs of five words in common
+    texts = [(1, words), (2, near), (3, words[::-1]), (3, words[::-1]), (None, ["x"]), (None, ["x"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, small_root)
+    assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 0, 1, 3]
+
+
 def test_run_returns_the_last_stage(spark, small_root):
     assert corpus_pipeline.run(spark, small_root).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]

@@ -96,7 +96,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        plain = [self.by_word and len(t.split()) == t.count(" ") + t.count("\n") + 1 and "\0" not in t
+        # Plain texts have single spaces or line breaks between words and no other white space.
+        plain = [self.by_word and " ".join(t.split()) == t.replace("\n", " ") and "\0" not in t
                  and not any(s in t for s in self.special) for t in texts]
         words = iter(self._by_word([t for t, p in zip(texts, plain) if p]))
         whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))

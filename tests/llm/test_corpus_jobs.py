@@ -164,7 +164,8 @@ def test_tokenized_documents(spark, root):
 
 def test_word_encoder():
     texts = ["Ab été, Straße... it's x'll 'tis don't", "a\nb c\n d", "two  spaces", "½ ²x ×y µm ÀÉ!?' Ωmega Жук 中文 ab1 _c d_",
-             "", " ", "end<|endoftext|> of", "no\u00a0break", "tab\there", "ǅ ǀ ɏx,", "😀, ok"]
+             "", " ", "end<|endoftext|> of", "no\u00a0break", "tab\there", "ǅ ǀ ɏx,", "😀, ok",
+             "a\n\n\nb\tc\td", "a  b\u00a0c"]
     tokenizer = Tokenizer.from_str(jobs.tokenizer_text())
     encoder = WordEncoder(jobs.tokenizer_text())
     assert encoder.by_word

@@ -68,23 +68,23 @@ class ImpactIndex:
         return np.array([max(-2 ** 63, min(2 ** 63 - 1, s)) for s in exact], np.int64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per query its id and the ids and scores of its ``k`` best vectors, equal scores by id."""
+        """Per query its id and the ids and scores of its ``k`` best other vectors, equal scores by id."""
         n = len(self.ids)
         scores = np.zeros((len(queries), n))
         lengths = np.sqrt((queries ** 2).sum(axis=1))
-        wanted = min(n, k + 1)  # one more, as the query itself may be among them
+        wanted = min(n, k)
+        own = self.ids == query_ids[:, None]
         for level in reversed(range(LEVELS)):
             segment = np.where(self.level == level, self.vectors, 0.0)
             scores += queries @ segment.T
             # The bound also covers rounding in the sums.
             reach = np.outer(lengths, self.left[level] * (1 + 1e-9)) + 1e-9 * np.abs(scores) + 1
-            floor = np.partition(scores - reach, n - wanted, axis=1)[:, n - wanted]
-            possible = scores + reach >= floor[:, None]
+            floor = np.partition(np.where(own, -np.inf, scores - reach), n - wanted, axis=1)[:, n - wanted]
+            possible = (scores + reach >= floor[:, None]) & ~own
             if level == 0 or possible.sum() <= len(queries) * max(8 * k, n // 50):
                 break
         for row, query in enumerate(queries):
             rows = np.flatnonzero(possible[row])
-            rows = rows[self.ids[rows] != query_ids[row]]
             exact = self._scores(rows, query)
             best = np.argsort(-exact.astype(np.float64) if not len(exact) or np.abs(exact).max() < _EXACT
                               else np.array([-int(x) for x in exact], object), kind="stable")[:k]
@@ -98,16 +98,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     Components are scaled and rounded down to whole numbers first, so scores are exact.
     A query never finds rows with its own key; equal scores go to the smaller key. Vectors
     that are missing, or hold a missing or non-finite component, take no part, nor do rows
-    without a key; shorter vectors count as if filled with zeros. Queries are searched in
-    blocks of bounded size, each against all vectors.
+    without a key; shorter vectors count as if filled with zeros. Rows that repeat a key
+    count once. Queries are searched in blocks of bounded size, each against all vectors.
     """
     spark = vectors.sparkSession
 
     def prepared(rows: DataFrame) -> DataFrame:
         return rows.filter(usable(vector) & F.col(key).isNotNull()).select(
-            F.col(key).cast("long").alias("id"), whole_components(vector, scale).alias("x"))
+            F.col(key).cast("long").alias("id"), whole_components(vector, scale).alias("x")).groupBy("id").agg(
+            F.min("x").alias("x"))
 
     asked = settle(prepared(queries), "search_queries")
+    stored = settle(prepared(vectors), "search_vectors")
     blocks = asked.count() // _QUERY_BLOCK + 1
     folder = run_folder(spark, "search_results")
     schema = "query_id long, id long, score long"
@@ -131,7 +133,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
                              pa.array(np.concatenate([f[1] for f in found]), pa.int64()),
                              pa.array(np.concatenate([f[2] for f in found]), pa.int64())], ["query_id", "id", "score"])
 
-        prepared(vectors).mapInArrow(search, schema).write.mode("append").parquet(folder)
+        stored.mapInArrow(search, schema).write.mode("append").parquet(folder)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (spark.read.schema(schema).parquet(folder).withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score"))

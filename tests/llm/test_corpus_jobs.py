@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import jobs
+from tessera.llm.impact_index import top_k
 from tessera.llm.token_files import WordEncoder
 from tests.conftest import data_root
 
@@ -133,6 +134,13 @@ def test_nearest_vectors(spark, root):
     assert sorted(tuple(r) for r in jobs.nearest_vectors(spark, root).collect()) == sorted(want)
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [1.0, i / 64]) for i in range(1, 31)]
+    vectors = spark.createDataFrame(rows + rows[:1] * 20 + rows[-3:] * 2, "vec_id long, embedding array<double>")
+    found = top_k(vectors, vectors.filter("vec_id = 1")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(n, 31 - n) for n in range(1, 11)]
+
+
 def test_judged_urls(spark, root):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
              "net/fr/": "block"}

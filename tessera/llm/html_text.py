@@ -30,9 +30,12 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 MAIN = {"article", "main"}
 # Never part of an article; a header may be one when it stands inside.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "canvas", "object", "dialog", "menu"}
-ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|comments?|replies|sidebar|menu|nav\w*"
-    r"|breadcrumbs?|newsletter|popup|share|social|related|notice|footer|complementary)(?:$|[\s_-])", re.I)
+_ASIDE_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|comments?|replies|sidebar|menu|nav\w*"
+               r"|breadcrumbs?|newsletter|popup|share|social|related|notice|footer|complementary)")
+# A whole name made of such words only: cookie-banner, but not no-sidebar or comments-open.
+ASIDE_NAME = re.compile(rf"(?<!\S){_ASIDE_WORD}(?:[_-]+{_ASIDE_WORD})*(?!\S)", re.I)
+# Their names tell how the page looks, not what they hold.
+NEVER_ASIDE = {"html", "body", "main"}
 # Elements whose start ends an open one of the same kind, if nothing from the second set lies between.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"},
                 "dd": {"dt", "dd"}, "option": {"option"}}
@@ -107,7 +110,8 @@ def read_page(source: str, is_template: Callable[[int], bool]) -> str:
                     break
             inside = stack[-1].inside or stack[-1].tag in MAIN
             names = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(rest))
-            aside = tag in ASIDE or bool(names and ASIDE_NAME.search(names)) or (tag == "header" and not inside)
+            named = bool(names and tag not in NEVER_ASIDE and ASIDE_NAME.search(names))
+            aside = tag in ASIDE or named or (tag == "header" and not inside)
             stack.append(_Element(tag, aside, inside))
     add(source[at:])
     while len(stack) > 1:

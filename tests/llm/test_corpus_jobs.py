@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import jobs
+from tessera.llm.html_text import read_page
 from tessera.llm.impact_index import top_k
 from tessera.llm.token_files import WordEncoder
 from tests.conftest import data_root
@@ -191,6 +192,14 @@ def test_page_texts(spark, root):
         assert got[page.page_id].n_chars == len(got[page.page_id].text)
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="page no-sidebar"><div>Text</div></body>', '<article class="post comments-open"><p>Text</p></article>',
+    '<main class="with-sidebar">Text</main>', '<div class="has-menu">Text</div>',
+    '<body class="social"><div class="cookie-banner">Accept</div><div class="box ad">Buy</div>Text</body>'])
+def test_names_of_side_content(page):
+    assert read_page(page, lambda digest: False) == "Text"
+
+
 def test_secret_report(spark, root):
     patterns = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                 "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (archives, decontamination, html_text, impact_index, mixing, near_duplicates, secrets,
-                         token_files, toxicity, url_filter)
+                         source_audit, text_quality, token_files, toxicity, url_filter)
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -20,6 +20,7 @@ from tessera.sources.tables import read_table
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -113,3 +114,17 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secrets.span_text(known).cast("binary"), 256).alias("base_sha256"),
                         secrets.span_text(F.col("secrets")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the terms that mark each source."""
+    return source_audit.audit_sources(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels, chosen by a checksum, is held out for testing."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    scores = text_quality.score_quality(docs, text_quality.fit_quality(docs, labels.filter(fold != 2)))
+    return scores.select("doc_id", (fold == 2).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -74,6 +74,16 @@ def grams_left(grams: list[tuple[str, int]], letters: int, longest: int) -> int:
     return min(len({g for g, end in grams if end <= i or end > i + longest}) for i in range(1, letters + 2))
 
 
+def letter_bits(word: str) -> int:
+    """A bit for each letter and how often it has occurred so far; one edit changes at most two bits."""
+    seen: Counter[str] = Counter()
+    bits = 0
+    for letter in word:
+        bits |= 1 << (ord(letter) + 29 * seen[letter]) % 63
+        seen[letter] += 1
+    return bits
+
+
 def common_grams(words: DataFrame, min_list: int = 20, max_grams: int = 50_000) -> dict[str, int]:
     """The gram dictionary: pieces that more than ``min_list`` places in words share, with their number.
 
@@ -107,25 +117,27 @@ def near_words(words: DataFrame) -> DataFrame:
         # A pair meets under the length of its shorter word, so every word is listed under two lengths.
         known = common.value
         for batch in batches:
-            rows: list[tuple[int, str, str, list[str], int]] = []
+            rows: list[tuple[int, str, str, int, list[str], int]] = []
             for word in batch.column(0).to_pylist():
+                bits = letter_bits(word)
                 for letters in {len(word), max(2, len(word) - 1)}:
                     longest = longest_gram(letters)
                     parts = decompose(word, known, longest)
                     left = grams_left(parts, len(word), longest)
                     grams = sorted({g for g, _ in parts}, key=lambda g: (known.get(g, 0), g))
-                    rows += [(letters, g, word, grams, left) for g in grams[:len(grams) - left + 1]]
-            columns = zip(*rows) if rows else [()] * 5
+                    rows += [(letters, g, word, bits, grams, left) for g in grams[:len(grams) - left + 1]]
+            columns = zip(*rows) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["letters", "gram", "word", "grams", "left"]
-    types = [pa.int32(), pa.string(), pa.string(), pa.list_(pa.string()), pa.int32()]
+    names = ["letters", "gram", "word", "bits", "grams", "left"]
+    types = [pa.int32(), pa.string(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.int32()]
     # Two words that share enough grams share one of their rarest; only those lists are joined.
     lists = settle(words.select("word").filter(F.char_length("word") > 1).mapInArrow(
-        index, "letters int, gram string, word string, grams array<string>, left int"), "gram_lists")
+        index, "letters int, gram string, word string, bits long, grams array<string>, left int"), "gram_lists")
     size = F.char_length("a.word")
     pairs = lists.alias("a").join(lists.alias("b"), ["letters", "gram"]).filter(
         (size == F.col("letters")) & ((F.char_length("b.word") > size) | (F.col("a.word") < F.col("b.word")))
+        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2)
         & (F.size(F.array_intersect("a.grams", "b.grams")) >= F.greatest("a.left", "b.left"))
         & (F.levenshtein("a.word", "b.word", 1) == 1))
     pairs = settle(pairs.select(F.col("a.word").alias("word"), F.col("b.word").alias("near")).distinct(), "near_words")

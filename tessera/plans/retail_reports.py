@@ -47,9 +47,9 @@ def _month_end(month: dt.date) -> dt.date:
     return add_months(month, 1) - dt.timedelta(days=1)
 
 
-def monthly_company_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly sales per company with tickets, customers, ratio-of-sums averages and channel split."""
-    lines = with_channel(_sales(spark, root, ["id", "itc_company_id", "transaction_ticket", "channel"]))
+def company_months(lines: DataFrame) -> DataFrame:
+    """Raw item lines to sales per company and month: amount, tickets, customers, averages and channel split."""
+    lines = with_channel(sales_lines(lines, ["id", "itc_company_id", "transaction_ticket", "channel"]))
     out = agg.sales_summary(lines, ["itc_company_id", "month"],
                             online=F.col("channel") == "ONLINE", store=F.col("channel") == "PRESENCIAL")
     return out.select(
@@ -60,6 +60,11 @@ def monthly_company_sales(spark: SparkSession, root: str) -> DataFrame:
         share_pct("online_amount", "amount").alias("online_pct"))
 
 
+def monthly_company_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per company with tickets, customers, ratio-of-sums averages and channel split."""
+    return company_months(read_table(spark, root, "retail_lines"))
+
+
 def share_pct(part: str, whole: str):
     """``100 * part / whole`` rounded to 2 places (a missing part counts 0); NULL when ``whole`` is 0."""
     w = F.col(whole).cast("double")

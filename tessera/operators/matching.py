@@ -1,8 +1,10 @@
-"""Text matching against small catalogs: synonyms, substring search and fuzzy labels.
+"""Text matching against catalogs: synonyms, substring search and fuzzy labels.
 
-Catalogs here are short lists passed as parameters, so they are broadcast; the
-large side is first reduced to its distinct keys, and the matches are joined back
-to rows by key, which keeps every comparison per distinct text, not per row.
+Short lists are passed as parameters and broadcast (``canonicalize``, ``contains_join``,
+``match_labels``). Catalogs of any size come as tables and are found through an index, in
+equality joins (``nearest_names``, ``names_within``). The texts are first reduced to their
+distinct keys, and the matches are joined back to rows by key, which keeps every
+comparison per distinct text, not per row.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.sinks import settle
+
 
 def catalog_frame(spark: SparkSession, names: Sequence[str], col: str = "name") -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], f"{col} string")
@@ -67,3 +71,64 @@ def match_labels(keys: DataFrame, key: str, catalog: Sequence[str], max_distance
         F.when(ok, F.lit("approximate")).otherwise(F.lit("none")).alias("method"),
         F.when(ok, F.col("b.__d")).cast("int").alias("distance"))
     return matched.withColumn("distance", F.col("distance").cast("int")).unionByName(approx)
+
+
+def _shortened(names: DataFrame, col: str, letters: int) -> DataFrame:
+    """Each name with every choice of up to ``letters`` characters deleted, as hashes: ``col``, form."""
+    rows = names.select(col, F.col(col).alias("rest"), F.lit(1).alias("next"))
+    for _ in range(letters):
+        # Deletions go from left to right, and 0 ends them, so that each choice comes up once.
+        size = F.char_length("rest")
+        spots = F.when(F.col("next") <= size, F.sequence("next", size)).otherwise(F.array().cast("array<int>"))
+        rows = rows.withColumn("spot", F.explode(F.array_append(spots, F.lit(0)))).select(
+            col, F.expr("if(spot = 0, rest, concat(left(rest, spot - 1), substr(rest, spot + 1)))").alias("rest"),
+            F.expr("if(spot = 0, char_length(rest) + 1, spot)").alias("next"))
+    return rows.select(col, F.xxhash64("rest").alias("form")).distinct()
+
+
+def nearest_names(texts: DataFrame, text: str, names: DataFrame, name: str, max_distance: int = 2) -> DataFrame:
+    """The catalog names nearest to each text, ties included: ``text``, ``name``, distance.
+
+    Two texts within an edit distance of d become equal when up to d characters are deleted
+    from each, so they meet in an equality join; the distance is then computed for those few
+    pairs alone. Texts without a name within ``max_distance`` are left out. The index grows
+    with the square of a name's length, so it suits labels rather than long texts.
+    """
+    names = names.select(name).filter(F.col(name).isNotNull()).distinct()
+    longest = names.agg(F.max(F.char_length(name))).first()[0] or 0
+    texts = texts.select(text).filter(F.char_length(text) <= longest + max_distance).distinct()
+    pairs = _shortened(texts, text, max_distance).join(_shortened(names, name, max_distance), "form").select(
+        text, name).distinct().withColumn("distance", F.levenshtein(text, name, max_distance)).filter("distance >= 0")
+    pairs = settle(pairs, "near_names")
+    best = pairs.groupBy(text).agg(F.min("distance").alias("distance"))
+    return pairs.join(best, [text, "distance"]).select(text, name, "distance")
+
+
+def _pieces(texts: DataFrame, col: str, sizes: Sequence[int]) -> DataFrame:
+    """Every run of characters of the given sizes in each text: ``col``, piece."""
+    size = F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size")
+    rows = texts.select(col, size).filter(F.char_length(col) >= F.col("size"))
+    starts = F.explode(F.sequence(F.lit(1), F.char_length(col) - F.col("size") + 1))
+    return rows.select(col, "size", starts.alias("start")).select(
+        col, F.expr(f"substr(`{col}`, start, size)").alias("piece")).distinct()
+
+
+def names_within(texts: DataFrame, text: str, names: DataFrame, name: str, piece: int = 6) -> DataFrame:
+    """All pairs of a text and a catalog name that it contains, also inside a word: ``text``, ``name``.
+
+    A name is looked up by its piece of ``piece`` characters (all of a shorter name) that
+    occurs in the fewest texts; only texts with that piece are searched for the name.
+    """
+    texts = settle(texts.select(text).filter(F.col(text).isNotNull()).distinct(), "searched_texts")
+    names = names.select(name).filter(F.col(name) != "").distinct()
+    sizes = [r[0] for r in names.select(F.least(F.char_length(name), F.lit(piece))).distinct().collect()]
+    whole = F.char_length(name) < piece
+    own = settle(_pieces(names, name, sizes).filter(F.char_length("piece") == F.when(
+        whole, F.char_length(name)).otherwise(piece)), "name_pieces")
+    found = _pieces(texts, text, sizes).join(own.select("piece").distinct(), "piece", "left_semi")
+    found = settle(found, "text_pieces")
+    # A piece that no text has rules its name out.
+    texts_with = own.join(found.groupBy("piece").agg(F.count("*").alias("texts")), "piece", "left").fillna(0, ["texts"])
+    rarest = texts_with.groupBy(name).agg(F.min(F.struct("texts", "piece")).alias("best")).filter("best.texts > 0")
+    return found.join(rarest.select(name, F.col("best.piece").alias("piece")), "piece").filter(
+        F.col(text).contains(F.col(name))).select(text, name)

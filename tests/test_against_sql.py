@@ -17,11 +17,15 @@ from tessera.plans import quality_profiles as qp
 from tessera.plans import quality_profiles_sql as qps
 from tessera.plans import cards_products_sql as cps
 from tessera.plans import consent_jobs as cj
+from tessera.plans import catalogue_jobs as ct
+from tessera.plans import catalogue_jobs_sql as cts
 from tessera.operators.aggregates import unnest_detail
 
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
+    (ct.coupon_labelling, cts.COUPON_LABELLING),
+    (ct.payroll_prospects, cts.PAYROLL_PROSPECTS),
     (rr.monthly_company_sales, rrs.MONTHLY_COMPANY_SALES),
     (rr.net_tickets, rrs.NET_TICKETS),
     (rr.sales_period_compare, rrs.SALES_PERIOD_COMPARE),

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tessera.llm.fm_index import FMIndex
 from tessera.llm.stages import new_file, stored_file
-from tessera.llm.words import plain_words
+from tessera.llm.words import keys_and_texts, plain_words, text_column
 from tessera.session import run_folder
 from tessera.sources.sinks import settle
 
@@ -109,13 +109,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     """Benchmark passages per document: key, n_words, spans to remove, items.
 
     ``spans`` are merged runs of word numbers (``start``, exclusive ``end``) that lie in an
-    occurrence; ``key`` may be a struct of whole rows, which come back as they are; ``items`` are the sorted ids, as text, of the items that occur. Words are
-    runs of letters, digits and non-ASCII characters without regard to the case of A-Z. A
+    occurrence, and ``items`` the sorted ids, as text, of the items that occur. ``key`` may be a struct
+    of whole rows, which come back as they are, and ``text`` a field of it. Words are runs of letters, digits and non-ASCII characters without regard to the case of A-Z. A
     missing or empty text has no words, and a missing or empty item is found nowhere; an
     item without an id marks words but is not listed. Repeated rows give equal results; an
     empty benchmark leaves all documents clean.
     """
-    items = settle(benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
+    items = settle(benchmark.select(F.col(item).cast("string").alias("item"), F.col(text.split(".")[-1]).alias("text"))
                    .filter("text is not null"), "benchmark_items")
     files = _stored_phrases(items, window)
 
@@ -148,7 +148,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
 
         for batch in batches:
             first, held, size = 0, [], 0
-            for row, value in enumerate(batch.column(1)):
+            for row, value in enumerate(text_column(batch, key, text)):
                 held.append(plain_words(value.as_py()))
                 size += len(held[-1])
                 if size >= _SHARD_WORDS or row == len(batch) - 1:
@@ -158,4 +158,4 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     spans = StructType([StructField("start", LongType()), StructField("end", LongType())])
     schema = StructType([docs.select(key).schema[0], StructField("n_words", LongType()),
                          StructField("spans", ArrayType(spans)), StructField("items", ArrayType(StringType()))])
-    return docs.select(key, text).mapInArrow(scan, schema)
+    return keys_and_texts(docs, key, text).mapInArrow(scan, schema)

@@ -11,10 +11,11 @@ from __future__ import annotations
 import functools
 import itertools
 import re
+import string
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,15 +32,38 @@ from tessera.sources.sinks import settle
 MAGIC = b"TOKRANS1"
 BLOCK_TOKENS = 1 << 19
 FILE_TOKENS = 1 << 22
-_CACHED_WORDS = 1_000_000
-# Latin letters, then any ASCII punctuation: byte-level tokenizers cut such a word between the two.
-_LATIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+# So many words, about 30 MB, are kept twice over: the newest and those before them.
+_CACHED_WORDS = 150_000
+# White space other than a single space or line break between words, over which tokenizers may merge.
+_OTHER_SPACE = ("\0", "  ", "\n\n", " \n", "\n ", *map(chr, [
+    9, 11, 12, 13, 28, 29, 30, 31, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+# Byte-level tokenizers cut a word of Latin letters from the ASCII punctuation after it.
+_PUNCTUATION = string.punctuation
+_LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Byte-level vocabularies write a byte without a visible Latin-1 character as one from U+0100 on.
 _UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173)]
 _BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_UNSEEN)}
 _SPACE = chr(_BYTE_CHARACTERS[32])
 
 
+class _Words(dict):
+    """Token ids of words, learnt when first asked for. Words not asked for in a while are forgotten."""
+
+    def __init__(self, learn: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.learn, self.before = learn, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        self[word] = ids = self.learn(word) if ids is None else ids
+        return ids
+
+    def trim(self) -> None:
+        if len(self) > _CACHED_WORDS:
+            self.before = dict(self)
+            self.clear()
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, asking it only once for each new word.
 
@@ -51,57 +75,38 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.split = self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.endings: dict[str, bytes] = {"": b""}
-        self.line_break = self._ids(["\n"])[0]
+        self.words, self.endings = _Words(self._learn), _Words(self._ids)
         # The shortcut holds for tokenizers that split a probe text the same way.
         probe = "Ab cd, ef.\nGh 12 i's\nj été?!"
-        self.by_word = b"".join(self._by_word([probe])[0]) == self._ids([probe])[0]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Adds new words to the known ones."""
-        split, others = self.tokenizer.model.tokenize, []
-        for word in words:
-            latin = _LATIN_WORD.fullmatch(word)
-            if not latin:
-                others.append(word)
-                continue
-            letters, ending = latin.groups()
-            if ending not in self.endings:
-                self.endings[ending] = self._ids([ending])[0]
-            written = (letters.replace(" ", _SPACE) if letters.isascii()
-                       else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-            self.known[word] = array("I", [t.id for t in split(written)]).tobytes() + self.endings[ending]
-        self.known.update(zip(others, self._ids(others)))
-
-    def _by_word(self, texts: list[str]) -> list[list[bytes]]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-            self.endings = {"": b""}
-        lines = [[line.replace(" ", "\0 ").split("\0") for line in text.split("\n")] for text in texts]
-        self._learn(set().union(*itertools.chain.from_iterable(lines)) - self.known.keys())
-        out = []
-        for text in lines:
-            parts: list[bytes] = []
-            for line in text:
-                parts += map(self.known.__getitem__, line)
-                parts.append(self.line_break)
-            out.append(parts[:-1])
-        return out
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        # Plain texts have single spaces or line breaks between words and no other white space.
-        plain = [self.by_word and " ".join(t.split()) == t.replace("\n", " ") and "\0" not in t
-                 and not any(s in t for s in self.special) for t in texts]
-        words = iter(self._by_word([t for t, p in zip(texts, plain) if p]))
-        whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))
-        return [np.frombuffer(b"".join(next(words)) if p else next(whole), np.uint32) for p in plain]
+        self.by_word = self._by_word(probe) == self._ids(probe)
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        letters = word.rstrip(_PUNCTUATION)
+        if not _LATIN.fullmatch(letters):
+            return self._ids(word)
+        written = (letters.replace(" ", _SPACE) if letters.isascii()
+                   else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+        return array("I", [t.id for t in self.split(written)]).tobytes() + self.endings[word[len(letters):]]
+
+    def _by_word(self, text: str) -> bytes:
+        words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _is_plain(self, text: str) -> bool:
+        """Whether the text has only single spaces or line breaks between words, and no special tokens."""
+        return text[:1] not in (" ", "\n") and text[-1:] not in (" ", "\n") and not any(
+            s in text for s in _OTHER_SPACE) and not any(s in text for s in self.special)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token ids."""
+        self.words.trim()
+        self.endings.trim()
+        return np.frombuffer((self._by_word if self.by_word and self._is_plain(text) else self._ids)(text), np.uint32)
 
 
 @functools.lru_cache(maxsize=1)
@@ -201,7 +206,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)
-                ids = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
+                ids = [encoder.encode(t.as_py() or "") for t in rows.column(1)]
                 held += [np.append(i, np.uint32(end_id)) for i in ids]
                 keys.append(rows.column(0))
                 size += sum(len(i) + 1 for i in ids)

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tessera.llm.words import keys_and_texts, text_column
 from tessera.sources.sinks import settle
 
-
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LENGTHS = range(3, 9)
 # A stem counts as present, repeated and frequent.
@@ -176,7 +176,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
 def score_texts(docs: DataFrame, chain: Chain, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The key and one probability per category for every document, from its whole text.
 
-    ``key`` may be a struct of whole rows, which come back as they are. A missing or empty
+    ``key`` may be a struct of whole rows, which come back as they are, and ``text`` a field of it. A missing or empty
     text gets what the models say of a text without any known stem. Repeated rows are
     scored alike; other columns are ignored.
     """
@@ -187,7 +187,7 @@ def score_texts(docs: DataFrame, chain: Chain, text: str = "text", key: str = "d
         base = np.array([w[:size] for w in chain.weights]).reshape(len(chain.categories), size)
         for batch in batches:
             sums = np.tile(np.array(chain.intercepts), (len(batch), 1))
-            for row, value in enumerate(batch.column(1)):
+            for row, value in enumerate(text_column(batch, key, text)):
                 sums[row] += base[:, reached(value.as_py())].sum(axis=1)
             chances = np.zeros_like(sums)
             for k, w in enumerate(chain.weights):
@@ -196,4 +196,4 @@ def score_texts(docs: DataFrame, chain: Chain, text: str = "text", key: str = "d
                                              [key, *chain.categories])
 
     schema = StructType([docs.select(key).schema[0], *[StructField(c, DoubleType()) for c in chain.categories]])
-    return docs.select(key, text).mapInArrow(score, schema)
+    return keys_and_texts(docs, key, text).mapInArrow(score, schema)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 # Letters, digits and everything beyond ASCII stay; the rest separates words.
@@ -14,6 +16,16 @@ _LETTERS = _LOWER.translate(_WORD_BYTES)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def keys_and_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The columns that ``text_column`` needs. A text inside the key, as in ``row.text``, is not sent a second time."""
+    return docs.select(key) if text.startswith(f"{key}.") else docs.select(key, text)
+
+
+def text_column(batch: pa.RecordBatch, key: str, text: str) -> pa.Array:
+    """The texts of a batch of ``keys_and_texts``."""
+    return batch.column(0).field(text[len(key) + 1:]) if text.startswith(f"{key}.") else batch.column(1)
+
+
 def spaced_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z lower-cased."""
     return (text or "").encode("utf-8", "replace").translate(_LOWER).split()

@@ -179,7 +179,7 @@ def test_word_encoder():
     encoder = WordEncoder(jobs.tokenizer_text())
     assert encoder.by_word
     for _ in range(2):  # the second time from memory
-        assert [e.tolist() for e in encoder.encode(texts)] == [
+        assert [encoder.encode(t).tolist() for t in texts] == [
             tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 

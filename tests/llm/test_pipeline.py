@@ -30,5 +30,23 @@ def test_near_copies_and_repeated_rows_are_dropped(spark, small_root):
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 0, 1, 3]
 
 
+def test_one_id_with_two_texts_loses_neither(spark, small_root):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, a), (3, a), (3, b), (5, b), (7, None), (7, None), (8, "")]
+    left = corpus_pipeline.drop_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), small_root).collect()
+    assert sorted(r.text for r in left if r.text) == [a, b]
+    assert sorted(r.doc_id for r in left if not r.text) == [7, 8]
+
+
+def test_stages_with_clashing_columns_odd_rows_and_no_rows(spark, odd_root):
+    docs = spark.read.parquet(f"{odd_root}/documents.parquet").selectExpr(
+        "*", "1 as copy", "2 as row", "3 as number", "0.9 as toxic", "'x' as spans", "'y' as key")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, odd_root)
+        assert left.columns == docs.columns and left.count() > 0
+        assert stage(spark, docs.limit(0), odd_root).count() == 0
+
+
 def test_run_returns_the_last_stage(spark, small_root):
     assert corpus_pipeline.run(spark, small_root).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]

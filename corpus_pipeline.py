@@ -24,29 +24,36 @@ SIMILAR_PERCENT = 80
 
 
 def _with_rows(docs: DataFrame) -> DataFrame:
-    """Each document's text beside its whole row, so that an operator can hand the row on."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    """Whole rows as one column, so that an operator can hand them on whatever their columns are called."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
     chain = jobs.fit_toxicity(docs, read_table(spark, root, "labels"))
-    scores = score_texts(_with_rows(docs), chain, key="row")
+    scores = score_texts(_with_rows(docs), chain, text="row.text", key="row")
     return scores.filter(F.col("toxic") < jobs.TOXIC_FROM).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of each document that is repeated."""
-    groups = near_duplicates(docs, percent=SIMILAR_PERCENT)
-    extra = settle(groups.filter("not kept").select("doc_id").distinct(), "duplicates")
-    left = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    # Rows without an id are different documents.
-    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(left.filter("doc_id is null"))
+    """One document of each group of near duplicates, and one row of each document that is repeated.
+
+    Rows are told apart by a stored number, as one id may come with different texts, which all
+    stay. Rows without an id are kept.
+    """
+    rows = settle(_with_rows(docs).withColumn("number", F.monotonically_increasing_id()), "numbered_documents")
+    numbered = F.when(F.col("row.doc_id").isNotNull(), F.col("number")).alias("number")
+    groups = settle(near_duplicates(rows.select(numbered, "row.text"), key="number", percent=SIMILAR_PERCENT), "groups")
+    # Texts without words are near nothing; of these, a repeated id stays once.
+    blank = rows.select("number", "row.doc_id").join(groups.filter("n_shingles = 0").select("number"), "number")
+    again = blank.join(blank.groupBy("doc_id").agg(F.min("number").alias("first")), "doc_id").filter("number > first")
+    extra = groups.filter("not kept").select("number").union(again.select("number"))
+    return rows.join(extra, "number", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = find_passages(_with_rows(docs), read_table(spark, root, "benchmark"), key="row")
+    found = find_passages(_with_rows(docs), read_table(spark, root, "benchmark"), text="row.text", key="row")
     return found.filter(F.size("spans") == 0).select("row.*")
 
 
@@ -54,8 +61,8 @@ def repeat_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Every document as often as the mix of its source takes it; some not at all."""
     times = mix_sources(docs).filter("repeats > 0").groupBy("doc_id").agg(F.first("repeats").alias("repeats"))
     copies = docs.alias("d").join(times.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
-    return copies.select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.repeats"))).alias("copy")).select(
-        docs.columns)
+    rows = F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("row")
+    return copies.select(rows, F.explode(F.sequence(F.lit(1), F.col("t.repeats")))).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

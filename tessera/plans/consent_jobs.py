@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import consent as cons
 from tessera.operators import quality as dq
+from tessera.operators.joins import attach_as_of
+from tessera.plans.customer_features import value_tiers_by_month
 from tessera.session import apply_job_conf, run_folder
 from tessera.sources.landing import landing_rows_of_day
 from tessera.sources.sinks import partition_keys
@@ -259,3 +261,12 @@ def consent_load_audit(spark: SparkSession, root: str, start: dt.date = FIRST_FI
     return out.select("file_date", "rows_read", "null_key_rows",
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("rows_kept", "partitions_touched", "rows_stored", "partitions_won")])
+
+
+def consent_events_with_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored consent event with the value tier its person had that day, and how old that tier was."""
+    tiers = value_tiers_by_month(spark, root).select("id", F.col("process_date").alias("tier_date"), "tier")
+    events = _full_events(spark, root).select("itc_company_id", "consent_date", "customer_id", "conset_transaction_id",
+                                              "id", "conset_id", "consent_type")
+    return attach_as_of(events, "consent_date", tiers, "id", "tier_date", ["tier"]).select(
+        *events.columns, "tier", "tier_date", F.datediff("consent_date", "tier_date").alias("tier_age"))

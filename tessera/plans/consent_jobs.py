@@ -59,11 +59,22 @@ def load_day(spark: SparkSession, landing: DataFrame, identity: DataFrame, day:
     return report.touched, LoadReport(report.rows_read, report.rows_written)
 
 
+def store_load_report(spark: SparkSession, report: LoadReport, day: dt.date, path: str) -> None:
+    """Keeps one row per loaded file date under ``path``; loading a day again replaces its row."""
+    row = spark.createDataFrame([(day, report.rows_read, report.rows_written)],
+                                "file_date date, rows_read bigint, rows_written bigint")
+    row.withColumn("reported_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
 def daily_consent_load(spark: SparkSession, root: str, day: dt.date = D(2026, 3, 15),
-                       events_path: str | None = None) -> DataFrame:
-    """One day's consent file into the event table; returns the rows stored for that day."""
+                       events_path: str | None = None, reports_path: str | None = None) -> DataFrame:
+    """One day's consent file into the event table; returns the rows stored for that day.
+
+    The numbers of rows read and written are stored in the table of load reports.
+    """
     path = events_path or run_folder(spark, "consent_events")
-    load_day(spark, _landing(spark, root), _identity(spark, root), day, path)
+    _, report = load_day(spark, _landing(spark, root), _identity(spark, root), day, path)
+    store_load_report(spark, report, day, reports_path or run_folder(spark, "consent_load_reports"))
     stored = cons.read_partitioned(spark, path, cons.STORED_EVENT_SCHEMA)
     return stored.filter(F.col(cons.FILE_DATE) == F.lit(day).cast("date")).select(*cons.EVENT_COLUMNS)
 

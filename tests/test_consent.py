@@ -192,3 +192,12 @@ def test_grant_periods_of_one_person(spark):
         f"consent_type string, consent_date date, {cons.FILE_DATE} date"))
     got = cons.grant_periods(batches, day(2026, 6, 30)).orderBy("period").collect()
     assert [tuple(r)[2:] for r in got] == [(1, day(2026, 1, 5), day(2026, 1, 15), 2, 10), (2, day(2026, 6, 20), None, 1, 10)]
+
+
+def test_load_report_is_stored_once_per_day(spark, odd_root):
+    day = cj.landing_file_inventory(spark, odd_root).orderBy(F.desc("rows")).first().file_date
+    events, reports = run_folder(spark, "consent_events"), run_folder(spark, "consent_reports")
+    for _ in range(2):
+        stored = cj.daily_consent_load(spark, odd_root, day, events_path=events, reports_path=reports)
+    report = spark.read.parquet(reports).collect()
+    assert len(report) == 1 and report[0].rows_read >= report[0].rows_written == stored.count() > 0

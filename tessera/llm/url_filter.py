@@ -2,8 +2,9 @@
 
 Pages that a rule decides serve as labelled examples. Per host, path segments that vary
 become wildcards, sibling branches whose labels look alike are merged, and a template is
-rejected when the smoothed share of blocked pages among its labelled ones is high. Only
-DataFrame expressions are used; what is joined back are counts per template.
+rejected when most of its paths are labelled and the smoothed share of blocked ones is high.
+All counts are of different paths, so a host's verdicts do not depend on how often its pages
+repeat. Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from tessera.sources.sinks import settle
 
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 4
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
@@ -45,70 +45,73 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def path_shape(path: Column, depth: int = DEPTH) -> Column:
-    """Path segments with numbered ones as ``*``; what lies deeper than ``depth`` becomes one ``**``."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    parts = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
-    return F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth), F.array(F.lit("**")))).otherwise(parts)
+def path_templates(paths: DataFrame, min_share: float, variety: float) -> DataFrame:
+    """``template`` of each numbered path: its segments, with ``*`` for those that vary.
 
-
-def template_tree(shapes: DataFrame, min_pages: int, min_share: float, smoothing: float) -> DataFrame:
-    """Blocked share per (host, shape) from counts per (host, shape): host, shape, template, purity.
-
-    A literal segment stays if at least ``min_pages`` pages and ``min_share`` of its host's
-    pages at that depth have it; others become wildcards. Templates with the same parent
-    and nearly the same blocked share then pool their counts.
+    A segment on less than ``min_share`` of its host's paths at that depth is rare. Where
+    rare segments are mostly different from each other (at least ``variety`` different ones
+    per path that has one), they are wildcards; a few rare words that come again are not.
     """
-    placed = shapes.select("host", "shape", "pages", F.posexplode("shape").alias("level", "segment"))
-    kept = placed.groupBy("host", "level", "segment").agg(F.sum("pages").alias("pages"))
-    level_pages = kept.groupBy("host", "level").agg(F.sum("pages").alias("all_pages"))
-    kept = settle(kept.join(level_pages, ["host", "level"]).filter(
-        (F.col("pages") >= min_pages) & (F.col("pages") >= F.col("all_pages") * min_share))
-        .select("host", "level", "segment", F.lit(True).alias("kept")), "url_segments")
-    named = placed.join(kept, ["host", "level", "segment"], "left").groupBy("host", "shape").agg(
-        F.sort_array(F.collect_list(F.struct("level", F.when(F.col("kept"), F.col("segment")).otherwise("*")
-                                             .alias("segment")))).alias("parts"))
-    template = F.coalesce(F.col("parts.segment"), F.array().cast("array<string>"))
-    nodes = settle(shapes.join(named, ["host", "shape"], "left").withColumn("template", template).drop("parts"),
-                   "url_templates")
-
-    total = nodes.agg(F.sum("blocked"), F.sum("allowed")).first()
-    prior = (total[0] or 0) / max(1, (total[0] or 0) + (total[1] or 0))
-
-    def purity(blocked: Column, allowed: Column) -> Column:
-        return (blocked + F.lit(smoothing * prior)) / (blocked + allowed + F.lit(smoothing))
-
-    counts = [F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")]
-    parent = F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))).alias("parent")
-    branches = (nodes.groupBy("host", "template").agg(*counts)
-                .select("host", "template", parent, "blocked", "allowed",
-                        F.round(purity(F.col("blocked"), F.col("allowed")) * 4).alias("band")))
-    merged = branches.groupBy("host", "parent", "band").agg(*counts).select(
-        "host", "parent", "band", purity(F.col("blocked"), F.col("allowed")).alias("purity"))
-    rated = branches.select("host", "template", "parent", "band").join(merged, ["host", "parent", "band"])
-    return nodes.select("host", "shape", "template").join(
-        rated.select("host", "template", "purity"), ["host", "template"])
+    parts = F.filter(F.split("path", "/"), lambda s: s != "")
+    placed = paths.select("number", "host", F.posexplode(parts).alias("level", "segment"))
+    segments = placed.groupBy("host", "level", "segment").agg(F.count("*").alias("paths"))
+    depths = segments.groupBy("host", "level").agg(F.sum("paths").alias("all_paths"))
+    rare = F.col("paths") < F.col("all_paths") * min_share
+    # At most 1 / min_share segments of a position are not rare.
+    positions = segments.join(depths, ["host", "level"]).groupBy("host", "level").agg(
+        F.collect_list(F.when(~rare, F.col("segment"))).alias("usual"),
+        (F.count_if(rare) >= F.sum(F.when(rare, F.col("paths"))) * variety).alias("varied"))
+    positions = settle(positions.filter("varied"), "url_positions")
+    wild = F.col("varied").isNotNull() & ~F.array_contains("usual", F.col("segment"))
+    named = placed.join(positions, ["host", "level"], "left").select(
+        "number", F.struct("level", F.when(wild, "*").otherwise(F.col("segment")).alias("segment")).alias("part"))
+    return named.groupBy("number").agg(F.sort_array(F.collect_list("part"))["segment"].alias("template"))
+
+
+def template_purity(paths: DataFrame, smoothing: float) -> DataFrame:
+    """Per (host, template): ``labelled``, the share of its paths with a label, and ``purity``.
+
+    Purity is the blocked share of labelled paths, drawn towards one half by ``smoothing``
+    paths. Templates with the same parent and nearly the same purity pool their counts.
+    Without a labelled path it is null.
+    """
+    def purity(blocked: Column, labels: Column) -> Column:
+        return (blocked + F.lit(smoothing / 2)) / (labels + F.lit(smoothing))
+
+    parent = F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0)))
+    branches = settle(paths.groupBy("host", "template").agg(
+        F.count("*").alias("paths"), F.count("said").alias("labels"), F.count_if(F.col("said") == "block").alias("blocked"))
+        .withColumns({"parent": parent, "band": F.when(F.col("labels") > 0, F.round(
+            purity(F.col("blocked"), F.col("labels")) * 4))}), "url_branches")
+    pooled = branches.filter("labels > 0").groupBy("host", "parent", "band").agg(
+        purity(F.sum("blocked"), F.sum("labels")).alias("purity"))
+    return branches.join(pooled, ["host", "parent", "band"], "left").select(
+        "host", "template", (F.col("labels") / F.col("paths")).alias("labelled"), "purity")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", key: str = "page_id",
-               reject_from: float = 0.8, min_pages: int = 5, min_share: float = 0.02,
+               reject_from: float = 0.8, min_labelled: float = 0.5, min_share: float = 0.02, variety: float = 0.5,
                smoothing: float = 2.0) -> DataFrame:
     """Per page: key, host, path, rule, verdict (``allow`` or ``block``), template and its purity.
 
-    A rule's verdict stands; without a rule the page is blocked if its template's purity
-    reaches ``reject_from``. With no labelled page at all nothing is rejected. A missing
-    URL, or one without ``://``, has an empty host and path and is judged with the others
-    of that kind. Repeated rows are judged alike; other columns are ignored.
+    A rule's verdict stands. Without a rule the page is blocked if more than ``min_labelled``
+    of its template's paths have a label and the template's purity reaches ``reject_from``;
+    so nothing is rejected without labelled paths like it. Paths count whole, whatever their
+    length. A missing URL, or one without ``://``, has an empty host and path and is judged
+    with the others of that kind. Repeated rows are judged alike and change no verdict; an
+    empty table gives none; other columns are ignored.
     """
     host, path = host_and_path(url)
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     parsed = (pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
-              .withColumns({"rule": rule, "said": verdict, "shape": path_shape(F.col("path"))}))
-    shapes = settle(parsed.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("said") == "block").alias("blocked"),
-        F.count_if(F.col("said") == "allow").alias("allowed")), "url_shapes")
-    tree = settle(template_tree(shapes, min_pages, min_share, smoothing), "url_tree")
-    judged = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
-    return parsed.join(tree, ["host", "shape"], "left").select(
-        F.col("key").alias(key), "host", "path", "rule", F.coalesce("said", judged).alias("verdict"),
+              .withColumns({"rule": rule, "said": verdict}))
+    paths = settle(parsed.select("host", "path", "said").distinct()
+                   .withColumn("number", F.monotonically_increasing_id()), "url_paths")
+    named = settle(paths.join(path_templates(paths, min_share, variety), "number", "left").withColumn(
+        "template", F.coalesce("template", F.array().cast("array<string>"))), "url_templates")
+    tree = named.select("host", "path", "template").join(template_purity(named, smoothing), ["host", "template"])
+    rejected = (F.col("labelled") > min_labelled) & (F.col("purity") >= reject_from)
+    return parsed.join(settle(tree, "url_tree"), ["host", "path"], "left").select(
+        F.col("key").alias(key), "host", "path", "rule",
+        F.coalesce("said", F.when(rejected, "block").otherwise("allow")).alias("verdict"),
         F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")

@@ -6,6 +6,7 @@ Spark's own expressions and works row by row, so nothing is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,21 @@ MIN_VALUE = 12
 # Runs of the characters that keys are written in.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Bits per character above which a window counts as random, by the characters it mixes:
-# sixteen digits can reach 4.0, letters of both cases with digits log2(20) = 4.32.
-THRESHOLDS = {"hex": 3.0, "mixed": 3.7}
-# Random-looking but public: UUIDs, file paths and version strings, placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^/?([A-Za-z0-9_-]{1,19}/){2,}",
+# Bits per character above which a window counts as random, by the characters a string mixes; the
+# first pattern that fits decides. Twenty random characters reach about 3.4 bits as hexadecimal digits,
+# 3.7 as letters of one case, 3.8 with digits and 4.0 with both cases. Long compound words stay below 3.7.
+THRESHOLDS = (
+    (r"^[0-9A-Fa-f]+$", 3.0),
+    (r"^([A-Z]?[a-z]+|[A-Z]+)$", 3.7),
+    (r"^([^a-z]+|[^A-Z]+)$", 3.5),
+    (r"", 3.6),
+)
+# Random-looking but public: UUIDs and placeholders.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"(?i)example|placeholder|xxxx|0123456789|abcdefgh")
+# Paths, slugs and identifiers fall into parts that look like words or short numbers.
+BREAK = r"[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])"
+PART = r"^([A-Z]?[a-z]{1,14}|[A-Z]{2,14})?[0-9]{0,4}$"
 
 
 def _found(text: Column, pattern: str, kind: str, keep: Column | None = None) -> Column:
@@ -57,50 +67,54 @@ def known_secrets(text: Column) -> Column:
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters.
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters; 0 if there are fewer.
 
-    One pass keeps the count of each ASCII character in the window and the sum of
-    ``n * log2(n)``; moving the window by one changes two counts.
+    One pass keeps the last characters and the sum of ``n * log2(n)`` over their counts. A
+    character that enters or leaves changes that sum by an amount that depends on its own
+    count alone, so each step costs the same however long the string is.
     """
-    def term(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    gains = F.array(*[F.lit(weight[n + 1] - weight[n]) for n in range(window)])
 
-    codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), F.ascii)
+    def gain(text: Column, char: Column) -> Column:
+        return F.get(gains, F.length(text) - F.length(F.replace(text, char, F.lit(""))))
 
-    def change(state: Column, code: Column, by: int) -> Column:
-        n = F.get(state["counts"], code)
-        counts = F.transform(state["counts"], lambda c, i: F.when(i == code, c + by).otherwise(c))
-        return F.struct(counts.alias("counts"), (state["sum"] - term(n) + term(n + by)).alias("sum"))
+    def swap(last: Column, char: Column) -> Column:
+        rest = F.substring(last, 2, window)
+        return gain(rest, char) - gain(rest, F.substring(last, 1, 1))
 
-    def bits(state: Column) -> Column:
-        return F.log2(F.lit(float(window))) - state["sum"] / window
+    def move(state: Column, char: Column) -> Column:
+        last, total, least = state["last"], state["sum"], state["least"]
+        full = F.length(last) == window
+        return F.struct(
+            F.concat(F.when(full, F.substring(last, 2, window)).otherwise(last), char).alias("last"),
+            (total + F.when(full, swap(last, char)).otherwise(gain(last, char))).alias("sum"),
+            F.when(full, F.least(least, total)).otherwise(least).alias("least"))
 
-    def move(state: Column, i: Column) -> Column:
-        inner = F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"))
-        added = change(inner, F.get(state["codes"], i), 1)
-        full = F.when(i >= window, change(added, F.get(state["codes"], i - window), -1)).otherwise(added)
-        peak = F.when(i >= window - 1, F.greatest(state["peak"], bits(full))).otherwise(state["peak"])
-        return F.struct(state["codes"].alias("codes"), full["counts"].alias("counts"), full["sum"].alias("sum"),
-                        peak.alias("peak"))
+    start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("sum"), F.lit(math.inf).alias("least"))
+    # A step looks at the window before its character, so one more character ends the last window.
+    chars = F.split(F.concat(value, F.lit("=")), "")
+    peak = F.aggregate(chars, start, move, lambda s: F.lit(math.log2(window)) - s["least"] / window)
+    return F.greatest(peak, F.lit(0.0))
 
-    start = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(0.0).alias("peak"))
-    steps = F.when(F.length(value) > 0, F.sequence(F.lit(0), F.length(value) - 1)).otherwise(
-        F.array().cast("array<int>"))
-    return F.aggregate(steps, start, move, lambda s: s["peak"])
+
+def looks_like_words(value: Column) -> Column:
+    """Whether every part of a path, slug or identifier is a word or a short number."""
+    return F.forall(F.split(value, BREAK), lambda part: part.rlike(PART))
 
 
 def random_strings(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Candidate strings whose entropy is above the threshold of their character class."""
+    """Candidate strings whose entropy is above the threshold of their characters."""
     def suspicious(span: Column) -> Column:
         value = span["value"]
-        is_hex = value.rlike("^[0-9A-Fa-f]+$") & value.rlike("[0-9]") & value.rlike("[A-Fa-f]")
-        is_mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-        public = F.lit(False)
+        public = looks_like_words(value)
         for pattern in allowed:
             public = public | value.rlike(pattern)
-        limit = F.when(is_hex, F.lit(THRESHOLDS["hex"])).when(is_mixed, F.lit(THRESHOLDS["mixed"]))
-        return F.coalesce(F.when(limit.isNotNull() & ~public, peak_entropy(value) >= limit), F.lit(False))
+        plain = F.regexp_replace(value, "[^A-Za-z0-9]", "")
+        limit = F.when(F.lit(False), F.lit(0.0))
+        for pattern, bits in THRESHOLDS:
+            limit = limit.when(plain.rlike(pattern), F.lit(bits))
+        return F.when(public, F.lit(False)).otherwise(peak_entropy(value) >= limit)
 
     return F.filter(_found(text, CANDIDATE, "entropy"), suspicious)
 
@@ -109,8 +123,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: the spans of each text as (start, kind, end, value), by start and kind.
 
     ``kind`` is a position in ``KINDS``. Random strings that overlap a known secret are
-    left out. A missing or empty text has none; repeated texts give equal results; an
-    existing column of the name ``secrets`` is replaced.
+    left out. A missing or empty text has none, an empty table gives none; texts count whole,
+    whatever their length; repeated texts give equal results; an existing column of the name
+    ``secrets`` is replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumn("secrets", F.struct(known_secrets(value).alias("known"),

@@ -1,8 +1,8 @@
 """The main text of web pages, after removing each site's templates.
 
-Every element subtree outside the article is hashed, and the hashes are counted per host.
-A subtree that many different pages of a host have is part of its template (menus, notices,
-footers) and is deleted, together with elements that never hold the article.
+Element subtrees are hashed, and the hashes are counted per host. A subtree that many
+different pages of a host have is part of its template (menus, notices, sign-up boxes) and is
+deleted, together with elements that never hold the article.
 """
 
 from __future__ import annotations
@@ -32,10 +32,16 @@ MAIN = {"article", "main"}
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "canvas", "object", "dialog", "menu"}
 _ASIDE_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|comments?|replies|sidebar|menu|nav\w*"
                r"|breadcrumbs?|newsletter|popup|share|social|related|notice|footer|complementary)")
-# A whole name made of such words only: cookie-banner, but not no-sidebar or comments-open.
-ASIDE_NAME = re.compile(rf"(?<!\S){_ASIDE_WORD}(?:[_-]+{_ASIDE_WORD})*(?!\S)", re.I)
+_PART_WORD = (r"(?:list|items?|posts?|articles?|stories|links?|buttons?|icons?|bar|box|slot|unit|block|widget|section"
+              r"|area|form|thread|container|wrap(?:per)?)")
+# A whole name that starts with such a word and goes on with more of them or with words for parts of a
+# page: cookie-banner and comment-list, but not no-sidebar or comments-open.
+ASIDE_NAME = re.compile(rf"(?<!\S){_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_PART_WORD}))*(?!\S)", re.I)
 # Their names tell how the page looks, not what they hold.
 NEVER_ASIDE = {"html", "body", "main"}
+# Inside an article only these can belong to a template. A paragraph, heading or quotation that comes
+# again on other pages is text.
+GROUPS = {"div", "section", "ul", "ol", "dl", "table", "figure", "details", "header", "center"}
 # Elements whose start ends an open one of the same kind, if nothing from the second set lies between.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"},
                 "dd": {"dt", "dd"}, "option": {"option"}}
@@ -52,12 +58,13 @@ class _Element:
 
 
 def read_page(source: str, is_template: Callable[[int], bool]) -> str:
-    """The page's main text; ``is_template`` is asked for the hash of each subtree outside the article.
+    """The page's main text; ``is_template`` is asked for the hash of each subtree that may be deleted.
 
-    Text inside a block gets single spaces, and blocks follow each other after one space.
-    Articles win over everything else on the page; a page without one gives what is left.
+    Text inside a block gets single spaces, and blocks follow each other after one space. The
+    main element wins over articles outside it, and these over everything else on the page; a
+    page with neither gives what is left.
     """
-    articles: list[str] = []
+    found: dict[str, list[str]] = {"main": [], "article": []}
     stack = [_Element("", False, False)]
 
     def close() -> None:
@@ -69,12 +76,13 @@ def read_page(source: str, is_template: Callable[[int], bool]) -> str:
         parent.has_main |= element.has_main
         if element.aside or not text.strip():
             return
-        if not element.inside and not element.has_main and element.tag not in ("html", "body") and is_template(digest):
+        deletable = element.tag in GROUPS if element.inside else element.tag not in ("html", "body")
+        if deletable and not element.has_main and is_template(digest):
             return
         gap = "" if element.tag in INLINE else " "
         parent.texts += (gap, text, gap)
         if element.tag in MAIN and not element.inside:
-            articles.append(text)
+            found[element.tag].append(text)
 
     def add(text: str) -> None:
         if text:
@@ -116,58 +124,62 @@ def read_page(source: str, is_template: Callable[[int], bool]) -> str:
     add(source[at:])
     while len(stack) > 1:
         close()
-    return " ".join((" ".join(articles) or "".join(stack[0].texts)).split())
+    text = " ".join(found["main"]) or " ".join(found["article"]) or "".join(stack[0].texts)
+    return " ".join(text.split())
 
 
-def subtree_hashes(source: str) -> set[int]:
-    """Hashes of the subtrees with text that could belong to the site's template."""
+def subtree_hashes(source: str) -> tuple[str, set[int]]:
+    """The main text with templates, and hashes of the subtrees that could belong to one."""
     found: set[int] = set()
 
     def note(digest: int) -> bool:
         found.add(digest)
         return False
 
-    read_page(source, note)
-    return found
+    return read_page(source, note), found
 
 
-def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host, the subtree hashes that at least ``min_pages`` different pages and ``min_share`` of them have."""
+def template_hits(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Per (host, page) the hashes of its subtrees that at least ``min_pages`` pages of the host have.
+
+    ``page`` is a hash of the source. Pages with the same main text count once, so an article
+    served under several addresses is no template.
+    """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, pages_, subtrees = [], [], []
-            for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
-                source = source.as_py() or ""
-                found = [0, *subtree_hashes(source)]  # 0 counts the host's pages
+            hosts, sources, texts, subtrees = [], [], [], []
+            for host, page, source in zip(*(column.to_pylist() for column in batch.columns)):
+                text, found = subtree_hashes(source or "")
                 hosts += [host] * len(found)
-                pages_ += [xxhash.xxh3_64_intdigest(source) - (1 << 63)] * len(found)
-                subtrees += [h - (1 << 63) if h else None for h in found]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages_, pa.int64()),
-                                              pa.array(subtrees, pa.int64())], ["host", "page", "subtree"])
+                sources += [page] * len(found)
+                texts += [xxhash.xxh3_64_intdigest(text) - (1 << 63)] * len(found)
+                subtrees += [h - (1 << 63) for h in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (sources, texts, subtrees))],
+                ["host", "page", "text", "subtree"])
 
-    found = pages.select("host", "html").mapInArrow(hashes, "host string, page long, subtree long")
-    counts = settle(found.groupBy("host", "subtree").agg(F.count_distinct("page").alias("pages"))
-                    .filter(F.col("subtree").isNull() | (F.col("pages") >= min_pages)), "html_subtrees")
-    total = counts.filter("subtree is null").select("host", F.col("pages").alias("all_pages"))
-    # A page has few subtrees, so few can be on a fixed share of a host's pages.
-    return counts.filter("subtree is not null").join(total, "host").filter(
-        F.col("pages") >= F.col("all_pages") * min_share).groupBy("host").agg(
-        F.collect_list("subtree").alias("template"))
+    found = settle(pages.select("host", "page", "html").mapInArrow(
+        hashes, "host string, page long, text long, subtree long").distinct(), "html_subtrees")
+    common = settle(found.groupBy("host", "subtree").agg(F.count_distinct("text").alias("pages"))
+                    .filter(F.col("pages") >= min_pages).select("host", "subtree"), "html_templates")
+    return found.join(common, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
 
 
 def main_text(pages: DataFrame, source: str = "html", url: str = "url", key: str = "page_id",
-              min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+              min_pages: int = 5) -> DataFrame:
     """Per page: key, url and ``text``, the article without the site's template.
 
-    Equal copies of a page count once, so a much-copied page is no template. Subtrees
-    inside an article, or around one, are never deleted. A missing or empty page gives an
-    empty text; cut-off markup is dropped and its open elements end with the page. Pages
-    without a host form one site. Repeated rows give equal texts.
+    A subtree belongs to the template if at least ``min_pages`` pages of the host with
+    different main texts have it. Inside an article that holds for groups of elements only,
+    never for a single paragraph or heading. A missing or empty page gives an empty text, an
+    empty table no rows; pages are read whole, whatever their length; cut-off markup is
+    dropped and its open elements end with the page. Pages without a host form one site.
+    Repeated rows give equal texts; other columns are ignored.
     """
     host, _ = host_and_path(url)
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"),
-                        F.col(source).alias("html"))
-    templates = settle(site_templates(rows, min_pages, min_share), "html_templates")
+                        F.xxhash64(source).alias("page"), F.col(source).alias("html"))
+    hits = settle(template_hits(rows, min_pages), "html_hits")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,5 +191,5 @@ def main_text(pages: DataFrame, source: str = "html", url: str = "url", key: str
                                              [key, "url", "text"])
 
     kind = pages.schema[key].dataType.simpleString()
-    return rows.join(templates, "host", "left").select("key", "url", "html", "template").mapInArrow(
+    return rows.join(hits, ["host", "page"], "left").select("key", "url", "html", "template").mapInArrow(
         extract, f"`{key}` {kind}, url string, text string")

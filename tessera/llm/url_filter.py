@@ -54,11 +54,12 @@ def path_templates(paths: DataFrame, min_share: float, variety: float) -> DataFr
     """
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     placed = paths.select("number", "host", F.posexplode(parts).alias("level", "segment"))
-    segments = placed.groupBy("host", "level", "segment").agg(F.count("*").alias("paths"))
+    segments = settle(placed.groupBy("host", "level", "segment").agg(F.count("*").alias("paths")), "url_segments")
     depths = segments.groupBy("host", "level").agg(F.sum("paths").alias("all_paths"))
     rare = F.col("paths") < F.col("all_paths") * min_share
-    # At most 1 / min_share segments of a position are not rare.
-    positions = segments.join(depths, ["host", "level"]).groupBy("host", "level").agg(
+    # Stored in between, so that a large host is not joined and summed up in one task. At most
+    # 1 / min_share segments of a position are not rare.
+    positions = settle(segments.join(depths, ["host", "level"]), "url_depths").groupBy("host", "level").agg(
         F.collect_list(F.when(~rare, F.col("segment"))).alias("usual"),
         (F.count_if(rare) >= F.sum(F.when(rare, F.col("paths"))) * variety).alias("varied"))
     positions = settle(positions.filter("varied"), "url_positions")

@@ -1,10 +1,13 @@
-"""Free texts matched with a large catalogue of names: coupon labels and employers."""
+"""Free texts matched with a large catalogue of names: coupon labels and employers; coupon campaigns."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.features import add_months
 from tessera.operators.matching import names_within, nearest_names
 from tessera.session import run_folder
 from tessera.sources.sinks import settle, write_table
@@ -47,6 +50,35 @@ def coupon_labelling(spark: SparkSession, root: str, max_distance: int = 2, path
     return stored
 
 
+def coupon_campaign_alerts(spark: SparkSession, root: str, month: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Coupon campaigns of ``month`` and the month before, with flags for those that need attention.
+
+    A campaign is one coupon text of a company and campaign type. It is flagged when its
+    coupons are used less than last month, when more are issued but fewer used, and when it
+    costs more than it sells. Missing figures add nothing to a sum.
+    """
+    coupons = read_table(spark, root, "coupon_campaigns").filter(F.col("month").isin(month, add_months(month, -1))).select(
+        "coupon_id", "month", "itc_company_id", "campaign_type", label_key("description").alias("key"), "sales_amount",
+        "cost_amount", "uses", "issued").distinct().filter("key != ''")
+    now = F.col("month") == F.lit(month).cast("date")
+    both = now & F.col("uses").isNotNull() & F.col("issued").isNotNull()
+
+    def total(column: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0))
+
+    sums = coupons.groupBy("key", "itc_company_id", "campaign_type").agg(
+        total("sales_amount", now).cast("decimal(18,2)").alias("sales"),
+        total("sales_amount", ~now).cast("decimal(18,2)").alias("prior_sales"),
+        total("uses", now).alias("uses"), total("uses", ~now).alias("prior_uses"),
+        total("issued", now).alias("issued"), total("issued", ~now).alias("prior_issued"),
+        (total("sales_amount", now) - total("cost_amount", now)).cast("decimal(18,2)").alias("margin"),
+        F.try_divide(100.0 * total("uses", both), total("issued", both)).alias("redemption_pct"))
+    fewer = F.col("uses") < F.col("prior_uses")
+    return sums.select("*", fewer.alias("fewer_uses"),
+                       (fewer & (F.col("issued") > F.col("prior_issued"))).alias("issued_up_uses_down"),
+                       (F.col("margin") < 0).alias("loss"))
+
+
 def payroll_prospects(spark: SparkSession, root: str) -> DataFrame:
     """People whose account movements name an employer of the catalogue, with their deposits."""
     employers = read_table(spark, root, "name_catalogue").filter("kind = 'EMPLOYER'").withColumn(

@@ -31,3 +31,24 @@ SELECT id, employer, coalesce(any_value(groups), []) AS lines_of_business, any_v
 FROM movements JOIN employers ON contains(text, employer)
 WHERE id IS NOT NULL GROUP BY id, employer
 """
+
+COUPON_CAMPAIGN_ALERTS = f"""
+WITH coupons AS (
+  SELECT DISTINCT coupon_id, month = DATE '2026-06-01' AS now, itc_company_id, campaign_type, sales_amount, cost_amount,
+         uses, issued, {_KEY.format("description")} AS key
+  FROM coupon_campaigns WHERE month IN (DATE '2026-05-01', DATE '2026-06-01')),
+sums AS (
+  SELECT key, itc_company_id, campaign_type,
+         coalesce(sum(sales_amount) FILTER (now), 0)::DECIMAL(18, 2) AS sales,
+         coalesce(sum(sales_amount) FILTER (NOT now), 0)::DECIMAL(18, 2) AS prior_sales,
+         coalesce(sum(uses) FILTER (now), 0)::BIGINT AS uses, coalesce(sum(uses) FILTER (NOT now), 0)::BIGINT AS prior_uses,
+         coalesce(sum(issued) FILTER (now), 0)::BIGINT AS issued,
+         coalesce(sum(issued) FILTER (NOT now), 0)::BIGINT AS prior_issued,
+         (coalesce(sum(sales_amount) FILTER (now), 0) - coalesce(sum(cost_amount) FILTER (now), 0))::DECIMAL(18, 2) AS margin,
+         100.0::DOUBLE * sum(uses) FILTER (now AND issued IS NOT NULL)
+           / nullif(sum(issued) FILTER (now AND uses IS NOT NULL), 0) AS redemption_pct
+  FROM coupons WHERE key <> '' GROUP BY ALL)
+SELECT *, uses < prior_uses AS fewer_uses, issued > prior_issued AND uses < prior_uses AS issued_up_uses_down,
+       margin < 0 AS loss
+FROM sums
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import month_start, upper_trim
@@ -354,3 +354,24 @@ def sample_partitions(spark: SparkSession, root: str, n: int = 3, seed: int = 7)
                                  [F.xxhash64(F.col("transaction_date"), F.lit(seed)), F.col("transaction_date")],
                                  n, "__pos")
     return picked.select("month", F.col("transaction_date").alias("sample_date"))
+
+
+def category_acquisition(spark: SparkSession, root: str, first: dt.date = D(2025, 7, 1),
+                         last: dt.date = D(2026, 6, 1)) -> DataFrame:
+    """Each category's monthly buyers and their spend: new, back after 3 to 12 months, or other.
+
+    ``NUEVO`` never bought the category before, ``REENGANCHE`` last bought it 4 to 12
+    calendar months earlier, everybody else is ``OTRO``.
+    """
+    lines = sales_lines(read_table(spark, root, "retail_lines").filter(
+        F.col("id").isNotNull() & F.col("product_category").isNotNull()
+        & (F.col("transaction_date") < F.lit(add_months(last, 1)).cast("date"))), ["id", "product_category"])
+    # One row per month of a customer in a category, so the window stays short however much one id buys.
+    months = lines.groupBy("id", F.col("product_category").alias("category"), "month").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    before = F.lag("month").over(Window.partitionBy("id", "category").orderBy("month"))
+    away = F.months_between("month", F.col("before"))
+    segment = F.when(F.col("before").isNull(), "NUEVO").when(away.between(4, 12), "REENGANCHE").otherwise("OTRO")
+    return months.withColumn("before", before).filter(_between("month", first, last)).groupBy(
+        "month", "category", segment.alias("segment")).agg(
+        F.count("*").alias("customers"), F.sum("amount").cast(MONEY).alias("amount"))

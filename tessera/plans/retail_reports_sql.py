@@ -263,3 +263,15 @@ SELECT category, CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS am
   CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(DISTINCT e.id) AS spend_per_buyer
 FROM e LEFT JOIN b USING (id) WHERE COALESCE(b.age_band, 'NO DEFINIDO') IN ('26-35', '36-45') GROUP BY category
 """
+
+CATEGORY_ACQUISITION = SALES_LINES + r"""
+, m AS (SELECT id, product_category AS category, month, COALESCE(SUM(amount), 0) AS amount
+        FROM sl WHERE id IS NOT NULL AND product_category IS NOT NULL GROUP BY ALL),
+p AS (SELECT m.*, (SELECT max(l.month) FROM m l WHERE l.id = m.id AND l.category = m.category AND l.month < m.month) AS before
+      FROM m WHERE month BETWEEN DATE '2025-07-01' AND DATE '2026-06-01')
+SELECT month, category,
+  CASE WHEN before IS NULL THEN 'NUEVO'
+       WHEN before >= month - INTERVAL 12 MONTH AND before < month - INTERVAL 3 MONTH THEN 'REENGANCHE'
+       ELSE 'OTRO' END AS segment, COUNT(*) AS customers, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
+FROM p GROUP BY ALL
+"""

@@ -19,6 +19,8 @@ from tessera.plans import cards_products_sql as cps
 from tessera.plans import consent_jobs as cj
 from tessera.plans import catalogue_jobs as ct
 from tessera.plans import catalogue_jobs_sql as cts
+from tessera.plans import education as ed
+from tessera.plans import education_sql as eds
 from tessera.operators.aggregates import unnest_detail
 
 from tests.conftest import assert_same_rows, duck
@@ -26,6 +28,9 @@ from tests.conftest import assert_same_rows, duck
 CASES = [
     (ct.coupon_labelling, cts.COUPON_LABELLING),
     (ct.payroll_prospects, cts.PAYROLL_PROSPECTS),
+    (ct.coupon_campaign_alerts, cts.COUPON_CAMPAIGN_ALERTS),
+    (rr.category_acquisition, rrs.CATEGORY_ACQUISITION),
+    (ed.education_attribute_run, eds.EDUCATION_ATTRIBUTE),
     (rr.monthly_company_sales, rrs.MONTHLY_COMPANY_SALES),
     (rr.net_tickets, rrs.NET_TICKETS),
     (rr.sales_period_compare, rrs.SALES_PERIOD_COMPARE),

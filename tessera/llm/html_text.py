@@ -57,9 +57,10 @@ class _Element:
         self.marks: list[str] = []
 
 
-def read_page(source: str, is_template: Callable[[int], bool]) -> str:
-    """The page's main text; ``is_template`` is asked for the hash of each subtree that may be deleted.
+def _read(source: str, is_template: Callable[[int, bool], bool]) -> tuple[str, bool]:
+    """The page's main text, and whether it comes from a main element or article.
 
+    ``is_template`` is asked for the hash of each subtree that may be deleted, and whether it is inside one.
     Text inside a block gets single spaces, and blocks follow each other after one space. The
     main element wins over articles outside it, and these over everything else on the page; a
     page with neither gives what is left.
@@ -77,7 +78,7 @@ def read_page(source: str, is_template: Callable[[int], bool]) -> str:
         if element.aside or not text.strip():
             return
         deletable = element.tag in GROUPS if element.inside else element.tag not in ("html", "body")
-        if deletable and not element.has_main and is_template(digest):
+        if deletable and not element.has_main and is_template(digest, element.inside):
             return
         gap = "" if element.tag in INLINE else " "
         parent.texts += (gap, text, gap)
@@ -120,23 +121,30 @@ def read_page(source: str, is_template: Callable[[int], bool]) -> str:
             names = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(rest))
             named = bool(names and tag not in NEVER_ASIDE and ASIDE_NAME.search(names))
             aside = tag in ASIDE or named or (tag == "header" and not inside)
-            stack.append(_Element(tag, aside, inside))
+            # What stands inside side content goes with it, but for an article.
+            stack.append(_Element(tag, aside or (stack[-1].aside and tag not in MAIN), inside))
     add(source[at:])
     while len(stack) > 1:
         close()
-    text = " ".join(found["main"]) or " ".join(found["article"]) or "".join(stack[0].texts)
-    return " ".join(text.split())
+    article = " ".join(found["main"]) or " ".join(found["article"])
+    return " ".join((article or "".join(stack[0].texts)).split()), bool(article)
+
+
+def read_page(source: str, is_template: Callable[[int], bool]) -> str:
+    """The page's main text without the subtrees whose hash ``is_template`` accepts."""
+    return _read(source, lambda digest, inside: is_template(digest))[0]
 
 
 def subtree_hashes(source: str) -> tuple[str, set[int]]:
-    """The main text with templates, and hashes of the subtrees that could belong to one."""
-    found: set[int] = set()
+    """The main text with templates, and hashes of the subtrees in it that could belong to one."""
+    found: dict[bool, set[int]] = {True: set(), False: set()}
 
-    def note(digest: int) -> bool:
-        found.add(digest)
+    def note(digest: int, inside: bool) -> bool:
+        found[inside].add(digest)
         return False
 
-    return read_page(source, note), found
+    text, from_article = _read(source, note)
+    return text, found[from_article]
 
 
 def template_hits(pages: DataFrame, min_pages: int) -> DataFrame:

@@ -73,9 +73,13 @@ def match_labels(keys: DataFrame, key: str, catalog: Sequence[str], max_distance
     return matched.withColumn("distance", F.col("distance").cast("int")).unionByName(approx)
 
 
+# Names whose shortened forms one task makes, a few hundred for each name of a label's length.
+_NAMES_A_TASK = 10_000
+
+
 def _shortened(names: DataFrame, col: str, letters: int) -> DataFrame:
-    """Each name with every choice of up to ``letters`` characters deleted, as hashes: ``col``, form."""
-    rows = names.select(col, F.col(col).alias("rest"), F.lit(1).alias("next"))
+    """Each name with every choice of up to ``letters`` characters deleted, name and form as hashes: ``col``, form."""
+    rows = names.select(F.xxhash64(col).alias(col), F.col(col).alias("rest"), F.lit(1).alias("next"))
     for _ in range(letters):
         # Deletions go from left to right, and 0 ends them, so that each choice comes up once.
         size = F.char_length("rest")
@@ -83,7 +87,14 @@ def _shortened(names: DataFrame, col: str, letters: int) -> DataFrame:
         rows = rows.withColumn("spot", F.explode(F.array_append(spots, F.lit(0)))).select(
             col, F.expr("if(spot = 0, rest, concat(left(rest, spot - 1), substr(rest, spot + 1)))").alias("rest"),
             F.expr("if(spot = 0, char_length(rest) + 1, spot)").alias("next"))
-    return rows.select(col, F.xxhash64("rest").alias("form")).distinct()
+    return rows.select(col, F.xxhash64("rest").alias("form"))
+
+
+def _sharing_forms(texts: DataFrame, text: str, names: DataFrame, name: str, letters: int) -> DataFrame:
+    """Pairs of a text and a name, as hashes, that are equal after up to ``letters`` deletions in each."""
+    # The planner takes the forms to be as small as the names; the hint keeps it from broadcasting them.
+    forms = _shortened(texts, text, letters).hint("shuffle_hash")
+    return _shortened(names, name, letters).join(forms, "form").select(text, name).distinct()
 
 
 def nearest_names(texts: DataFrame, text: str, names: DataFrame, name: str, max_distance: int = 2) -> DataFrame:
@@ -91,17 +102,23 @@ def nearest_names(texts: DataFrame, text: str, names: DataFrame, name: str, max_
 
     Two texts within an edit distance of d become equal when up to d characters are deleted
     from each, so they meet in an equality join; the distance is then computed for those few
-    pairs alone. Texts without a name within ``max_distance`` are left out. The index grows
-    with the square of a name's length, so it suits labels rather than long texts.
+    pairs alone. Texts with a name at a small distance are not compared at larger ones, and
+    those without a name within ``max_distance`` are left out. The index grows with the square
+    of a name's length, so it suits labels rather than long texts.
     """
     names = names.select(name).filter(F.col(name).isNotNull()).distinct()
-    longest = names.agg(F.max(F.char_length(name))).first()[0] or 0
-    texts = texts.select(text).filter(F.char_length(text) <= longest + max_distance).distinct()
-    pairs = _shortened(texts, text, max_distance).join(_shortened(names, name, max_distance), "form").select(
-        text, name).distinct().withColumn("distance", F.levenshtein(text, name, max_distance)).filter("distance >= 0")
-    pairs = settle(pairs, "near_names")
-    best = pairs.groupBy(text).agg(F.min("distance").alias("distance"))
-    return pairs.join(best, [text, "distance"]).select(text, name, "distance")
+    count, longest = names.agg(F.count("*"), F.max(F.char_length(name))).first()
+    names = settle(names.repartition(1 + count // _NAMES_A_TASK, name), "searched_names")
+    texts = texts.select(text).filter(F.char_length(text) <= (longest or 0) + max_distance).distinct()
+    texts = settle(texts.repartition(1 + texts.count() // _NAMES_A_TASK, text), "unnamed_texts")
+    found = settle(texts.join(names, F.col(text) == F.col(name)).select(text, name, F.lit(0).alias("distance")), "near_names")
+    for distance in range(1, max_distance + 1):
+        left = texts.join(found.select(text).distinct(), text, "left_anti")
+        pairs = _sharing_forms(left, text, names, name, distance).withColumnsRenamed({text: "text_hash", name: "name_hash"})
+        pairs = pairs.join(texts, F.col("text_hash") == F.xxhash64(text)).join(names, F.col("name_hash") == F.xxhash64(name))
+        near = pairs.filter(F.levenshtein(text, name, distance) >= 0).select(text, name, F.lit(distance).alias("distance"))
+        found = found.union(settle(near, "near_names"))
+    return found
 
 
 def _pieces(texts: DataFrame, col: str, sizes: Sequence[int]) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import attach_as_of
-from tessera.operators.matching import names_within, nearest_names
+from tessera.operators.matching import _sharing_forms, names_within, nearest_names
 from tessera.operators.retail import distinct_lines
 from tessera.plans.clustered_lines import clustered_retail_table
 from tessera.plans.consent_jobs import consent_events_with_tier
@@ -60,3 +60,12 @@ def test_names_in_a_catalogue_table(spark):
     assert {tuple(r) for r in nearest_names(texts, "text", names, "name").collect()} >= {("ABCDXF", "ABCDEF", 1)}
     assert {tuple(r) for r in names_within(texts, "text", names, "name").collect()} == {
         ("PAID 100% TO XABCDEFX", "100%"), ("PAID 100% TO XABCDEFX", "ABCDEF")}
+
+
+def test_shortened_forms_are_not_broadcast(spark):
+    # A few names have hundreds of times as many forms, which the planner does not foresee.
+    names = spark.createDataFrame([("PASTA DENTAL",), ("CREMA DENTAL",)], "name string")
+    texts = spark.createDataFrame([("PSTA DENTALL",), ("JARABE",)], "text string")
+    pairs = _sharing_forms(texts, "text", names, "name", 2)
+    assert pairs.count() == 1 and "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in nearest_names(texts, "text", names, "name").collect()] == [("PSTA DENTALL", "PASTA DENTAL", 2)]

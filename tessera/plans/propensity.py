@@ -95,8 +95,9 @@ def fit_propensity(tickets: DataFrame, events: DataFrame, as_of: dt.date, months
         next_month = tickets.filter(_since("day", start) & (F.col("day") < F.lit(end).cast("date"))).select(
             *KEY, F.lit(1.0).alias("label")).distinct()
         part = propensity_features(tickets, events, start).join(next_month, KEY, "left").fillna(0.0, ["label"])
+        # Stored month by month: in one union, each task would hold the joins of all months at once.
+        part = settle(_inputs(part), "propensity_rows")
         rows = part if rows is None else rows.union(part)
-    rows = settle(_inputs(rows), "propensity_rows")
     inputs = [c for c in rows.columns if c not in (*KEY, "label")]
     return Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"),
                             LogisticRegression(regParam=1e-4, maxIter=200, tol=1e-9)]).fit(rows)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tessera.plans import propensity
 from tessera.plans.propensity import KEY, category_tickets, purchase_propensity
 from tessera.session import run_folder
 from tessera.sources.sinks import settle
@@ -36,3 +38,18 @@ def test_later_data_changes_no_score(spark, odd_root):
     for table, day in (("retail_lines", "transaction_date"), ("browse_events", "event_ts")):
         read_table(spark, odd_root, table).filter(F.col(day) < "2026-06-01").write.parquet(f"{cut}/{table}.parquet")
     assert rows_of_spark(purchase_propensity(spark, cut)) == rows_of_spark(purchase_propensity(spark, odd_root))
+
+
+def test_the_months_learned_from_are_joined_one_at_a_time(spark, odd_root, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return settle(df, name)
+
+    monkeypatch.setattr(propensity, "settle", watched)
+    tickets = category_tickets(read_table(spark, odd_root, "retail_lines"))
+    events = propensity.customer_events(read_table(spark, odd_root, "browse_events"))
+    propensity.fit_propensity(tickets, events, dt.date(2026, 6, 1), months=2)
+    rows = [plan for name, plan in plans if name == "propensity_rows"]
+    assert len(rows) == 2 and not any("Union" in plan for plan in rows)

@@ -178,9 +178,12 @@ def publish_snapshot(snapshot: DataFrame, path: str, keys: Sequence[str]) -> Dat
     A repeated key stops the write, so a faulty snapshot never reaches readers.
     """
     ready = settle(snapshot, "snapshot")
-    if not ready.groupBy("snapshot_month", *keys).count().filter("count > 1").isEmpty():
+    # Equal keys have equal hashes, which are small to shuffle; only repeated ones call for the keys themselves.
+    key = ["snapshot_month", *keys]
+    repeated = [ready.groupBy(*by).count().filter("count > 1") for by in ([F.xxhash64(*key)], key)]
+    if not any(found.isEmpty() for found in repeated):
         raise ValueError(f"the snapshot repeats a key of {', '.join(keys)}; nothing is published")
-    replace_partitions(ready, path, ["snapshot_month"], big_partitions=True)
+    replace_partitions(ready, path, ["snapshot_month"], as_dealt=True)
     return ready
 
 

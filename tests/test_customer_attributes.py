@@ -74,3 +74,11 @@ def test_a_snapshot_with_a_repeated_key_is_not_published(spark, tmp_path):
     with pytest.raises(ValueError, match="repeats a key"):
         ca.publish_snapshot(rows, str(tmp_path / "t"), ["id"])
     assert not (tmp_path / "t").exists()
+
+
+def test_windows_become_rows_after_the_join(spark):
+    lines = spark.createDataFrame([("a", "015", "t", dt.date(2026, 6, 3), 5)],
+                                  "id string, itc_company_id string, transaction_ticket string, transaction_date date, amount int")
+    out = ca.window_features(lines, dt.date(2026, 7, 1), [1, 3], ["015", "1015"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.count() == 4 and "window_months" not in plan[plan.index("Join"):]

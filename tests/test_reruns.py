@@ -81,6 +81,24 @@ def test_a_day_in_parts_gives_back_what_it_no_longer_holds(spark, tmp_path):
     assert arrive(dt.date(2026, 3, 4)) == [("new", "2026-03-02"), ("old", "2026-03-01")]
 
 
+def test_new_days_do_not_read_the_history(spark, tmp_path, monkeypatch):
+    """Only partitions that a reloaded day held before need the rows of other file dates."""
+    identity = spark.createDataFrame(
+        [(dt.date(2026, 3, 31), "015", "p", "A" * 64, dt.datetime(2026, 4, 1))],
+        "process_date date, itc_company_id string, party_id string, id string, load_date timestamp")
+    events = str(tmp_path / "events")
+    apply = day_applier(spark, str(tmp_path / "landing"), identity, events)
+    monkeypatch.setattr("tessera.streaming.ingest.read_partitioned", lambda *_: pytest.fail("the history is read"))
+    for day, held in ((3, "2026-03-01"), (4, "2026-03-01"), (5, "2026-03-02")):
+        values = dict.fromkeys(CONSENT_LANDING_COLUMNS, "x") | {
+            "itc_company_id": "015", "party_id": "p", "consent_transaction_id": f"t{day}", "consent_date": held}
+        place = tmp_path / "landing" / f"2026030{day}" / "1"
+        place.mkdir(parents=True)
+        (place / "a.txt").write_text("|".join(values[c] for c in CONSENT_LANDING_COLUMNS) + "\n")
+        apply(spark.createDataFrame([(dt.date(2026, 3, day),)], "file_date date"), 0)
+    assert sorted(r.conset_transaction_id for r in read_events(spark, events).collect()) == ["t4", "t5"]
+
+
 def test_a_path_without_a_file_date_stops_the_load(spark, small_root):
     landing = spark.read.parquet(f"{small_root}/consent_landing.parquet").withColumn("file_name", F.lit("inbox/a.txt"))
     identity = spark.read.parquet(f"{small_root}/party_identity.parquet")
